@@ -1,0 +1,35 @@
+"""Strict parsers for the fields of a text line. Each gives null for a field that it does not accept.
+
+Spark's casts alone are too lenient: they take `NaN`, `4d` and hexadecimal numbers.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# U+0000 to U+0020 are the only characters that count as white space.
+PADDING = "".join(map(chr, range(0x21)))
+
+# Possessive quantifiers keep matching linear and off the stack, however long the field.
+_PAD = r"[\x00-\x20]*+"
+_WHOLE = rf"{_PAD}[+-]?[0-9]++{_PAD}"
+_DECIMAL = rf"{_PAD}[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?{_PAD}"
+
+
+def whole_number(field: Column) -> Column:
+    """An optional sign and ASCII digits that fit 64 bits."""
+    return F.when(field.rlike(rf"^{_WHOLE}\z"), field.try_cast("bigint"))
+
+
+def finite_number(field: Column) -> Column:
+    """A decimal number with optional sign, point and exponent that is finite as a double."""
+    number = field.try_cast("double")
+    return F.when(field.rlike(rf"^{_DECIMAL}\z") & (F.abs(number) < float("inf")), number)
+
+
+def whole_number_list(field: Column) -> Column:
+    """One or more whole numbers separated by commas. Commas that end the list are ignored."""
+    listed = F.rtrim(field, F.lit(PADDING + ","))
+    numbers = F.split(listed, ",").try_cast("array<bigint>")
+    return F.when(listed.rlike(rf"^{_WHOLE}(?:,{_WHOLE})*+\z") & F.forall(numbers, F.isnotnull), numbers)
