@@ -1,18 +1,24 @@
 """The Spark session that the command line uses."""
 
-from pyspark import SparkConf
+from __future__ import annotations
+
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterations and streams run the same few hundred generated classes again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
 
-def build_session(app_name: str = "cotaste") -> SparkSession:
-    """Start or join a session. Master, memory and the checkpoint folder come from `spark-submit`."""
-    conf = SparkConf().setAll(list(RECOMMENDED_CONF.items()))
-    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session. Master, memory and the checkpoint folder usually come from `spark-submit`."""
+    return SparkSession.builder.appName("cotaste").config(map={**RECOMMENDED_CONF, **(overrides or {})}).getOrCreate()
