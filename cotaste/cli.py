@@ -13,7 +13,10 @@ from cotaste.errors import CotasteError
 from cotaste.operators.scoring import IdBounds
 from cotaste.plans import file_jobs, staged_run, table_jobs
 from cotaste.plans.file_jobs import JobOptions
+from cotaste.queries.catalogue import all_queries
 from cotaste.session import build_session
+from cotaste.sources.paths import check_paths
+from cotaste.sources.tables import replace_table
 
 logger = logging.getLogger("cotaste")
 
@@ -76,6 +79,14 @@ def _parser() -> argparse.ArgumentParser:
         from_table.add_argument("output")
     _add_quarantine(recommend)
     _add_bounds(recommend)
+
+    query = command("query", "Run a query on a data folder and write its result as Parquet.", _run_query)
+    names = query.add_subparsers(required=True, metavar="NAME")
+    for name, function in all_queries().items():
+        named = names.add_parser(name, help=function.__doc__, description=function.__doc__)
+        named.set_defaults(query=function)
+        named.add_argument("data_dir")
+        named.add_argument("output")
     return parser
 
 
@@ -120,3 +131,8 @@ def _recommend(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
     table_jobs.export_sorted_matrix(spark, arguments.ratings, arguments.output)
+
+
+def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    check_paths(spark, [arguments.data_dir], [arguments.output])
+    replace_table(arguments.query(spark, arguments.data_dir), arguments.output)

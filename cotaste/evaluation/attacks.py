@@ -36,8 +36,9 @@ class AttackRules:
     burst: votes at most this far apart always fall into a common period.
     min_accounts, min_overlap: two votes are in lockstep if that many accounts cast both, and they are that share
         of the accounts that cast either, within one period or over all time.
-    min_burst_shift, min_shift: a group is flagged if it rates its targets that far from everybody else, on
-        average, with or without a burst.
+    min_shift: a flagged group rates its targets at least this far from everybody else, on average.
+    min_slow_accounts, min_slow_cohesion: without a burst, a group may just share a taste. It is flagged only if it
+        is this large, and its members cast this share of all possible votes on its targets.
     """
 
     high: float = 5.0
@@ -45,16 +46,17 @@ class AttackRules:
     burst: timedelta = timedelta(days=7)
     min_accounts: int = 5
     min_overlap: float = 0.5
-    min_burst_shift: float = 1.0
-    min_shift: float = 1.75
+    min_shift: float = 1.0
+    min_slow_accounts: int = 10
+    min_slow_cohesion: float = 0.9
 
 
 def find_attacks(ratings: DataFrame, rules: AttackRules = AttackRules()) -> DataFrame:
     """One row per account of each group that votes in lockstep.
 
-    The columns are group_id (the smallest member), user_id, accounts, pushed_items and marked_down_items (how
-    many items at least `min_accounts` members voted for and against), in_burst, shift and flagged. Groups that
-    are not flagged, such as fans of one series, are listed for review.
+    The columns are group_id (the smallest member), user_id, accounts, in_burst, pushed_items and marked_down_items
+    (the targets, on which at least `min_accounts` members voted alike), shift, cohesion and flagged. Groups that
+    are not flagged, such as fans of one series, are listed for a person to look at.
     """
     rows = store(
         counted_ratings(ratings)
@@ -70,11 +72,11 @@ def find_attacks(ratings: DataFrame, rules: AttackRules = AttackRules()) -> Data
         .agg(F.count("*").alias("accounts"), (F.avg(F.col("in_burst").cast("int")) >= 0.5).alias("in_burst"))
         .join(_describe_targets(members, votes, rows, rules), "group_id")
     )
-    needed_shift = F.when(F.col("in_burst"), rules.min_burst_shift).otherwise(rules.min_shift)
-    judged = store(groups.withColumn("flagged", F.col("shift") >= needed_shift))
-    return skew_join(members.select("group_id", "user_id"), judged, ["group_id"]).select(
-        "group_id", "user_id", "accounts", "pushed_items", "marked_down_items", "in_burst", "shift", "flagged"
-    )
+    cohesion = F.col("votes_per_target") / F.col("accounts")
+    disciplined = (F.col("accounts") >= rules.min_slow_accounts) & (cohesion >= rules.min_slow_cohesion)
+    flagged = (F.col("shift") >= rules.min_shift) & (F.col("in_burst") | disciplined)
+    judged = store(groups.withColumns({"cohesion": cohesion, "flagged": flagged}).drop("votes_per_target"))
+    return skew_join(members.select("group_id", "user_id"), judged, ["group_id"])
 
 
 def without_attackers(ratings: DataFrame, attacks: DataFrame) -> DataFrame:
@@ -111,7 +113,7 @@ def _group_accounts(lockstep: DataFrame) -> DataFrame:
 
 
 def _describe_targets(members: DataFrame, votes: DataFrame, rows: DataFrame, rules: AttackRules) -> DataFrame:
-    """(group_id, pushed_items, marked_down_items, shift). The overall average counts as one more outsider."""
+    """Each group's targets against their other raters, among whom the overall average counts as one more."""
     targets = (
         skew_join(votes, members, ["user_id"])
         .groupBy("group_id", "item_id", "pushes")
@@ -129,5 +131,6 @@ def _describe_targets(members: DataFrame, votes: DataFrame, rows: DataFrame, rul
             F.count_if("pushes").alias("pushed_items"),
             F.count_if(~F.col("pushes")).alias("marked_down_items"),
             F.avg(F.when(F.col("pushes"), lift).otherwise(-lift)).alias("shift"),
+            F.avg("votes").alias("votes_per_target"),
         )
     )

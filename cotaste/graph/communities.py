@@ -21,19 +21,12 @@ def item_communities(cells: DataFrame, merge_passes: int = 2) -> DataFrame:
     """
     links = store(mirrored(shared_raters(cells)))
     alone = cells.select("item_id", F.col("item_id").alias("other_item_id"))
-    labels = merges = connected_labels(_best_links(links, F.col("shared")).unionByName(alone))
+    levels = [connected_labels(_best_links(links, F.col("shared")).unionByName(alone))]
     for _ in range(merge_passes):
-        links, measured = store_measured(
-            relabel_links(links, merges).groupBy(*CELL).agg(F.sum("shared").alias("shared")),
-            weight=F.sum("shared"),
-        )
-        merges, measured = store_measured(
-            _profitable_merges(links, measured["weight"]), merged=F.count_if(F.col("item_id") != F.col("label"))
-        )
-        if not measured["merged"]:
-            break
-        labels = store(follow_labels(labels, merges))
-    return name_groups(labels).select("item_id", F.col("group_id").alias("community_id"))
+        between = relabel_links(links, levels[-1]).groupBy(*CELL).agg(F.sum("shared").alias("shared"))
+        links, measured = store_measured(between, weight=F.sum("shared"))
+        levels.append(store(_profitable_merges(links, measured["weight"])))
+    return name_groups(follow_labels(levels)).select("item_id", F.col("group_id").alias("community_id"))
 
 
 def _best_links(links: DataFrame, merit: Column) -> DataFrame:
@@ -42,7 +35,7 @@ def _best_links(links: DataFrame, merit: Column) -> DataFrame:
 
 def _profitable_merges(links: DataFrame, total_weight: int | None) -> DataFrame:
     """(item_id, label) for a graph of communities, in which two that should merge share the smaller id."""
-    degrees = links.groupBy("item_id").agg(F.sum("shared").cast("double").alias("degree"))
+    degrees = store(links.groupBy("item_id").agg(F.sum("shared").cast("double").alias("degree")))
     weighed = skew_join(links.where("item_id != other_item_id"), degrees, ["item_id"])
     weighed = skew_join(weighed, degrees.toDF("other_item_id", "other_degree"), ["other_item_id"])
     gain = F.col("shared") - F.col("degree") * F.col("other_degree") / F.lit(total_weight)

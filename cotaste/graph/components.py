@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from cotaste.operators.ratings import PAIR
 from cotaste.operators.skew import choose_join, skew_join
 from cotaste.sources.scratch import RollingStore, store
 
+_MAX_HOPS = 3
+
 
 def relabel_links(links: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace both ends of symmetric links by their `label` in (item_id, label). Other columns are kept."""
@@ -23,10 +26,14 @@ def relabel_links(links: DataFrame, labels: DataFrame) -> DataFrame:
     return links
 
 
-def follow_labels(labels: DataFrame, next_labels: DataFrame) -> DataFrame:
-    """(item_id, label) after each label that has a label of its own in `next_labels` is replaced by that."""
-    joined = skew_join(labels, next_labels.toDF("label", "next_label"), ["label"], "left")
-    return joined.select("item_id", F.coalesce("next_label", "label").alias("label"))
+def follow_labels(levels: Sequence[DataFrame]) -> DataFrame:
+    """(item_id, label) at the end of a chain of stored levels, each of which relabels some labels of the last."""
+    coarse = levels[-1]
+    for fine, next_level in reversed(list(pairwise(levels))):
+        by_label = choose_join(fine, next_level, ["label"])
+        joined = by_label.join(fine, coarse.toDF("label", "next_label"), "left")
+        coarse = joined.selectExpr("item_id", "coalesce(next_label, label) AS label")
+    return store(coarse)
 
 
 def connected_labels(links: DataFrame) -> DataFrame:
@@ -34,19 +41,32 @@ def connected_labels(links: DataFrame) -> DataFrame:
 
     Each step merges every item into the first of its neighbourhood in a fresh random order. That shrinks any
     graph by a constant factor, so even one long chain takes a logarithmic number of steps (Boegeholz et al.,
-    2020). A link from an item to itself makes the item appear.
+    2020). Neighbourhoods widen as the graph gets cheaper to search. A link to itself makes an item appear.
     """
     steps = RollingStore()
     links, _ = steps.advance(mirrored(links.select(*CELL)).distinct())
     levels = []
     while True:
-        neighbourhoods = links.select("item_id", F.explode(F.array(*CELL)).alias("member"))
-        first = F.min_by("member", F.xxhash64(F.lit(len(levels)), "member"))
-        levels.append(store(neighbourhoods.groupBy("item_id").agg(first.alias("label"))))
+        levels.append(store(_first_nearby(links, hops=min(len(levels) + 1, _MAX_HOPS), seed=len(levels))))
         outer_links = relabel_links(links, levels[-1]).where("item_id != other_item_id").distinct()
         links, measured = steps.advance(outer_links, remaining=F.count("*"))
         if not measured["remaining"]:
-            return reduce(lambda coarse, fine: store(follow_labels(fine, coarse)), reversed(levels))
+            return follow_labels(levels)
+
+
+def _first_nearby(links: DataFrame, hops: int, seed: int) -> DataFrame:
+    """(item_id, label): of the items at most `hops` links away, the one with the lowest hash."""
+
+    def first_of(candidates: DataFrame) -> DataFrame:
+        nearby = candidates.selectExpr("item_id", f"explode(array({', '.join(candidates.columns)})) AS label")
+        return nearby.groupBy("item_id").agg(F.expr(f"min_by(label, xxhash64({seed}, label)) AS label"))
+
+    labels = first_of(links)
+    if hops > 1:
+        by_neighbour = choose_join(links, labels, ["other_item_id"])
+        for _ in range(hops - 1):
+            labels = first_of(by_neighbour.join(links, labels.toDF("other_item_id", "label")))
+    return labels
 
 
 def name_groups(labels: DataFrame) -> DataFrame:

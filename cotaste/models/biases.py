@@ -4,19 +4,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cotaste.models.saved import SavedModel
 from cotaste.operators.linear_system import solve_items
 from cotaste.operators.ratings import PAIR
 from cotaste.operators.skew import choose_join
-from cotaste.sources.paths import child
 from cotaste.sources.scratch import store
-from cotaste.sources.tables import read_parameters, replace_table, write_parameters
 
 
 @dataclass(frozen=True)
-class BiasModel:
+class BiasModel(SavedModel):
     """`biases` holds (kind, id, bias), where kind is 'user' or 'item'."""
 
     average: float
@@ -60,14 +59,3 @@ class BiasModel:
         )
         biases = user_biases.select(F.lit("user"), "*").union(item_biases.select(F.lit("item"), "*"))
         return cls(average, biases.toDF("kind", "id", "bias"))
-
-    def save(self, path: str) -> None:
-        """Write the model, replacing an earlier one."""
-        replace_table(self.biases, child(path, "biases"))
-        write_parameters(self.biases.sparkSession, child(path, "parameters"), average=self.average)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> BiasModel:
-        """Read a saved model."""
-        parameters = read_parameters(spark, child(path, "parameters"))
-        return cls(biases=spark.read.parquet(child(path, "biases")), **parameters)

@@ -5,16 +5,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotaste.functions.numbers import hashed_uniform
 from cotaste.functions.vectors import dot_product, solve_symmetric
+from cotaste.models.saved import SavedModel
 from cotaste.operators.ratings import PAIR
 from cotaste.operators.skew import choose_join, skew_join
-from cotaste.sources.paths import child
 from cotaste.sources.scratch import RollingStore, store
-from cotaste.sources.tables import read_parameters, replace_table, write_parameters
 
 
 @dataclass(frozen=True)
@@ -29,7 +28,7 @@ class FactorSettings:
 
 
 @dataclass(frozen=True)
-class RatingFactorModel:
+class RatingFactorModel(SavedModel):
     """rating = average + user bias + item bias + user factors . item factors
 
     `users` and `items` each hold an id, `bias` and `factors`.
@@ -72,18 +71,6 @@ class RatingFactorModel:
         prediction = sum((F.coalesce(part, F.lit(0.0)) for part in parts), F.lit(self.average))
         return known.select(*pairs.columns, prediction.alias("prediction"))
 
-    def save(self, path: str) -> None:
-        """Write the model, replacing an earlier one."""
-        replace_table(self.users, child(path, "users"))
-        replace_table(self.items, child(path, "items"))
-        write_parameters(self.users.sparkSession, child(path, "parameters"), average=self.average, rank=self.rank)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> RatingFactorModel:
-        """Read a saved model."""
-        tables = {name: spark.read.parquet(child(path, name)) for name in ("users", "items")}
-        return cls(**tables, **read_parameters(spark, child(path, "parameters")))
-
 
 def _best_fit(rows: DataFrame, key: str, settings: FactorSettings) -> DataFrame:
     """One ridge regression per `key`, against the bias and factors of the other side that `rows` carry."""

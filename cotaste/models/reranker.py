@@ -7,16 +7,16 @@ from datetime import datetime, timezone
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotaste.evaluation.holdout import Holdout
+from cotaste.models.saved import SavedModel
 from cotaste.operators.ranking import top_k
 from cotaste.operators.ratings import PAIR, dated_ratings, user_means
 from cotaste.operators.scoring import dot_products, positive_scores, share_of_row
 from cotaste.plans.recommender import Recommender
 from cotaste.sources.scratch import store, store_measured
-from cotaste.sources.tables import read_parameters, write_parameters
 
 
 def _features() -> dict[str, Column]:
@@ -49,10 +49,11 @@ def describe_candidates(cells: DataFrame, matrix: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Reranker:
+class Reranker(SavedModel):
     """The weight of each feature in the log-odds that a user rates a candidate next."""
 
-    weights: dict[str, float]
+    features: list[str]
+    weights: list[float]
 
     @classmethod
     def fit(cls, ratings: DataFrame, label_share: float = 0.2, penalty: float = 1e-4) -> Reranker:
@@ -60,7 +61,7 @@ class Reranker:
 
         If that gives nothing to learn from, the model keeps the order of the raw score.
         """
-        by_raw_score = cls({"raw_score": 1.0})
+        by_raw_score = cls(["raw_score"], [1.0])
         seconds = dated_ratings(ratings).select(F.unix_seconds("rated_at").alias("second"))
         moments = seconds.approxQuantile("second", [1 - label_share], relativeError=1e-4)
         if not moments:
@@ -77,20 +78,11 @@ class Reranker:
         vectors = VectorAssembler(inputCols=names, outputCol="features").transform(examples)
         regression = LogisticRegression(regParam=penalty, maxIter=30, tol=1e-5)
         fitted = regression.fit(vectors.select("features", F.col("hit").cast("double").alias("label")))
-        return cls(dict(zip(names, fitted.coefficients.toArray().tolist())))
+        return cls(names, fitted.coefficients.toArray().tolist())
 
     def top_items(self, recommender: Recommender, k: int = 10) -> DataFrame:
         """(user_id, rank, item_id): each user's `k` likeliest candidates."""
-        log_odds = sum(weight * F.col(name) for name, weight in self.weights.items())
+        log_odds = sum(weight * F.col(name) for name, weight in zip(self.features, self.weights))
         candidates = describe_candidates(recommender.cells, recommender.matrix)
         ranked = top_k(candidates.select(*PAIR, log_odds.alias("merit")), ["user_id"], [F.desc("merit"), "item_id"], k)
         return ranked.select("user_id", "rank", "item_id")
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model, replacing an earlier one."""
-        write_parameters(spark, path, **self.weights)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Reranker:
-        """Read a saved model."""
-        return cls(read_parameters(spark, path))

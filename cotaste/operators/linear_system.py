@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -22,32 +23,36 @@ def solve_items(
     This is the conjugate gradient method, scaled by the diagonal, in the form that needs its inner products
     only once per step (Chronopoulos and Gear, 1989). They are measured while the step's state is stored.
     """
-    residual, image, zero = F.col("residual"), F.col("image"), F.lit(0.0)
-    scaled = residual / F.col("diagonal")
-    state = equations.withColumns({"x": zero, "residual": F.col("target"), "direction": zero, "effect": zero})
+    scaled = F.expr("residual / diagonal AS value")
+    measures = {
+        "unmet": F.expr("count_if(abs(residual) > tolerance)"),
+        "energy": F.expr("sum(residual * residual / diagonal)"),
+        "curvature": F.expr("sum(image * residual / diagonal)"),
+    }
+    state = equations.selectExpr("*", "0d AS x", "target AS residual", "0d AS direction", "0d AS effect")
+    # An item's own row is grouped along with its terms, which saves a join.
+    carried = [F.max(name).alias(name) for name in state.columns if name != "item_id"]
+    image = F.expr("max(residual) - zeroifnull(sum(value)) AS image")
+
     steps = RollingStore()
-    last_energy = length = None
+    last_energy, length = math.inf, 1.0
     for _ in range(max_steps):
-        terms = coupling(state.select("item_id", scaled.alias("value")))
-        coupled = terms.groupBy("item_id").agg(F.sum("value").alias("coupled"))
-        state, measured = steps.advance(
-            state.join(coupled, "item_id", "left")
-            .withColumn("image", residual - F.coalesce("coupled", zero))
-            .drop("coupled"),
-            unmet=F.count_if(F.abs(residual) > F.col("tolerance")),
-            energy=F.sum(residual * scaled),
-            curvature=F.sum(image * scaled),
-        )
+        terms = coupling(state.select("item_id", scaled)).select("item_id", "value")
+        grouped = state.unionByName(terms, allowMissingColumns=True).groupBy("item_id")
+        state, measured = steps.advance(grouped.agg(*carried, image), **measures)
         if not measured["unmet"]:
             return state.select(*equations.columns, "x")
 
         energy = measured["energy"]
-        momentum = energy / last_energy if last_energy else 0.0
-        length = energy / (measured["curvature"] - (momentum * energy / length if momentum else 0.0))
-        last_energy = energy
-        state = state.withColumns(
-            {"direction": scaled + momentum * F.col("direction"), "effect": image + momentum * F.col("effect")}
-        ).withColumns(
-            {"x": F.col("x") + length * F.col("direction"), "residual": residual - length * F.col("effect")}
+        momentum, last_energy = energy / last_energy, energy
+        length = energy / (measured["curvature"] - momentum * energy / length)
+        if not math.isfinite(length):
+            break
+        state = state.selectExpr(
+            "* EXCEPT (direction, effect, image)",
+            f"residual / diagonal + {momentum}d * direction AS direction",
+            f"image + {momentum}d * effect AS effect",
+        ).selectExpr(
+            "* EXCEPT (x, residual)", f"x + {length}d * direction AS x", f"residual - {length}d * effect AS residual"
         )
-    raise ConvergenceError(f"the system is not solved after {max_steps} steps")
+    raise ConvergenceError("the linear system could not be solved to its tolerance")

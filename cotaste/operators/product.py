@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cotaste.operators.skew import HotKeys, row_bytes
 from cotaste.operators.tiles import pack
 from cotaste.settings import BROADCAST_BYTES, TILE_SIZE, task_count
+from cotaste.sources.scratch import store_measured
 
 
 class SparseProduct:
@@ -23,19 +24,24 @@ class SparseProduct:
     def __init__(self, left: DataFrame, right: DataFrame, via: str):
         self._spark = left.sparkSession
         self._left, self._right, self._via = left, right, via
-        sides = left.select(via, F.lit(None).alias("size")).unionByName(
-            right.select(via, row_bytes(right).alias("size"))
+        sides = left.select(via).unionByName(
+            right.select(via, row_bytes(right).alias("size")), allowMissingColumns=True
         )
-        right_rows = F.count("size")
-        self._loads = sides.groupBy(via).agg(
-            right_rows.alias("right_rows"),
-            F.sum("size").alias("right_bytes"),
-            ((F.count("*") - right_rows).cast("double") * right_rows).alias("terms"),
+        loads = sides.groupBy(via).agg(
+            F.expr("count(size) AS right_rows"),
+            F.expr("sum(size) AS right_bytes"),
+            F.expr("double(count(*) - count(size)) * count(size) AS terms"),
         )
-        totals = [F.sum(name).alias(name) for name in ("right_rows", "right_bytes", "terms")]
-        self._size = self._loads.agg(*totals, F.max("right_rows").alias("longest")).fillna(0).first()
-        self._tasks = task_count(self._spark, self._size.terms)
-        self._broadcasts = self._size.right_bytes <= BROADCAST_BYTES.get(self._spark)
+        self._loads, measured = store_measured(
+            loads,
+            right_rows=F.sum("right_rows"),
+            right_bytes=F.sum("right_bytes"),
+            terms=F.sum("terms"),
+            longest=F.max("right_rows"),
+        )
+        self._size = {name: value or 0 for name, value in measured.items()}
+        self._tasks = task_count(self._spark, self._size["terms"])
+        self._broadcasts = self._size["right_bytes"] <= BROADCAST_BYTES.get(self._spark)
 
     def terms(self) -> DataFrame:
         """One row per matching left and right row, spread evenly over tasks."""
@@ -74,8 +80,8 @@ class SparseProduct:
 
     def _beside_tiles(self) -> DataFrame:
         """Each left row beside each tile of its right rows. Keys with many terms are salted."""
-        packing_tasks = task_count(self._spark, self._size.right_rows)
-        tiles = pack(self._right, [self._via], self._size.longest, packing_tasks).select(self._via, "entries")
+        packing_tasks = task_count(self._spark, self._size["right_rows"])
+        tiles = pack(self._right, [self._via], self._size["longest"], packing_tasks).select(self._via, "entries")
         left, tiles, keys = HotKeys.by_load(self._loads, [self._via], F.col("terms")).salt(self._left, tiles)
         spread_tiles = tiles.repartition(self._tasks, *keys).hint("merge")
         return left.repartition(self._tasks, *keys).join(spread_tiles, keys).drop("salt")

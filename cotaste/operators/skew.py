@@ -95,17 +95,16 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 def row_bytes(rows: DataFrame) -> Column:
     """The uncompressed size of a row. Fixed-width columns need not be read for it."""
-    return sum((_value_bytes(rows[field.name], field.dataType) for field in rows.schema), F.lit(WORD_BYTES))
-
-
-def _value_bytes(value: Column, data_type: T.DataType) -> Column:
-    match data_type:
-        case T.NumericType() | T.BooleanType() | T.DateType() | T.TimestampType():
-            return F.lit(WORD_BYTES)
-        case T.ArrayType(elementType=T.NumericType()):
-            content = F.array_size(value) * WORD_BYTES
-        case T.StringType() | T.BinaryType():
-            content = F.octet_length(value)
-        case _:
-            raise TypeError(f"cannot measure a column of type {data_type.simpleString()}")
-    return F.coalesce(content, F.lit(0)) + WORD_BYTES
+    size = F.lit(WORD_BYTES * (len(rows.columns) + 1))
+    for field in rows.schema:
+        match field.dataType:
+            case T.NumericType() | T.BooleanType() | T.DateType() | T.TimestampType():
+                continue
+            case T.ArrayType(elementType=T.NumericType()):
+                content = F.array_size(field.name) * WORD_BYTES
+            case T.StringType() | T.BinaryType():
+                content = F.octet_length(field.name)
+            case _:
+                raise TypeError(f"cannot measure a column of type {field.dataType.simpleString()}")
+        size += F.zeroifnull(content)
+    return size

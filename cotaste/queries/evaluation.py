@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cotaste.evaluation import attacks, coverage, holdout, matrix_health
+from cotaste.plans.recommender import Recommender
 from cotaste.queries import inputs
 from cotaste.sources.line_formats import COOCCURRENCE_LINES
 from cotaste.sources.tables import read_table
@@ -68,3 +69,10 @@ def stored_matrix_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_attack_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of accounts that push or mark down items together, and whether each looks like an attack."""
     return attacks.find_attacks(inputs.ratings(spark, data_dir))
+
+
+def recommend_without_attackers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recommendations after the ratings of flagged accounts are kept out of the matrix."""
+    ratings = inputs.ratings(spark, data_dir)
+    honest = attacks.without_attackers(ratings, attacks.find_attacks(ratings))
+    return Recommender.from_ratings(honest).recommendations()

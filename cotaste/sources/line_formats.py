@@ -1,4 +1,4 @@
-"""The five text formats, each as a pair of column expressions: one parses a line, one renders it.
+"""The five text formats, each with column expressions that parse and render its lines.
 
     ratings           user,item,rating          1,10001,5.0
     histories         user<TAB>item,item,...    1<TAB>10001,10002
@@ -6,118 +6,120 @@
     scores            user:item<TAB>score       1:10001<TAB>2.10  or  1:10007<TAB>.50
     recommendations   user<TAB>item:score       3<TAB>10007:3.88  or  3<TAB>10001:4.0
 
-Lines and fields may be padded, and surplus fields are ignored. There is no quoting and no header.
+Lines and fields may be padded with U+0000 to U+0020, and surplus fields are ignored. There is no quoting and
+no header. Lines are matched before they are cast, since a cast alone would take `NaN`, `4d` or `0x1p2`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cotaste.functions.text import PADDING, finite_number, whole_number, whole_number_list
+# Possessive quantifiers keep matching linear and off the stack, however long a line is.
+_PAD = r"[\x00-\x20]*+"
+_PAD_BUT_TAB = r"[\x00-\x08\x0a-\x20]*+"
+_WHOLE = r"[+-]?[0-9]++"
+_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_LIST = rf"{_WHOLE}(?:{_PAD_BUT_TAB},{_PAD_BUT_TAB}{_WHOLE})*+"
 
 
-@dataclass(frozen=True)
-class Field:
-    """A typed column of a format. `expects` describes valid text, for error messages."""
+def _field(content: str, padding: str = _PAD_BUT_TAB) -> str:
+    return f"{padding}({content}){padding}"
+
+
+_PAIR_KEY = rf"^{_PAD}{_field(_WHOLE)}:{_field(_WHOLE)}(?::[^\t]*+)?\t"
+_USER_KEY = rf"^{_PAD}{_field(_WHOLE)}\t"
+
+
+def _whole(text: Column) -> Column:
+    return text.try_cast("bigint")
 
-    name: str
-    parse: Callable[[Column], Column] = whole_number
-    expects: str = "a 64-bit whole number"
 
+def _finite(text: Column) -> Column:
+    number = text.try_cast("double")
+    return F.when(F.abs(number) < float("inf"), number)
 
-@dataclass(frozen=True)
+
+def _whole_list(text: Column) -> Column:
+    numbers = F.split(text, ",").try_cast("array<bigint>")
+    return F.when(F.forall(numbers, F.isnotnull), numbers)
+
+
+@dataclass(frozen=True, eq=False)
 class LineFormat:
     """A text format.
 
-    `cut` gives the raw text of each field and `render` builds a line from the typed columns. `key_order` is
-    the order of lines that consumers of sorted files expect.
+    pattern: matches a well-formed line, with one group per field.
+    fields: turns each group into a typed column, null if it is out of range.
+    line_sql: builds a line from the typed columns.
+    order_sql: the order of lines that consumers of sorted files expect.
     """
 
     name: str
-    fields: tuple[Field, ...]
-    cut: Callable[[Column], list[Column]]
-    render: Callable[[], Column]
-    key_order: Callable[[], list[Column | str]] = lambda: ["user_id", "item_id"]
+    pattern: str
+    fields: Mapping[str, Callable[[Column], Column]]
+    line_sql: str
+    order_sql: tuple[str, ...]
 
     @property
     def columns(self) -> list[str]:
         """Names of the typed columns."""
-        return [field.name for field in self.fields]
+        return list(self.fields)
+
+    def values(self) -> dict[str, Column]:
+        """The typed columns of a column `line`. At least one of them is null for a malformed line."""
+        return {
+            name: convert(F.regexp_extract("line", self.pattern, group))
+            for group, (name, convert) in enumerate(self.fields.items(), 1)
+        }
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """Add the typed columns of each `line`, and a `reason` that is null unless the line is malformed."""
-        texts = self.cut(F.col("line"))
-        typed = lines.withColumns({field.name: field.parse(text) for field, text in zip(self.fields, texts)})
-        faults = [
-            F.when(F.col(field.name).isNull(), f"{field.name} is missing or not {field.expects}")
-            for field in self.fields
-        ]
-        return typed.withColumn("reason", F.coalesce(*faults))
-
-
-def _leading(text: Column, separator: str, count: int) -> list[Column]:
-    """The first `count` fields of a text, null where it has fewer."""
-    parts = F.split(text, separator, count + 1)
-    return [F.get(parts, index) for index in range(count)]
-
-
-def _key_and_value(line: Column) -> list[Column]:
-    return _leading(F.ltrim(line, F.lit(PADDING)), "\t", 2)
-
-
-def _pair_and_value(line: Column) -> list[Column]:
-    key, value = _key_and_value(line)
-    return [*_leading(key, ":", 2), value]
-
-
-def _key_and_pair(line: Column) -> list[Column]:
-    key, value = _key_and_value(line)
-    return [key, *_leading(value, ":", 2)]
-
-
-def _joined(separator: str, first: Column | str, second: Column | str) -> Column:
-    """Two fields and their separator. A null field gives null, where `concat_ws` would shift the others."""
-    return F.concat(first, F.lit(separator), second)
-
+        absent = F.coalesce(*[F.when(F.isnull(name), name) for name in self.fields])
+        reason = (
+            F.when(F.isnull(absent), None)
+            .when(F.rlike("line", F.lit(self.pattern)), F.format_string("%s is out of range", absent))
+            .when(F.rlike("line", F.lit(rf"^{_PAD}\z")), "blank line")
+            .otherwise(f"a field is missing or not a number: expected {', '.join(self.fields)}")
+        )
+        return lines.withColumns(self.values()).withColumn("reason", reason)
 
-_USER = Field("user_id")
-_ITEM = Field("item_id")
-_SCORE = Field("score", finite_number, "a finite number")
 
 RATING_LINES = LineFormat(
     "ratings",
-    (_USER, _ITEM, Field("rating", finite_number, "a finite number")),
-    cut=lambda line: _leading(line, ",", 3),
-    render=lambda: _joined(",", _joined(",", "user_id", "item_id"), "rating"),
+    pattern=rf"^{_field(_WHOLE, _PAD)},{_field(_WHOLE, _PAD)},{_field(_DECIMAL, _PAD)}(?:,|\z)",
+    fields={"user_id": _whole, "item_id": _whole, "rating": _finite},
+    line_sql="concat(user_id, ',', item_id, ',', rating)",
+    order_sql=("user_id", "item_id"),
 )
 HISTORY_LINES = LineFormat(
     "histories",
-    (_USER, Field("items", whole_number_list, "a list of 64-bit whole numbers")),
-    cut=_key_and_value,
-    render=lambda: _joined("\t", "user_id", F.concat_ws(",", "items")),
-    key_order=lambda: ["user_id"],
+    pattern=rf"{_USER_KEY}{_field(_LIST)}(?:,{_PAD_BUT_TAB})*+(?:\t|\z)",
+    fields={"user_id": _whole, "items": _whole_list},
+    line_sql=r"concat(user_id, '\t', concat_ws(',', items))",
+    order_sql=("user_id",),
 )
 COOCCURRENCE_LINES = LineFormat(
     "cooccurrence",
-    (_ITEM, Field("other_item_id"), Field("cooc")),
-    cut=_pair_and_value,
-    render=lambda: _joined("\t", _joined(":", "item_id", "other_item_id"), "cooc"),
-    key_order=lambda: [_joined(":", "item_id", "other_item_id")],
+    pattern=rf"{_PAIR_KEY}{_field(_WHOLE)}(?:\t|\z)",
+    fields={"item_id": _whole, "other_item_id": _whole, "cooc": _whole},
+    line_sql=r"concat(item_id, ':', other_item_id, '\t', cooc)",
+    order_sql=("concat(item_id, ':', other_item_id)",),
 )
 SCORE_LINES = LineFormat(
     "scores",
-    (_USER, _ITEM, _SCORE),
-    cut=_pair_and_value,
-    render=lambda: _joined("\t", _joined(":", "user_id", "item_id"), F.expr("format_number(score, '#.00')")),
-    key_order=lambda: [_joined(":", "item_id", "user_id")],
+    pattern=rf"{_PAIR_KEY}{_field(_DECIMAL)}(?:\t|\z)",
+    fields={"user_id": _whole, "item_id": _whole, "score": _finite},
+    line_sql=r"concat(user_id, ':', item_id, '\t', format_number(score, '#.00'))",
+    order_sql=("concat(item_id, ':', user_id)",),
 )
 RECOMMENDATION_LINES = LineFormat(
     "recommendations",
-    (_USER, _ITEM, _SCORE),
-    cut=_key_and_pair,
-    render=lambda: _joined("\t", "user_id", _joined(":", "item_id", "score")),
+    pattern=rf"{_USER_KEY}{_field(_WHOLE)}:{_field(_DECIMAL)}(?:[:\t]|\z)",
+    fields={"user_id": _whole, "item_id": _whole, "score": _finite},
+    line_sql=r"concat(user_id, '\t', item_id, ':', score)",
+    order_sql=("user_id", "item_id"),
 )

@@ -46,14 +46,3 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table that the optimizer knows to have no rows."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
     return spark.range(1).select(*nulls).limit(0)
-
-
-def write_parameters(spark: SparkSession, path: str, **parameters: float) -> None:
-    """Keep the few numbers of a model as a table of one row."""
-    row = spark.range(1, numPartitions=1).select(*[F.lit(value).alias(name) for name, value in parameters.items()])
-    replace_table(row, path)
-
-
-def read_parameters(spark: SparkSession, path: str) -> dict[str, float]:
-    """What `write_parameters` wrote."""
-    return spark.read.parquet(path).first().asDict()

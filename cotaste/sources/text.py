@@ -37,8 +37,8 @@ def unpack_lines(lines: DataFrame, path: str) -> None:
 def scan_text(spark: SparkSession, path: str, line_format: LineFormat) -> DataFrame:
     """The typed rows of a text folder, lazily. A malformed line fails whichever action meets it."""
     failure = F.raise_error(F.format_string(f"malformed {line_format.name} line in %s: %s", "file_name", "line"))
-    parsed = line_format.parse(read_lines(spark, path))
-    return parsed.select(*[F.coalesce(name, failure).alias(name) for name in line_format.columns])
+    checked = [F.coalesce(value, failure).alias(name) for name, value in line_format.values().items()]
+    return read_lines(spark, path).select(*checked)
 
 
 @dataclass(frozen=True)
@@ -77,8 +77,8 @@ def write_text(rows: DataFrame, path: str, line_format: LineFormat, *, ordered:
     With `ordered`, the files in name order are sorted as a whole by the format's key.
     """
     if ordered:
-        rows = store(rows).orderBy(*line_format.key_order())
-    line = F.coalesce(line_format.render(), F.raise_error(f"null field in a {line_format.name} line"))
+        rows = store(rows).orderBy(*map(F.expr, line_format.order_sql))
+    line = F.coalesce(F.expr(line_format.line_sql), F.raise_error(f"null field in a {line_format.name} line"))
     rows.select(line).write.mode("overwrite").text(path)
 
 

@@ -1,6 +1,6 @@
 """Learned models against direct solutions and by their accuracy on held-out ratings."""
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -47,7 +47,7 @@ def test_saved_biases_are_within_a_hundredth_of_the_optimum(spark, tmp_path, sam
         user_bias = np.bincount(user_of, surplus - item_bias[item_of]) / (np.bincount(user_of) + 5)
         item_bias = np.bincount(item_of, surplus - user_bias[user_of]) / (np.bincount(item_of) + 5)
 
-    BiasModel.fit(sample.recommender.cells).save(str(tmp_path))
+    BiasModel.fit(sample.recommender.cells).save(spark, str(tmp_path))
     model = BiasModel.load(spark, str(tmp_path))
     found = rows_of(model.biases)
     assert model.average == pytest.approx(ratings.mean())
