@@ -17,9 +17,15 @@ from cotaste.queries.catalogue import all_queries
 from cotaste.session import build_session
 from cotaste.sources.paths import check_paths
 from cotaste.sources.tables import replace_table
+from cotaste.streaming.ingest import RatingIngest, RedeliveryFilter
+from cotaste.streaming.job import table_stream, text_stream
+from cotaste.streaming.recommender import LiveMatrix, LiveRecommendations, UserProfiles
+from cotaste.streaming.trending import TrendingItems
 
 logger = logging.getLogger("cotaste")
 
+_CommandMaker = Callable[[str, str, Callable[..., None]], argparse.ArgumentParser]
+
 # Command, the job that it runs, and the paths that the job takes.
 _FILE_JOBS = {
     "histories": (file_jobs.build_histories, ["ratings", "output"]),
@@ -32,6 +38,16 @@ _FILE_JOBS = {
     "load-scores": (file_jobs.load_scores, ["scores", "output"]),
 }
 
+# Stream name, its job, and the kind of folder that it follows.
+_STREAMS = {
+    "ingest": (RatingIngest, text_stream),
+    "distinct": (RedeliveryFilter, table_stream),
+    "profiles": (UserProfiles, table_stream),
+    "matrix": (LiveMatrix, table_stream),
+    "recommendations": (LiveRecommendations, table_stream),
+    "trending": (TrendingItems, table_stream),
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit status."""
@@ -56,6 +72,12 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(handler=handler)
         return subparser
 
+    for add_commands in (_add_text_commands, _add_table_commands, _add_stream_command, _add_query_command):
+        add_commands(command)
+    return parser
+
+
+def _add_text_commands(command: _CommandMaker) -> None:
     run = command("run", "Turn rating lines into recommendation lines, keeping every stage.", _run_stages)
     run.add_argument("ratings", nargs="?", default=staged_run.DEFAULT_RATINGS_PATH, help="default: %(default)s")
     run.add_argument("output", nargs="?", default=staged_run.DEFAULT_OUTPUT_PATH, help="default: %(default)s")
@@ -72,6 +94,8 @@ def _parser() -> argparse.ArgumentParser:
         if job is file_jobs.score_ratings:
             _add_bounds(single)
 
+
+def _add_table_commands(command: _CommandMaker) -> None:
     recommend = command("recommend", "Turn a Parquet table of ratings into one of recommendations.", _recommend)
     export = command("export-matrix", "Write the matrix of a Parquet table of ratings as sorted text.", _export)
     for from_table in (recommend, export):
@@ -80,6 +104,16 @@ def _parser() -> argparse.ArgumentParser:
     _add_quarantine(recommend)
     _add_bounds(recommend)
 
+
+def _add_stream_command(command: _CommandMaker) -> None:
+    stream = command("stream", "Keep tables current from a folder into which rating files arrive.", _run_stream)
+    stream.add_argument("job", choices=_STREAMS, help="ingest reads text files, the others Parquet")
+    stream.add_argument("inbox")
+    stream.add_argument("state", help="folder for the job's tables and checkpoint")
+    stream.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; default: catch up and stop")
+
+
+def _add_query_command(command: _CommandMaker) -> None:
     query = command("query", "Run a query on a data folder and write its result as Parquet.", _run_query)
     names = query.add_subparsers(required=True, metavar="NAME")
     for name, function in all_queries().items():
@@ -87,7 +121,6 @@ def _parser() -> argparse.ArgumentParser:
         named.set_defaults(query=function)
         named.add_argument("data_dir")
         named.add_argument("output")
-    return parser
 
 
 def _add_quarantine(parser: argparse.ArgumentParser) -> None:
@@ -133,6 +166,12 @@ def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
     table_jobs.export_sorted_matrix(spark, arguments.ratings, arguments.output)
 
 
+def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    job, source = _STREAMS[arguments.job]
+    check_paths(spark, [arguments.inbox], [arguments.state])
+    job(spark, arguments.state).start(source(spark, arguments.inbox), every=arguments.every).awaitTermination()
+
+
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     check_paths(spark, [arguments.data_dir], [arguments.output])
     replace_table(arguments.query(spark, arguments.data_dir), arguments.output)

@@ -49,13 +49,11 @@ class BiasModel(SavedModel):
         by_item = choose_join(rows, equations.select("item_id", "target"), ["item_id"])
 
         def through_users(vector: DataFrame) -> DataFrame:
-            pairs = rows.select(*PAIR)
-            absorbed = by_item.join(pairs, vector).groupBy("user_id").agg((F.sum("value") / damped_count).alias("value"))
-            return by_user.join(pairs, absorbed)
+            histories = by_item.join(rows, vector).groupBy("user_id")
+            return by_user.join(rows, histories.agg((F.sum("value") / damped_count).alias("value")))
 
         item_biases = solve_items(equations, through_users).select("item_id", "x")
-        user_biases = (
-            by_item.join(rows, item_biases).groupBy("user_id").agg(F.sum(F.col("surplus") - F.col("x")) / damped_count)
-        )
+        unexplained = F.sum(F.col("surplus") - F.col("x"))
+        user_biases = by_item.join(rows, item_biases).groupBy("user_id").agg(unexplained / damped_count)
         biases = user_biases.select(F.lit("user"), "*").union(item_biases.select(F.lit("item"), "*"))
         return cls(average, biases.toDF("kind", "id", "bias"))

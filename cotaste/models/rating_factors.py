@@ -83,4 +83,4 @@ def _best_fit(rows: DataFrame, key: str, settings: FactorSettings) -> DataFrame:
     target = [F.sum(feature * (F.col("surplus") - F.col("bias"))) for feature in features]
     equations = rows.groupBy(key).agg(F.array(*upper).alias("upper"), F.array(*target).alias("target"))
     solved = equations.withColumn("solution", solve_symmetric(F.col("upper"), F.col("target")))
-    return solved.select(key, F.col("solution")[0].alias("bias"), F.slice("solution", 2, settings.rank).alias("factors"))
+    return solved.selectExpr(key, "solution[0] AS bias", f"slice(solution, 2, {settings.rank}) AS factors")

@@ -29,7 +29,7 @@ def brand_ratings(lineitem: DataFrame, orders: DataFrame, part: DataFrame) -> Da
         .groupBy("user_id", "item_id")
         .agg((F.max("l_quantity") / _UNITS_PER_HALF_STAR).alias("half_stars"))
     )
-    # Rounds up in doubles; `ceil` would clip at the range of a bigint.
+    # The ceiling is taken in doubles, since `ceil` would clip at the range of a bigint.
     nearest = F.rint("half_stars")
     rounded_up = F.when(nearest < F.col("half_stars"), nearest + 1).otherwise(nearest)
     return largest.select("user_id", "item_id", (rounded_up / 2).alias("rating"))

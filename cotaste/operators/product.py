@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cotaste.operators.skew import HotKeys, row_bytes
 from cotaste.operators.tiles import pack
-from cotaste.settings import BROADCAST_BYTES, TILE_SIZE, task_count
+from cotaste.settings import BROADCAST_BYTES, ROWS_PER_SALT, TILE_SIZE, task_count
 from cotaste.sources.scratch import store_measured
 
 
@@ -82,7 +82,9 @@ class SparseProduct:
         """Each left row beside each tile of its right rows. Keys with many terms are salted."""
         packing_tasks = task_count(self._spark, self._size["right_rows"])
         tiles = pack(self._right, [self._via], self._size["longest"], packing_tasks).select(self._via, "entries")
-        left, tiles, keys = HotKeys.by_load(self._loads, [self._via], F.col("terms")).salt(self._left, tiles)
+        # Scaled down for very long columns, so that a key never gets more salts than it has left rows.
+        load = F.col("terms") / F.greatest(F.lit(1), F.col("right_rows") / ROWS_PER_SALT.get(self._spark))
+        left, tiles, keys = HotKeys.by_load(self._loads, [self._via], load).salt(self._left, tiles)
         spread_tiles = tiles.repartition(self._tasks, *keys).hint("merge")
         return left.repartition(self._tasks, *keys).join(spread_tiles, keys).drop("salt")
 

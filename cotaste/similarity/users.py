@@ -35,7 +35,7 @@ def similar_users(cells: DataFrame, k: int = 5, orderings: int = 16, reach: int
         cells=F.coalesce(F.sum("size"), F.lit(0)),
     )
     tiles = pack(cells.select(*PAIR), ["user_id"], sizes["longest"], task_count(cells.sparkSession, sizes["cells"]))
-    histories = store(tiles.join(signatures, "user_id").select("user_id", "size", F.col("entries.item_id").alias("items")))
+    histories = store(tiles.join(signatures, "user_id").selectExpr("user_id", "size", "entries.item_id AS items"))
 
     shared = F.sum(F.array_size(F.array_intersect("items", "other_items")))
     compared = (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotaste.errors import MalformedInputError
@@ -15,6 +15,11 @@ from cotaste.sources.scratch import store, store_measured
 LINE_END = "\n"
 
 
+def source_file_name() -> Column:
+    """The name of the file that a row is read from. Spark reports it with URL escapes."""
+    return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """(file_name, line) for every line of a file, a folder or a glob pattern.
 
@@ -25,7 +30,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         lines = spark.read.schema("value string, file_name string").text(path, lineSep=LINE_END)
         name = F.coalesce("file_name", F.lit(""))
     else:
-        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+        name = source_file_name()
     return lines.select(name.alias("file_name"), F.col("value").alias("line"))
 
 

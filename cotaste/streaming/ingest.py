@@ -18,12 +18,17 @@ from cotaste.sources.tables import read_batches, replace_batch
 from cotaste.sources.text import parse_once
 from cotaste.streaming.job import StreamJob
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Keeping this one metric costs a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class RatingIngest(StreamJob):
-    """Parses a stream of (line_id, file_name, line) into a typed table and a quarantine."""
+    """Parses a stream of (file_name, line) into a typed table and a quarantine. A `line_id` is kept if given."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
@@ -85,12 +90,12 @@ class CurrentRatings(StreamJob):
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started in the block keep state in RocksDB, unless the session names a store of its own."""
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    """Queries started in the block keep state in RocksDB. What the session has set itself takes precedence."""
+    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_ON_DISK[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in unset:
+            spark.conf.unset(key)

@@ -5,19 +5,32 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from cotaste.sources.paths import child, is_file
+from cotaste.sources.text import LINE_END, source_file_name
 
 BYTES_PER_BATCH = 64 * 1024**3
 
 
-def table_stream(spark: SparkSession, path: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
-    """Follow a Parquet file, or a folder into which Parquet files arrive. A batch takes at least one file."""
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+def table_stream(
+    spark: SparkSession, path: str, schema: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
+    """Follow a Parquet file, or a folder into which such files arrive. A folder that is still empty needs `schema`."""
     # The file source takes a folder or a pattern, so a single file is given as a pattern that matches only it.
     source = f"{path[:-1]}[{path[-1]}]" if is_file(spark, path) else path
-    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(source)
+    return _file_source(spark, bytes_per_batch).schema(schema or spark.read.parquet(path).schema).parquet(source)
+
+
+def text_stream(spark: SparkSession, path: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """Follow a folder into which text files arrive, as (file_name, line)."""
+    lines = _file_source(spark, bytes_per_batch).text(path, lineSep=LINE_END)
+    return lines.select(source_file_name(), "value").toDF("file_name", "line")
+
+
+def _file_source(spark: SparkSession, bytes_per_batch: int) -> DataStreamReader:
+    """By default Spark would silently skip a file that arrives with a time stamp over a week old."""
+    return spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
 
 
 class StreamJob(ABC):

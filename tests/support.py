@@ -110,7 +110,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def assert_matches_sql(actual: DataFrame, database: duckdb.DuckDBPyConnection, sql: str) -> int:
     """Same columns, types and rows in any order, with doubles equal to nine digits. Returns the row count."""
-    expected = database.execute(sql).to_arrow_table()
+    expected = database.sql(sql).to_arrow_table()
     pd.testing.assert_frame_equal(_comparable(actual.toArrow()), _comparable(expected), rtol=1e-9, atol=1e-12)
     return len(expected)
 

@@ -11,7 +11,8 @@ from cotaste.evaluation.holdout import Holdout, calibrate_scores, compare_cell_l
 from cotaste.evaluation.matrix_health import audit_matrix
 from cotaste.queries import evaluation, inputs
 from cotaste.queries.recommender_sql import SCORE_ITEMS
-from tests.support import DATED_RATINGS, at, awkward_ratings, frame, rows_of
+from tests import brute_force
+from tests.support import DATED_RATINGS, UNUSABLE_RATINGS, at, awkward_ratings, frame, rows_of
 
 EARLY, CUTOFF = at(microseconds=-1), at()
 
@@ -30,7 +31,8 @@ def test_reports_keep_their_rows_when_nothing_is_scored(spark):
 def test_calibration_is_null_when_score_and_mean_are_collinear(spark):
     rows = [(0, 1, 3.0, EARLY), (0, 2, 3.0, EARLY)]
     rows += [row for user in range(1, 6) for row in [(user, 1, user * 0.7, EARLY), (user, 2, user % 3, CUTOFF)]]
-    assert rows_of(calibrate_scores(Holdout.split(frame(spark, rows, DATED_RATINGS), CUTOFF))) == [(5, None, None, None)]
+    holdout = Holdout.split(frame(spark, rows, DATED_RATINGS), CUTOFF)
+    assert rows_of(calibrate_scores(holdout)) == [(5, None, None, None)]
 
 
 def test_a_counted_matrix_passes_the_audit(spark):
@@ -56,7 +58,8 @@ def test_planted_attacks_are_flagged_and_honest_users_are_not(spark, data_dir, d
     quick_pushers, slow_critics = range(10**12, 10**12 + 12), range(2 * 10**12, 2 * 10**12 + 15)
     planted = [(user, item, 5.0, at(hours=draw.randrange(99))) for user in quick_pushers for item in items[1:4]]
     planted += [(user, item, 0.5, at(days=draw.randrange(300))) for user in slow_critics for item in items[-3:]]
-    cover = [(user, item, 3.0, None) for user in [*quick_pushers, *slow_critics] for item in draw.sample(items[4:-3], 4)]
+    attackers = [*quick_pushers, *slow_critics]
+    cover = [(user, item, 3.0, None) for user in attackers for item in draw.sample(items[4:-3], 4)]
     ratings = inputs.ratings(spark, data_dir).drop("received_at").union(frame(spark, planted + cover, DATED_RATINGS))
 
     attacks = find_attacks(ratings)
@@ -66,3 +69,13 @@ def test_planted_attacks_are_flagged_and_honest_users_are_not(spark, data_dir, d
         *((user, slow_critics[0], 0, 3, False) for user in slow_critics),
     ]
     assert without_attackers(ratings, attacks).count() == ratings.count() - len(planted + cover)
+
+
+def test_flagged_accounts_leave_no_trace_in_the_recommendations(spark, tmp_path):
+    # The attackers and their ratings are made up for the test.
+    honest = [(user, item, 2.0 + (user * item) % 3 / 2) for user in range(12) for item in range(user % 4 + 1)]
+    attack = [(user, item, 5.0, at(hours=user)) for user in range(100, 106) for item in (2, 3)]
+    dated = [(*row, None) for row in honest + UNUSABLE_RATINGS]
+    frame(spark, dated + attack, DATED_RATINGS).write.parquet(str(tmp_path / "ratings.parquet"))
+    expected = brute_force.as_rows(brute_force.recommendations(honest))
+    assert rows_of(evaluation.recommend_without_attackers(spark, str(tmp_path))) == expected != []

@@ -141,3 +141,9 @@ def test_an_export_is_sorted_across_files_and_splits(spark, tmp_path):
         assert rows_of(read_numbered_lines(spark, str(output))) == list(enumerate(expected, 1))
     assert len(list(output.glob("part-*"))) > 1
     assert lines_in(output) == expected
+
+
+def test_a_query_runs_from_the_command_line(spark, tmp_path):
+    frame(spark, [(1, 2, 3.0), (1, 2, 4.0)]).write.parquet(str(tmp_path / "data" / "ratings.parquet"))
+    assert main(["query", "unique_cells", str(tmp_path / "data"), str(tmp_path / "out")], spark) == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [(1, 2, 4.0, 2)]

@@ -103,5 +103,6 @@ def test_a_lazy_scan_fails_on_a_malformed_line(spark, tmp_path):
 
 
 def test_a_null_field_is_never_written(spark, tmp_path):
+    scores = spark.range(1).selectExpr("id AS user_id", "nullif(id, 0) AS item_id", "1d AS score")
     with pytest.raises(Exception, match="null field"):
-        write_text(spark.range(1).selectExpr("id user_id", "nullif(id, 0) item_id", "1d score"), str(tmp_path), SCORE_LINES)
+        write_text(scores, str(tmp_path), SCORE_LINES)

@@ -37,8 +37,9 @@ UNUSABLE_CHANGES = [
 def random_changes(count):
     draw = random.Random(count)
     pairs = [row[:2] for row in ROWS[::5]] + [(500, 1), (500, 51), (0, 600)]
+    kinds = ["set", "delete"]
     return [
-        (index, *draw.choice(pairs), draw.choice(["set", "delete"]), draw.randint(1, 10) / 2, at(days=draw.randrange(3)))
+        (index, *draw.choice(pairs), draw.choice(kinds), draw.randint(1, 10) / 2, at(days=draw.randrange(3)))
         for index in range(count)
     ]
 

@@ -85,10 +85,8 @@ def test_matches_brute_force(spark, either_size, seed):
     rows = awkward_ratings(seed)
     model = Recommender.from_ratings(frame(spark, rows + UNUSABLE_RATINGS).repartition(2 * seed))
     assert rows_of(model.counts) == brute_force.as_rows(brute_force.cooccurrence(rows))
-    rated = brute_force.highest(rows)
-    assert rows_of(model.scores()) == [
-        (user, item, (user, item) in rated, score) for user, item, score in brute_force.as_rows(brute_force.scores(rows))
-    ]
+    rated, scores = brute_force.highest(rows), brute_force.as_rows(brute_force.scores(rows))
+    assert rows_of(model.scores()) == [(user, item, (user, item) in rated, score) for user, item, score in scores]
     assert rows_of(model.recommendations()) == brute_force.as_rows(brute_force.recommendations(rows)) != []
 
 

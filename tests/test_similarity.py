@@ -23,7 +23,7 @@ from tests.support import DATED_RATINGS, UNUSABLE_RATINGS, at, awkward_ratings,
 def assert_good_look_alikes(found, pairs):
     histories = brute_force.items_by_user(pairs)
     index = {user: number for number, user in enumerate(histories)}
-    raters = {item: np.array([index[user] for user in users]) for item, users in brute_force.users_by_item(pairs).items()}
+    raters = {item: [index[user] for user in users] for item, users in brute_force.users_by_item(pairs).items()}
     sizes = np.array([len(items) for items in histories.values()])
     best_total = 0.0
     for items, users in Counter(map(frozenset, histories.values())).items():

@@ -1,9 +1,12 @@
 """Streams end with the same tables however their input is cut, and when they stop between write and commit."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cotaste.cli import main
 from cotaste.streaming.ingest import CurrentRatings, RatingIngest, RedeliveryFilter
 from cotaste.streaming.job import table_stream
 from cotaste.streaming.recommender import FixedMatrixRecommendations, LiveRecommendations, UserProfiles
@@ -21,6 +24,7 @@ from tests.support import (
     awkward_ratings,
     frame,
     rows_of,
+    write_files,
 )
 
 
@@ -64,12 +68,24 @@ def test_lines_are_appended_or_quarantined_once(feed):
     assert rows_of(job.quarantined().select("line_id")) == [(2,), (4,)]
 
 
-def test_redeliveries_are_dropped_however_late(feed):
-    undated, dated, changed, ancient = (1, 1, 3.0, None), (1, 1, 3.0, at()), (1, 1, 4.0, at()), (2, 1, 1.0, at(days=-900))
+def test_text_files_are_ingested_however_old_their_time_stamp(spark, tmp_path):
+    state = str(tmp_path / "state")
+    command = ["stream", "ingest", write_files(tmp_path / "inbox", new="1,2,3\r\n"), state]
+    assert main(command, spark) == 0
+    write_files(tmp_path / "inbox", old="4,5,1")
+    os.utime(tmp_path / "inbox" / "old.txt", (1e9, 1e9))
+    assert main(command, spark) == 0
+    assert rows_of(RatingIngest(spark, state).read()) == [(None, "new.txt", 1, 2, 3.0), (None, "old.txt", 4, 5, 1.0)]
+
+
+def test_redeliveries_are_dropped_however_late(feed, tmp_path):
+    undated, dated = (1, 1, 3.0, None), (1, 1, 3.0, at())
+    changed, ancient = (1, 1, 4.0, at()), (2, 1, 1.0, at(days=-900))
     arrivals = [[undated, dated, dated], [undated, changed, (None, 1, 3.0, at())], [dated, changed, ancient]]
     batches = [[(*row, at(days=400 * number)) for row in rows] for number, rows in enumerate(arrivals)]
     *_, job = feed(RedeliveryFilter, RECEIVED_RATINGS, batches)
     assert rows_of(job.read()) == [undated, dated, changed, ancient]
+    assert not list(tmp_path.rglob("*.delta")), "the state must not be kept on the heap"
 
 
 def test_profiles_span_batches(feed):
