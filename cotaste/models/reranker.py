@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from cotaste.evaluation.holdout import Holdout
 from cotaste.models.saved import SavedModel
 from cotaste.operators.ranking import top_k
-from cotaste.operators.ratings import PAIR, dated_ratings, user_means
+from cotaste.operators.ratings import PAIR, dated_ratings
 from cotaste.operators.scoring import dot_products, positive_scores, share_of_row
+from cotaste.operators.skew import skew_join
 from cotaste.plans.recommender import Recommender
-from cotaste.sources.scratch import store, store_measured
+from cotaste.sources.scratch import store
 
 
 def _features() -> dict[str, Column]:
@@ -27,7 +28,6 @@ def _features() -> dict[str, Column]:
         "linked_items": F.col("linked_items"),
         "link_total": F.col("link_total"),
         "strongest_link": F.col("strongest_link"),
-        "history_length": F.col("item_count"),
     }
 
 
@@ -40,12 +40,22 @@ def describe_candidates(cells: DataFrame, matrix: DataFrame) -> DataFrame:
         F.sum("cooc").alias("link_total"),
         F.max("cooc").alias("strongest_link"),
     )
-    return (
-        positive_scores(dots)
-        .where(~F.col("rated"))
-        .join(user_means(cells).hint("shuffle_hash"), "user_id")
-        .select(*PAIR, *[F.log(value).alias(name) for name, value in _features().items()])
+    logarithms = [F.log(value).alias(name) for name, value in _features().items()]
+    return positive_scores(dots).where(~F.col("rated")).select(*PAIR, *logarithms)
+
+
+def _relative_to_user(examples: DataFrame) -> DataFrame:
+    """(features, hit) with each feature less its user's average, for users with a hit.
+
+    Only the order within a user's list matters. On plain features the model would mostly learn which users
+    rate a lot, and rank worse than the raw score does.
+    """
+    names = list(_features())
+    averages = examples.groupBy("user_id").agg(
+        F.max("hit").alias("has_hit"), *[F.avg(name).alias(f"average_{name}") for name in names]
     )
+    joined = skew_join(examples, store(averages.where("has_hit")), ["user_id"])
+    return joined.selectExpr(*[f"{name} - average_{name} AS {name}" for name in names], "hit")
 
 
 @dataclass(frozen=True)
@@ -56,7 +66,7 @@ class Reranker(SavedModel):
     weights: list[float]
 
     @classmethod
-    def fit(cls, ratings: DataFrame, label_share: float = 0.2, penalty: float = 1e-4) -> Reranker:
+    def fit(cls, ratings: DataFrame, label_share: float = 0.2, penalty: float = 1e-3) -> Reranker:
         """Describe candidates as of an earlier moment, and learn which were rated in the last `label_share` of rows.
 
         If that gives nothing to learn from, the model keeps the order of the raw score.
@@ -68,10 +78,8 @@ class Reranker(SavedModel):
             return by_raw_score
         past = Holdout.split(ratings, datetime.fromtimestamp(moments[0], timezone.utc))
         candidates = describe_candidates(store(past.training_of_test_users()), Recommender(past.training).matrix)
-        examples, measured = store_measured(
-            past.mark_hits(candidates).drop(*PAIR), rows=F.count("*"), hits=F.count_if("hit")
-        )
-        if not 0 < measured["hits"] < measured["rows"]:
+        examples = _relative_to_user(store(past.mark_hits(candidates)))
+        if examples.select("hit").distinct().count() < 2:
             return by_raw_score
 
         names = list(_features())

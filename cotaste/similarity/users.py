@@ -11,49 +11,49 @@ from pyspark.sql import functions as F
 
 from cotaste.operators.ranking import top_k
 from cotaste.operators.ratings import PAIR
+from cotaste.operators.skew import skew_join
 from cotaste.operators.tiles import pack
 from cotaste.settings import task_count
-from cotaste.sources.scratch import store, store_measured
+from cotaste.sources.scratch import store
 
 # MinHash values that make up the sort key of one ordering.
 _KEY_LENGTH = 8
+# 128 bits that are equal for users with the same set of items.
+_HISTORY_KEY = ["digest", "second_digest"]
 
 
 def similar_users(cells: DataFrame, k: int = 5, orderings: int = 16, reach: int = 2) -> DataFrame:
     """(user_id, other_user_id, jaccard): about the `k` users whose sets of items are closest to each user's.
 
-    Users are sorted `orderings` times by different MinHash keys, which puts similar histories side by side, as
-    in an LSH forest (Bawa et al., 2005). Each user is compared, exactly, with those up to `reach` places away.
-    Sorting has no buckets that a popular item could overfill, so the work is linear in the users.
+    The distinct histories are sorted `orderings` times by different MinHash keys, which puts similar ones side
+    by side, as in an LSH forest (Bawa et al., 2005). Each is compared, exactly, with those up to `reach` places
+    away. Sorting has no buckets that a popular item could overfill, so the work is linear in the users.
     """
-    minima = F.array(*[F.min(F.hash(F.lit(index), "item_id")) for index in range(orderings)])
-    signatures, sizes = store_measured(
+    signatures = store(
         cells.groupBy("user_id").agg(
-            F.count("*").alias("size"), minima.alias("minima"), F.bit_xor(F.hash("item_id")).alias("digest")
-        ),
-        longest=F.coalesce(F.max("size"), F.lit(0)),
-        cells=F.coalesce(F.sum("size"), F.lit(0)),
+            F.count("*").alias("size"),
+            F.array(*[F.expr(f"min(hash({seed}, item_id))") for seed in range(orderings)]).alias("minima"),
+            *[F.expr(f"bit_xor(xxhash64({seed}, item_id)) AS {name}") for seed, name in enumerate(_HISTORY_KEY)],
+        )
     )
-    tiles = pack(cells.select(*PAIR), ["user_id"], sizes["longest"], task_count(cells.sparkSession, sizes["cells"]))
-    histories = store(tiles.join(signatures, "user_id").selectExpr("user_id", "size", "entries.item_id AS items"))
-
-    shared = F.sum(F.array_size(F.array_intersect("items", "other_items")))
-    compared = (
-        _neighbours_in_order(signatures, orderings, reach)
-        .join(histories, "user_id")
-        .join(histories.toDF("other_user_id", "other_size", "other_items"), "other_user_id")
-        .groupBy("user_id", "other_user_id")
-        .agg((shared / (F.max("size") + F.max("other_size") - shared)).alias("jaccard"))
-        .where("jaccard > 0")
+    # A history goes by its first user, and nobody needs more than k of its users besides themselves.
+    histories = store(
+        top_k(signatures, _HISTORY_KEY, ["user_id"], k + 1)
+        .groupBy(*_HISTORY_KEY, "size", "minima")
+        .agg(F.min("user_id").alias("user_id"), F.collect_list("user_id").alias("members"))
     )
-    both_ways = compared.select(
-        F.stack(F.lit(2), "user_id", "other_user_id", "other_user_id", "user_id").alias("user_id", "other_user_id"),
-        "jaccard",
-    )
-    return top_k(both_ways, ["user_id"], [F.desc("jaccard"), "other_user_id"], k).drop("rank")
+    compared = _jaccard(_neighbours_in_order(histories, orderings, reach), histories, cells)
+    offers = store(_best_members(compared, histories, k + 1))
+    others = skew_join(signatures.select("user_id", *_HISTORY_KEY), offers, _HISTORY_KEY)
+    return _closest(others.where("user_id != other_user_id"), k)
+
+
+def _closest(pairs: DataFrame, k: int) -> DataFrame:
+    ranked = top_k(pairs, ["user_id"], [F.desc("jaccard"), "other_user_id"], k)
+    return ranked.select("user_id", "other_user_id", "jaccard")
 
 
-def _neighbours_in_order(signatures: DataFrame, orderings: int, reach: int) -> DataFrame:
+def _neighbours_in_order(histories: DataFrame, orderings: int, reach: int) -> DataFrame:
     """Distinct (user_id, other_user_id), the smaller first, that stand close together in some ordering."""
 
     def close_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,10 +64,10 @@ def _neighbours_in_order(signatures: DataFrame, orderings: int, reach: int) -> D
                 ends = users[:-distance], users[distance:]
                 yield pa.record_batch({"user_id": np.minimum(*ends), "other_user_id": np.maximum(*ends)})
 
-    ordering = F.col("ordering")
-    key = [F.col("minima")[(ordering + step) % orderings].alias(f"key_{step}") for step in range(_KEY_LENGTH)]
-    keyed = signatures.withColumn("ordering", F.explode(F.lit(list(range(orderings))))).select(
-        ordering, *key, "digest", F.hash("user_id", ordering).alias("shuffle"), "user_id"
+    keyed = histories.withColumn("ordering", F.explode(F.sequence(F.lit(0), F.lit(orderings - 1)))).selectExpr(
+        "xxhash64(ordering, minima[ordering]) AS key_0",
+        *[f"minima[(ordering + {step}) % {orderings}] AS key_{step}" for step in range(1, _KEY_LENGTH)],
+        "user_id",
     )
     return (
         keyed.repartitionByRange(*keyed.columns)
@@ -77,3 +77,33 @@ def _neighbours_in_order(signatures: DataFrame, orderings: int, reach: int) -> D
         .where("user_id != other_user_id")
         .distinct()
     )
+
+
+def _jaccard(candidates: DataFrame, histories: DataFrame, cells: DataFrame) -> DataFrame:
+    """The candidates that share an item, with their exact `jaccard`. Long histories meet tile by tile."""
+    longest, cell_count = histories.agg(F.max("size"), F.sum("size")).fillna(0).first()
+    own_cells = skew_join(cells.select(*PAIR), histories.select("user_id", "size"), ["user_id"])
+    tiles = pack(own_cells, ["user_id", "size"], longest, task_count(cells.sparkSession, cell_count))
+    item_lists = store(tiles.selectExpr("user_id", "size", "entries.item_id AS items"))
+    shared = F.sum(F.array_size(F.array_intersect("items", "other_items")))
+    return (
+        candidates.join(item_lists, "user_id")
+        .join(item_lists.toDF("other_user_id", "other_size", "other_items"), "other_user_id")
+        .groupBy("user_id", "other_user_id")
+        .agg((shared / (F.max("size") + F.max("other_size") - shared)).alias("jaccard"))
+        .where("jaccard > 0")
+    )
+
+
+def _best_members(compared: DataFrame, histories: DataFrame, count: int) -> DataFrame:
+    """For each history's key, the `count` users of the closest histories, its own included."""
+    both_ways = compared.selectExpr(
+        "stack(2, user_id, other_user_id, other_user_id, user_id) AS (user_id, other_user_id)", "jaccard"
+    )
+    itself = histories.selectExpr("user_id", "user_id AS other_user_id", "1d AS jaccard")
+    members = (
+        _closest(both_ways.unionByName(itself), count)
+        .join(histories.selectExpr("user_id AS other_user_id", "members"), "other_user_id")
+        .withColumn("other_user_id", F.explode("members"))
+    )
+    return _closest(members, count).join(histories.select("user_id", *_HISTORY_KEY), "user_id").drop("user_id")

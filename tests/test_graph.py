@@ -59,14 +59,14 @@ def test_personal_walks_miss_no_large_share(sample):
     histories, raters = brute_force.items_by_user(sample.rows), brute_force.users_by_item(sample.rows)
     for items, counts in islands(sample.rows):
         moves = counts / counts.sum(axis=1, keepdims=True)
-        visits = dict(zip(items, 0.5 * sum_of_powers(0.5 * moves)))
+        visits, place = 0.5 * sum_of_powers(0.5 * moves), {item: index for index, item in enumerate(items)}
         for user in set().union(*(raters[item] for item in items)):
-            shares = dict(zip(items, np.mean([visits[item] for item in histories[user]], axis=0)))
-            listed = found[user]
-            assert len(listed) <= 10 and not listed.keys() & histories[user]
-            assert all(abs(shares[item] - share) <= 0.002 for item, share in listed.items())
-            bar = min(listed.values()) if len(listed) == 10 else 0
-            assert all(shares[item] <= bar + 0.004 for item in shares.keys() - listed.keys() - histories[user])
+            rated, listed = [place[item] for item in histories[user]], [place[item] for item in found[user]]
+            truth, shares = visits[rated].mean(axis=0), list(found[user].values())
+            assert len(listed) <= 10 and set(listed).isdisjoint(rated)
+            assert np.all(abs(truth[listed] - shares) <= 0.002)
+            bar = min(shares) if len(listed) == 10 else 0
+            assert np.all(np.delete(truth, rated + listed) <= bar + 0.004)
 
 
 def test_components_match_a_union_of_all_links(sample):
