@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cotaste.functions.evaluation_order import computed_once
 from cotaste.operators.skew import HotKeys, row_bytes
 from cotaste.operators.tiles import pack
 from cotaste.settings import BROADCAST_BYTES, ROWS_PER_SALT, TILE_SIZE, task_count
@@ -90,9 +91,9 @@ class SparseProduct:
 
 
 def _thinned(tiled: DataFrame, value: str, floor: str) -> DataFrame:
-    """Drop entries below the floor, and rows left without any. A plain filter would scan each array twice."""
+    """Drop entries below the floor, and rows left without any."""
     kept = F.filter("entries", lambda entry: entry[value] >= F.col(floor))
-    return tiled.withColumn("entries", F.explode(F.array(kept))).where(F.array_size("entries") > 0)
+    return tiled.withColumn("entries", computed_once(kept)).where(F.array_size("entries") > 0)
 
 
 def _expand(tiled: DataFrame) -> DataFrame:

@@ -56,7 +56,8 @@ def recommend_items(cells: DataFrame, matrix: DataFrame) -> DataFrame:
     lowest_raw = F.col("mean_rating") * _SAFETY_FACTOR - _ROUNDING_LIFT
     needed_norm = F.coalesce(F.try_divide(lowest_raw, "rating_norm"), F.lit(0.0))
     thresholds = users.select("user_id", "mean_rating", needed_norm.alias("needed_norm"))
-    vectors = store(skew_join(rating_vectors(cells), thresholds, ["user_id"]))
+    # Every user has a threshold. As a left join, Spark can skip it while the product is only being measured.
+    vectors = skew_join(rating_vectors(cells), thresholds, ["user_id"], "left")
     weights = matrix.withColumn("weight_norm", F.try_divide("row_norm", F.abs("row_total"))).drop("row_norm")
 
     dots = SparseProduct(vectors, weights, "other_item_id").aggregate(

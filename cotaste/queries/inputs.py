@@ -61,4 +61,4 @@ def text_folder(spark: SparkSession, data_dir: str, line_format: LineFormat) ->
 
 def written(spark: SparkSession, path: str, line_format: LineFormat) -> DataFrame:
     """Each `line` of a job's output, after the values that it holds."""
-    return read_lines(spark, path).withColumns(line_format.values()).select(*line_format.columns, "line")
+    return line_format.with_values(read_lines(spark, path)).select(*line_format.columns, "line")

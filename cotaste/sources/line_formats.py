@@ -18,11 +18,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Possessive quantifiers keep matching linear and off the stack, however long a line is.
-_PAD = r"[\x00-\x20]*+"
-_PAD_BUT_TAB = r"[\x00-\x08\x0a-\x20]*+"
-_WHOLE = r"[+-]?[0-9]++"
-_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+from cotaste.functions.evaluation_order import computed_once
+
+# No two neighbouring parts match the same character, which keeps matching linear. Repeated groups are possessive,
+# or a long list would overflow the stack.
+_PAD = r"[\x00-\x20]*"
+_PAD_BUT_TAB = r"[\x00-\x08\x0a-\x20]*"
+_WHOLE = r"[+-]?[0-9]+"
+_DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _LIST = rf"{_WHOLE}(?:{_PAD_BUT_TAB},{_PAD_BUT_TAB}{_WHOLE})*+"
 
 
@@ -30,8 +33,9 @@ def _field(content: str, padding: str = _PAD_BUT_TAB) -> str:
     return f"{padding}({content}){padding}"
 
 
-_PAIR_KEY = rf"^{_PAD}{_field(_WHOLE)}:{_field(_WHOLE)}(?::[^\t]*+)?\t"
-_USER_KEY = rf"^{_PAD}{_field(_WHOLE)}\t"
+_FIRST_ID = rf"^{_PAD}({_WHOLE}){_PAD_BUT_TAB}"
+_PAIR_KEY = rf"{_FIRST_ID}:{_field(_WHOLE)}(?::[^\t]*)?\t"
+_USER_KEY = rf"{_FIRST_ID}\t"
 
 
 def _whole(text: Column) -> Column:
@@ -69,12 +73,18 @@ class LineFormat:
         """Names of the typed columns."""
         return list(self.fields)
 
-    def values(self) -> dict[str, Column]:
-        """The typed columns of a column `line`. At least one of them is null for a malformed line."""
-        return {
-            name: convert(F.regexp_extract("line", self.pattern, group))
+    def with_values(self, lines: DataFrame) -> DataFrame:
+        """Add the typed columns of each `line`. At least one of them is null for a malformed line.
+
+        Matching is the costly part, so one match boils the line down to its bare fields, or to nothing.
+        """
+        groups = "|".join(f"${group}" for group, _ in enumerate(self.fields, 1))
+        bare_fields = F.regexp_replace("line", f"(?s){self.pattern}.*|^.*", groups)
+        values = {
+            name: convert(F.expr(f"substring_index(substring_index(bare_fields, '|', {group}), '|', -1)"))
             for group, (name, convert) in enumerate(self.fields.items(), 1)
         }
+        return lines.withColumn("bare_fields", computed_once(bare_fields)).withColumns(values).drop("bare_fields")
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """Add the typed columns of each `line`, and a `reason` that is null unless the line is malformed."""
@@ -85,7 +95,7 @@ class LineFormat:
             .when(F.rlike("line", F.lit(rf"^{_PAD}\z")), "blank line")
             .otherwise(f"a field is missing or not a number: expected {', '.join(self.fields)}")
         )
-        return lines.withColumns(self.values()).withColumn("reason", reason)
+        return self.with_values(lines).withColumn("reason", reason)
 
 
 RATING_LINES = LineFormat(

@@ -42,8 +42,8 @@ def unpack_lines(lines: DataFrame, path: str) -> None:
 def scan_text(spark: SparkSession, path: str, line_format: LineFormat) -> DataFrame:
     """The typed rows of a text folder, lazily. A malformed line fails whichever action meets it."""
     failure = F.raise_error(F.format_string(f"malformed {line_format.name} line in %s: %s", "file_name", "line"))
-    checked = [F.coalesce(value, failure).alias(name) for name, value in line_format.values().items()]
-    return read_lines(spark, path).select(*checked)
+    checked = [F.coalesce(name, failure).alias(name) for name in line_format.columns]
+    return line_format.with_values(read_lines(spark, path)).select(*checked)
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,12 @@
 """Parsing and rendering of the text formats. The broken lines in here are made up for the tests."""
 
+import random
+
+import duckdb
 import pytest
 
+from cotaste.queries import common_sql
+from cotaste.queries.inputs import LINE_TABLES
 from cotaste.sources.line_formats import (
     COOCCURRENCE_LINES,
     HISTORY_LINES,
@@ -10,7 +15,18 @@ from cotaste.sources.line_formats import (
     SCORE_LINES,
 )
 from cotaste.sources.text import read_lines, scan_text, unpack_lines, write_text
-from tests.support import MATRIX, RATINGS, SCORES, frame, lines_in, rows_of, write_files
+from tests.support import (
+    LINES,
+    MATRIX,
+    RATINGS,
+    SCORES,
+    arrow_table,
+    assert_matches_sql,
+    frame,
+    lines_in,
+    rows_of,
+    write_files,
+)
 
 # Each line with its values, or None if it is malformed.
 CASES = {
@@ -25,8 +41,8 @@ CASES = {
         f"{2**63 - 1},{-(2**63)},0": (2**63 - 1, -(2**63), 0.0),
         "0" * 40 + "7,2,3": (7, 2, 3.0),
         **dict.fromkeys(["", "  ", "user,item,rating", "1,2", "1,2,", ",2,3", "1;2;3", '"1","2","3"']),
-        **dict.fromkeys([f"{2**63},2,3", "12.0,2,3", "1 1,2,3", " 1,2,3", "\x7f1,2,3", "١,2,3", "+,2,3"]),
-        **dict.fromkeys(["1,2,NaN", "1,2,Infinity", "1,2,1e999", "1,2,4d", "1,2,0x1p2", "1,2,.", "1,2,3 "]),
+        **dict.fromkeys([f"{2**63},2,3", "12.0,2,3", "1 1,2,3", "\xa01,2,3", "\x7f1,2,3", "١,2,3", "+,2,3"]),
+        **dict.fromkeys(["1,2,NaN", "1,2,Infinity", "1,2,1e999", "1,2,4d", "1,2,0x1p2", "1,2,.", "1,2,3\u2028"]),
     },
     HISTORY_LINES: {
         "1\t7,7,9": (1, [7, 7, 9]),
@@ -42,7 +58,7 @@ CASES = {
     SCORE_LINES: {
         "1:2\t.50": (1, 2, 0.5),
         "1:2\t-.125\ttrial": (1, 2, -0.125),
-        **dict.fromkeys(["1:2\t3,50", "1:2\t∞", ":2\t1", "1\t2:3.5"]),
+        **dict.fromkeys(["1:2\t3,50", "1:2\t∞", ":2\t1", "1\t2:3.5", " " * 500_000, "1:2\t" + "3" * 500_000 + "x"]),
     },
     RECOMMENDATION_LINES: {"1\t2:5.0E-4": (1, 2, 0.0005), "1:2\t3.5": None},
 }
@@ -55,6 +71,34 @@ def test_parsing(spark, line_format):
     assert outcomes == CASES[line_format]
 
 
+@pytest.mark.parametrize(
+    ("line_format", "example", "sql", "parsed_table"),
+    [
+        (RATING_LINES, "12,-3,4.5", common_sql.RATING_LINES, "parsed_ratings"),
+        (HISTORY_LINES, "12\t3,45,6", common_sql.HISTORY_LINES, "parsed_histories"),
+        (COOCCURRENCE_LINES, "12:3\t45", common_sql.COOCCURRENCE_LINES, "parsed_matrix"),
+        (SCORE_LINES, "12:3\t4.50", common_sql.SCORE_LINES, "parsed_scores"),
+    ],
+    ids=["ratings", "histories", "cooccurrence", "scores"],
+)
+def test_patterns_agree_with_splitting_and_trimming_on_mangled_lines(spark, line_format, example, sql, parsed_table):
+    draw = random.Random(0)
+
+    def mangled():
+        characters = list(example)
+        for _ in range(draw.randint(1, 4)):
+            start = draw.randint(0, len(characters))
+            characters[start : start + draw.randint(0, 1)] = draw.choice([*" \t\r\x00,:.+-e07|$\u2028", "", "9" * 19])
+        return "".join(characters)
+
+    lines = arrow_table([(index, "", mangled()) for index in range(10_000)], LINES)
+    database = duckdb.connect().register(LINE_TABLES[line_format], lines)
+    select = f"SELECT line_id, {', '.join(line_format.columns)} FROM {parsed_table} WHERE well_formed"
+    parsed = line_format.parse(spark.createDataFrame(lines)).where("reason IS NULL")
+    accepted = parsed.select("line_id", *line_format.columns)
+    assert assert_matches_sql(accepted, database, common_sql.statement(sql, select)) > 1_000
+
+
 @pytest.mark.parametrize(
     ("line_format", "schema", "lines"),
     [
