@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,46 +11,38 @@ from pyspark.sql import functions as F
 from cotaste.functions.evaluation_order import computed_once
 from cotaste.operators.skew import HotKeys, row_bytes
 from cotaste.operators.tiles import pack
-from cotaste.settings import BROADCAST_BYTES, ROWS_PER_SALT, TILE_SIZE, task_count
+from cotaste.settings import BROADCAST_BYTES, ROWS_PER_SALT, ROWS_PER_TASK, TILE_SIZE, task_count
 from cotaste.sources.scratch import store_measured
 
 
+class _Sizes(NamedTuple):
+    left_rows: int
+    right_rows: int
+    right_bytes: int
+    terms: float
+    longest_column: int
+
+
 class SparseProduct:
     """The join of two sparse matrices on their inner dimension `via`.
 
-    The joined terms far outnumber both inputs and the result, so they are never shuffled one by one. A small
+    The joined terms far outnumber both inputs and the result, so they are not shuffled one by one. A small
     right side is broadcast. A large one travels in arrays to the tasks that own the left side's rows, and is
-    expanded and summed there. Both inputs are read more than once and should be stored.
+    expanded and summed there. Both inputs are read more than once and should be cheap to compute.
     """
 
     def __init__(self, left: DataFrame, right: DataFrame, via: str):
         self._spark = left.sparkSession
         self._left, self._right, self._via = left, right, via
-        sides = left.select(via).unionByName(
-            right.select(via, row_bytes(right).alias("size")), allowMissingColumns=True
-        )
-        loads = sides.groupBy(via).agg(
-            F.expr("count(size) AS right_rows"),
-            F.expr("sum(size) AS right_bytes"),
-            F.expr("double(count(*) - count(size)) * count(size) AS terms"),
-        )
-        self._loads, measured = store_measured(
-            loads,
-            right_rows=F.sum("right_rows"),
-            right_bytes=F.sum("right_bytes"),
-            terms=F.sum("terms"),
-            longest=F.max("right_rows"),
-        )
-        self._size = {name: value or 0 for name, value in measured.items()}
-        self._tasks = task_count(self._spark, self._size["terms"])
-        self._broadcasts = self._size["right_bytes"] <= BROADCAST_BYTES.get(self._spark)
+        self._loads, self._sizes = _measure(left, right, via)
+        self._tasks = task_count(self._spark, max(self._sizes.terms, self._sizes.left_rows))
+        self._broadcasts = self._sizes.right_bytes <= BROADCAST_BYTES.get(self._spark)
 
     def terms(self) -> DataFrame:
         """One row per matching left and right row, spread evenly over tasks."""
         if self._broadcasts:
-            spread = self._left.repartition(self._tasks, *self._left.columns)
-            return spread.join(F.broadcast(self._right), self._via)
-        return _expand(self._beside_tiles())
+            return self._expand(self._left.repartition(self._tasks, *self._left.columns))
+        return self._expand(self._beside_tiles())
 
     def aggregate(
         self, owner: str, keys: Sequence[str], *aggregates: Column, at_least: tuple[str, str] | None = None
@@ -57,44 +50,66 @@ class SparseProduct:
         """Group the terms by `owner`, a column of the left side, and by further `keys`.
 
         `at_least` names a right and a left column. Terms in which the first is less than the second are
-        dropped before they are shuffled.
+        dropped before they are shuffled or summed.
         """
 
-        def by_owner(rows: DataFrame) -> DataFrame:
-            return rows.repartition(self._tasks, owner).sortWithinPartitions(owner)
-
-        def summed(terms: DataFrame) -> DataFrame:
+        def summed(rows: DataFrame) -> DataFrame:
+            terms = self._expand(rows)
+            if at_least:
+                terms = terms.where(" >= ".join(at_least))
             return terms.groupBy(owner, *keys).agg(*aggregates)
 
-        if self._broadcasts:
-            # An owner meets each right row at most once, so the broadcast limit also bounds its terms.
-            terms = by_owner(self._left).join(F.broadcast(self._right), self._via)
-            return summed(terms.where(F.col(at_least[0]) >= F.col(at_least[1])) if at_least else terms)
+        def summed_at_owner(rows: DataFrame) -> DataFrame:
+            return summed(rows.repartition(self._tasks, owner).sortWithinPartitions(owner))
 
-        tiled = _thinned(self._beside_tiles(), *at_least) if at_least else self._beside_tiles()
-        heavy_owners = HotKeys.of(self._left, [owner], TILE_SIZE.get(self._spark)).salts
+        rows = self._left
+        if not self._broadcasts:
+            rows = _thinned(self._beside_tiles(), *at_least) if at_least else self._beside_tiles()
+        heavy_owners = self._heavy_owners(owner)
         if heavy_owners is None:
-            return summed(_expand(by_owner(tiled)))
-        # The terms of a heavy owner are too many for one task; they are combined where they arise.
-        light = summed(_expand(by_owner(tiled.join(heavy_owners, owner, "left_anti"))))
-        return light.unionByName(summed(_expand(tiled.join(heavy_owners, owner, "left_semi"))))
+            return summed_at_owner(rows)
+        light, heavy = (rows.join(heavy_owners, owner, how) for how in ("left_anti", "left_semi"))
+        return summed_at_owner(light).unionByName(summed(heavy))
+
+    def _heavy_owners(self, owner: str) -> DataFrame | None:
+        """The owners that are too much for one task, whose terms are combined where they arise instead."""
+        # An owner meets each right row at most once, so under a broadcast only its own rows can be too many.
+        most_rows = (ROWS_PER_TASK if self._broadcasts else TILE_SIZE).get(self._spark)
+        return HotKeys.of(self._left, [owner], most_rows).salts if self._sizes.left_rows > most_rows else None
 
     def _beside_tiles(self) -> DataFrame:
         """Each left row beside each tile of its right rows. Keys with many terms are salted."""
-        packing_tasks = task_count(self._spark, self._size["right_rows"])
-        tiles = pack(self._right, [self._via], self._size["longest"], packing_tasks).select(self._via, "entries")
+        packing_tasks = task_count(self._spark, self._sizes.right_rows)
+        tiles = pack(self._right, [self._via], self._sizes.longest_column, packing_tasks).select(self._via, "entries")
         # Scaled down for very long columns, so that a key never gets more salts than it has left rows.
-        load = F.col("terms") / F.greatest(F.lit(1), F.col("right_rows") / ROWS_PER_SALT.get(self._spark))
+        load = F.least("terms", F.col("left_rows") * ROWS_PER_SALT.get(self._spark))
         left, tiles, keys = HotKeys.by_load(self._loads, [self._via], load).salt(self._left, tiles)
         spread_tiles = tiles.repartition(self._tasks, *keys).hint("merge")
         return left.repartition(self._tasks, *keys).join(spread_tiles, keys).drop("salt")
 
+    def _expand(self, rows: DataFrame) -> DataFrame:
+        if self._broadcasts:
+            return rows.join(F.broadcast(self._right), self._via)
+        return rows.select("*", F.inline("entries")).drop("entries")
+
+
+def _measure(left: DataFrame, right: DataFrame, via: str) -> tuple[DataFrame, _Sizes]:
+    """The rows and terms of each key, and their totals."""
+    sides = left.select(via).unionByName(right.select(via, row_bytes(right).alias("size")), allowMissingColumns=True)
+    loads = sides.groupBy(via).agg(
+        F.expr("count_if(size IS NULL) AS left_rows"),
+        F.expr("count(size) AS right_rows"),
+        F.expr("sum(size) AS right_bytes"),
+    )
+    stored, measured = store_measured(
+        loads.selectExpr("*", "double(left_rows) * right_rows AS terms"),
+        longest_column=F.max("right_rows"),
+        **{name: F.sum(name) for name in ("left_rows", "right_rows", "right_bytes", "terms")},
+    )
+    return stored, _Sizes(**{name: value or 0 for name, value in measured.items()})
+
 
 def _thinned(tiled: DataFrame, value: str, floor: str) -> DataFrame:
     """Drop entries below the floor, and rows left without any."""
     kept = F.filter("entries", lambda entry: entry[value] >= F.col(floor))
     return tiled.withColumn("entries", computed_once(kept)).where(F.array_size("entries") > 0)
-
-
-def _expand(tiled: DataFrame) -> DataFrame:
-    return tiled.select("*", F.inline("entries")).drop("entries")

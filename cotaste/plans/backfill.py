@@ -12,7 +12,7 @@ from cotaste.operators.matrix import CELL, mirrored
 from cotaste.operators.ratings import PAIR, dated_ratings
 from cotaste.operators.tiles import pairs_within
 from cotaste.sources.paths import child
-from cotaste.sources.scratch import store
+from cotaste.sources.scratch import scratch_scope, store
 
 _SCHEMA = "item_id bigint, other_item_id bigint, added bigint, cooc bigint, month_start date"
 
@@ -45,12 +45,14 @@ class MonthlyMatrix:
         self._spark = spark
         self._path = path
 
+    @scratch_scope()
     def backfill(self, ratings: DataFrame) -> None:
         """Replace all months."""
         months = _growth(_with_month(ratings)).hint("rebalance", "month_start")
         writer = months.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy("month_start").parquet(self._path)
 
+    @scratch_scope()
     def rerun_month(self, ratings: DataFrame, month: date) -> None:
         """Replace one month and no other. Earlier months are pooled first, which saves most of the pairing."""
         start = month.replace(day=1)

@@ -25,7 +25,7 @@ from cotaste.sources.line_formats import (
     LineFormat,
 )
 from cotaste.sources.paths import check_paths, child
-from cotaste.sources.scratch import store
+from cotaste.sources.scratch import scratch_scope, store
 from cotaste.sources.tables import quarantine_beside, replace_table
 from cotaste.sources.text import parse_once, read_lines, write_text
 
@@ -73,6 +73,7 @@ def open_inputs(
     return rows
 
 
+@scratch_scope()
 def build_histories(
     spark: SparkSession, ratings_path: str, output_path: str, options: JobOptions = DEFAULT_OPTIONS
 ) -> None:
@@ -81,6 +82,7 @@ def build_histories(
     write_text(user_histories(rating_cells(ratings)), output_path, HISTORY_LINES, ordered=options.ordered)
 
 
+@scratch_scope()
 def count_cooccurrence(
     spark: SparkSession, histories_path: str, output_path: str, options: JobOptions = DEFAULT_OPTIONS
 ) -> None:
@@ -89,6 +91,7 @@ def count_cooccurrence(
     write_text(list_cooccurrence(histories), output_path, COOCCURRENCE_LINES, ordered=options.ordered)
 
 
+@scratch_scope()
 def score_ratings(
     spark: SparkSession,
     ratings_path: str,
@@ -103,6 +106,7 @@ def score_ratings(
     write_text(scores, output_path, SCORE_LINES, ordered=options.ordered)
 
 
+@scratch_scope()
 def select_scores(
     spark: SparkSession,
     ratings_path: str,
@@ -117,6 +121,7 @@ def select_scores(
     write_text(selected, output_path, RECOMMENDATION_LINES, ordered=options.ordered)
 
 
+@scratch_scope()
 def load_ratings(
     spark: SparkSession, ratings_path: str, table_path: str, options: JobOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
@@ -125,6 +130,7 @@ def load_ratings(
     return replace_table(ratings, table_path)
 
 
+@scratch_scope()
 def load_histories(
     spark: SparkSession, histories_path: str, table_path: str, options: JobOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
@@ -133,6 +139,7 @@ def load_histories(
     return replace_table(listed_items(histories).withColumnRenamed("copies", "entries"), table_path)
 
 
+@scratch_scope()
 def load_matrix(
     spark: SparkSession, matrix_path: str, table_path: str, options: JobOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
@@ -141,6 +148,7 @@ def load_matrix(
     return replace_table(with_weights(supplied_matrix(entries).select(*CELL, "cooc", "row_total")), table_path)
 
 
+@scratch_scope()
 def load_scores(
     spark: SparkSession, scores_path: str, table_path: str, options: JobOptions = DEFAULT_OPTIONS
 ) -> DataFrame:

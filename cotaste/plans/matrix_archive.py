@@ -11,6 +11,7 @@ from cotaste.operators.matrix import CELL, list_cooccurrence
 from cotaste.plans.file_jobs import JobOptions, open_inputs
 from cotaste.sources.line_formats import COOCCURRENCE_LINES, HISTORY_LINES
 from cotaste.sources.paths import child, exists, touch
+from cotaste.sources.scratch import scratch_scope
 from cotaste.sources.tables import replace_table
 from cotaste.sources.text import fingerprint, write_text
 from cotaste.sources.versioned import Versions
@@ -44,6 +45,7 @@ class MatrixArchive:
         latest = self._versions.latest()
         return self._start_path if latest is None else child(self._versions.folder(latest), "matrix")
 
+    @scratch_scope()
     def merge(self, histories_path: str, *, batch_name: str | None = None, strict: bool = False) -> DataFrame:
         """Add a folder of history lines once, and return the cells of the version that holds it.
 

@@ -26,7 +26,7 @@ from cotaste.sources.line_formats import (
     LineFormat,
 )
 from cotaste.sources.paths import check_paths, child, exists, touch
-from cotaste.sources.scratch import store
+from cotaste.sources.scratch import scratch_scope, store
 from cotaste.sources.text import fingerprint, scan_text, write_text
 
 logger = logging.getLogger(__name__)
@@ -63,6 +63,7 @@ class StagedRun:
         """Where a stage keeps its lines."""
         return self._output_path if stage is RECOMMENDATION_LINES else child(self._work_path, stage.name)
 
+    @scratch_scope()
     def run(self, *, resume: bool = False) -> list[str]:
         """Replace all four folders or, with `resume`, those from the first unfinished stage on.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cotaste.errors import BatchOrderError
 from cotaste.operators.changes import cells_after, matrix_delta, score_updates
 from cotaste.operators.matrix import cooccurrence, with_row_totals
 from cotaste.operators.ratings import PAIR, combine_cells, rating_cells
@@ -44,14 +45,14 @@ class StoredRecommender:
         self.recommendations = MergeTable(spark, child(path, "recommendations"), _RECOMMENDATIONS)
         self.log = ChangeLog(spark, path)
 
+    @scratch_scope()
     def add_ratings(self, batch_id: int, ratings: DataFrame) -> None:
         """Add rating rows to the cells."""
         cells = rating_cells(ratings)
-        with scratch_scope():
-            if not self.cells.is_first(batch_id):
-                cells = store(cells)
-                cells = combine_cells(cells.unionByName(self.cells.read(batch_id - 1, within=cells.select(*PAIR))))
-            self.cells.commit(batch_id, cells)
+        if not self.cells.is_first(batch_id):
+            added = store(cells)
+            cells = combine_cells(added.unionByName(self.cells.read(batch_id - 1, within=added.select(*PAIR))))
+        self.cells.commit(batch_id, cells)
 
     def apply_changes(self, batch_id: int, changes: DataFrame) -> None:
         """Set and delete cells. A change that an earlier batch already brought or overtook does nothing."""
@@ -63,35 +64,46 @@ class StoredRecommender:
         """(user_id) of the users whose cells a batch touched."""
         return self.cells.batch(batch_id).select("user_id").distinct()
 
+    @scratch_scope()
     def update_matrix(self, batch_id: int) -> None:
         """Add to the matrix what the batch's cells changed."""
-        if self.matrix.has_batch(batch_id):
+        if not self._is_due(self.matrix, batch_id):
             return
-        with scratch_scope():
-            if self.matrix.is_first(batch_id):
-                delta = cooccurrence(self.cells.read(batch_id))
-            else:
-                old_cells = self.cells.read(batch_id - 1, within=self.users_of(batch_id))
-                delta = matrix_delta(old_cells, self.cells.batch(batch_id))
-            self.matrix.commit(batch_id, delta)
+        if self.matrix.is_first(batch_id):
+            delta = cooccurrence(self.cells.read(batch_id))
+        else:
+            old_cells = self.cells.read(batch_id - 1, within=self.users_of(batch_id))
+            delta = matrix_delta(old_cells, self.cells.batch(batch_id))
+        self.matrix.commit(batch_id, delta)
 
+    @scratch_scope()
     def update_recommendations(self, batch_id: int, fixed_matrix: DataFrame | None = None) -> None:
         """Insert, update and withdraw the recommendations of every user whom the batch can affect.
 
         Scores follow the stored matrix, unless a `fixed_matrix` that is ready for scoring takes its place.
         """
-        if self.recommendations.has_batch(batch_id):
+        if not self._is_due(self.recommendations, batch_id):
             return
-        with scratch_scope():
-            follows = fixed_matrix is None
-            matrix = with_row_totals(store(self.matrix.read(batch_id))) if follows else fixed_matrix
-            if self.recommendations.is_first(batch_id):
-                updates = recommend_items(self.cells.read(batch_id), matrix)
-            else:
-                users = store(self._users_near_changed_rows(batch_id) if follows else self.users_of(batch_id))
-                current = recommend_items(store(self.cells.read(batch_id, within=users)), matrix)
-                updates = score_updates(self.recommendations.read(batch_id - 1, within=users), current)
-            self.recommendations.commit(batch_id, updates)
+        if fixed_matrix is None:
+            self.update_matrix(batch_id)
+            matrix, affected_by = with_row_totals(store(self.matrix.read(batch_id))), self._users_near_changed_rows
+        else:
+            matrix, affected_by = fixed_matrix, self.users_of
+
+        if self.recommendations.is_first(batch_id):
+            updates = recommend_items(self.cells.read(batch_id), matrix)
+        else:
+            users = store(affected_by(batch_id))
+            current = recommend_items(store(self.cells.read(batch_id, within=users)), matrix)
+            updates = score_updates(self.recommendations.read(batch_id - 1, within=users), current)
+        self.recommendations.commit(batch_id, updates)
+
+    def _is_due(self, table: MergeTable, batch_id: int) -> bool:
+        """Whether a table has yet to take in this batch. Leaving out an earlier one would corrupt it for good."""
+        previous = self.cells.batch_before(batch_id)
+        if table.batch_before(batch_id) not in (None, previous):
+            raise BatchOrderError(f"batch {previous} must be carried through before batch {batch_id}")
+        return not table.has_batch(batch_id)
 
     def _users_near_changed_rows(self, batch_id: int) -> DataFrame:
         """The batch's users, and all who rated an item that has or had a cell in a changed row."""

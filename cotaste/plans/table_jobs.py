@@ -12,11 +12,12 @@ from cotaste.operators.scoring import UNBOUNDED, IdBounds
 from cotaste.plans.recommender import Recommender
 from cotaste.sources.line_formats import COOCCURRENCE_LINES
 from cotaste.sources.paths import check_paths
-from cotaste.sources.scratch import store
+from cotaste.sources.scratch import scratch_scope, store
 from cotaste.sources.tables import quarantine_beside, replace_table
 from cotaste.sources.text import LINE_END, write_text
 
 
+@scratch_scope()
 def recommend_table(
     spark: SparkSession,
     ratings_path: str,
@@ -36,6 +37,7 @@ def recommend_table(
     return replace_table(Recommender.from_ratings(ratings).recommendations(bounds), output_path)
 
 
+@scratch_scope()
 def export_sorted_matrix(spark: SparkSession, ratings_path: str, output_path: str) -> None:
     """Write the count matrix of a Parquet table of ratings as text files, sorted by the text `item:other`."""
     check_paths(spark, [ratings_path], [output_path])

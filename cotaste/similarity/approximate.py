@@ -11,30 +11,41 @@ from cotaste.operators.ranking import top_k
 from cotaste.operators.ratings import PAIR
 from cotaste.operators.skew import choose_join, skew_join
 from cotaste.operators.tiles import pairs_within
-from cotaste.similarity.measures import with_raters
+from cotaste.similarity.measures import rater_overlaps, set_cosine, with_raters
 from cotaste.sources.scratch import store
 
 
-def similar_items(cells: DataFrame, min_cosine: float = 0.5, sample_size: int = 1_024, seed: int = 0) -> DataFrame:
-    """(item_id, other_item_id, cosine) for pairs whose estimated cosine over raters reaches `min_cosine`.
+def similar_items(cells: DataFrame, min_cosine: float = 0.6, sample_size: int = 1_024, seed: int = 0) -> DataFrame:
+    """(item_id, other_item_id, cosine) for nearly all pairs whose cosine over raters reaches `min_cosine`.
 
-    Popular items are thinned to about `sample_size` raters, so the work no longer grows with the audience
-    (after Zadeh and Goel, 2013). All items draw the same number for a user, so their samples overlap as their
-    raters do. The standard error is at most 1 / sqrt(sample_size), and 0 for items with fewer raters.
+    Pairs are first screened on about `sample_size` raters per item, which does not grow with the audience (after
+    Zadeh and Goel, 2013). For items with fewer raters that is exact already. Popular items that come within
+    three standard errors of the limit are then counted in full, so every returned cosine is exact.
+    """
+    screened = store(_estimate_cosines(cells, min_cosine - 3 / sample_size**0.5, sample_size, seed))
+    was_sampled = F.greatest("raters", "other_raters") > sample_size
+    doubtful = screened.where(was_sampled).select(F.explode(F.array(*CELL)).alias("item_id")).distinct()
+    recounted = rater_overlaps(skew_join(cells, doubtful, ["item_id"], "left_semi")).where(was_sampled)
+    exact = screened.where(~was_sampled).unionByName(recounted)
+    return exact.select(*CELL, set_cosine().alias("cosine")).where(F.col("cosine") >= min_cosine)
+
+
+def _estimate_cosines(cells: DataFrame, floor: float, sample_size: int, seed: int) -> DataFrame:
+    """Like `rater_overlaps` with an estimate of `shared`, for the pairs whose cosine then reaches `floor`.
+
+    All items draw the same number for a user, so their samples overlap as their raters do.
     """
     sampled = with_raters(cells).where(hashed_uniform(seed, "user_id") * F.col("raters") < sample_size)
     fewer, more = F.least("raters", "other_raters"), F.greatest("raters", "other_raters")
     # A cosine cannot exceed sqrt(fewer / more), which rules out items of very different popularity.
-    ceiling = F.sqrt(fewer / more)
-    counts = (
+    possible = (F.col("item_id") < F.col("other_item_id")) & (F.sqrt(fewer / more) >= floor)
+    return (
         pairs_within(store(sampled), ["user_id"])
-        .where((F.col("item_id") < F.col("other_item_id")) & (ceiling >= min_cosine))
+        .where(possible)
         .groupBy(*CELL, "raters", "other_raters")
-        .count()
+        .agg((F.count("*") * F.greatest(F.lit(1.0), more / sample_size)).alias("shared"))
+        .where(set_cosine() >= floor)
     )
-    shared = F.col("count") * F.greatest(F.lit(1.0), more / sample_size)
-    cosine = F.least(shared / F.sqrt(fewer.cast("double") * more), ceiling)
-    return counts.select(*CELL, cosine.alias("cosine")).where(F.col("cosine") >= min_cosine)
 
 
 def item_reach(cells: DataFrame, precision_bits: int = 13, long_history: int = 64) -> DataFrame:

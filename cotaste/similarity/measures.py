@@ -30,6 +30,11 @@ def rater_overlaps(cells: DataFrame) -> DataFrame:
     return upper.groupBy(*CELL, "raters", "other_raters").agg(F.count("*").alias("shared"))
 
 
+def set_cosine() -> Column:
+    """The cosine of two items' sets of raters, from a row of `rater_overlaps`."""
+    return F.expr("shared / sqrt(double(raters) * other_raters)")
+
+
 def _user_count(cells: DataFrame) -> float:
     return float(cells.select("user_id").distinct().count())
 
@@ -40,7 +45,7 @@ def set_similarities(cells: DataFrame) -> DataFrame:
     return rater_overlaps(cells).select(
         *CELL,
         "shared",
-        (shared / F.sqrt(raters * other_raters)).alias("cosine"),
+        set_cosine().alias("cosine"),
         (shared / (raters + other_raters - shared)).alias("jaccard"),
         (shared * _user_count(cells) / (raters * other_raters)).alias("lift"),
     )

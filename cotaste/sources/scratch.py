@@ -46,7 +46,7 @@ def store_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, d
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the tables stored inside the block when it ends, as a stream must after every batch."""
+    """Remove the tables stored inside a block or function when it ends. Its results must be written by then."""
     with ExitStack() as cleanup:
         cleanup.callback(_open_scope.reset, _open_scope.set(cleanup))
         yield

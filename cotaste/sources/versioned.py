@@ -95,9 +95,14 @@ class MergeTable:
         """Whether this batch is part of the table."""
         return self._batches.is_committed(batch_id)
 
+    def batch_before(self, batch_id: int) -> int | None:
+        """The table's last batch before this one, if any."""
+        earlier = {self._batches.latest(batch_id - 1), self._snapshots.latest(batch_id - 1)}
+        return max(earlier - {None}, default=None)
+
     def is_first(self, batch_id: int) -> bool:
         """Whether the table holds nothing from before this batch."""
-        return self._batches.latest(batch_id - 1) is None and self._snapshots.latest(batch_id - 1) is None
+        return self.batch_before(batch_id) is None
 
     def commit(self, batch_id: int, rows: DataFrame) -> None:
         """Add a batch with at most one row per key, unless the table already has it."""
@@ -127,7 +132,7 @@ class MergeTable:
         if len(folders) > 1:
             keys = self._layout.keys
             merged = [self._layout.merge(name).alias(name) for name in self._columns if name not in keys]
-            rows = rows.groupBy(*keys).agg(F.max("batch_id"), *merged)
+            rows = rows.groupBy(*keys).agg(*merged) if merged else rows.select(*keys).distinct()
         return rows.where(self._layout.live).select(*self._columns)
 
     def differences(self, batch_id: int, column: str) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 
 from cotaste import StoredRecommender
+from cotaste.errors import BatchOrderError
 from cotaste.plans import matrix_archive
 from cotaste.plans.backfill import MonthlyMatrix
 from cotaste.plans.matrix_archive import MatrixArchive
@@ -84,6 +85,15 @@ def test_one_users_change_reaches_the_recommendations_of_another(spark, tmp_path
     assert rows_of(tables.recommendations.differences(1, "score")) == expected
 
 
+def test_no_batch_can_be_left_out_of_the_matrix(spark, tmp_path):
+    tables = StoredRecommender(spark, str(tmp_path))
+    for batch_id in range(3):
+        tables.add_ratings(batch_id, frame(spark, [(1, batch_id, 3.0)]))
+    tables.update_matrix(0)
+    with pytest.raises(BatchOrderError, match="batch 1 must"):
+        tables.update_matrix(2)
+
+
 def test_histories_are_added_to_a_text_matrix_once(spark, tmp_path, monkeypatch):
     start = write_files(tmp_path / "start", part="7:7\t-4\n7:7\t-9\n5:7\t1\n")
     histories = write_files(tmp_path / "histories", part="1\t7,7,9\n")

@@ -1,6 +1,8 @@
 """Learned models against direct solutions and by their accuracy on held-out ratings."""
 
+import os
 from collections import defaultdict
+from functools import partial
 
 import numpy as np
 import pytest
@@ -15,13 +17,17 @@ from cotaste.models.segments import segment_users
 from cotaste.queries import models
 from cotaste.queries.common_sql import FROM_RATINGS, SCORED_TRAINING, statement
 from tests import brute_force
-from tests.support import DATED_RATINGS, MOVIES, UNUSABLE_RATINGS, at, frame, rows_of
+from tests.support import DATED_RATINGS, MOVIES, UNUSABLE_RATINGS, at, connect, frame, rows_of
 
 
-@pytest.fixture(scope="module")
-def held_out(database):
+def held_out_rows(database, select):
     """Rows of a SELECT over the training cells, their scores and the test pairs."""
-    return lambda select: database.execute(statement(SCORED_TRAINING, select)).fetchall()
+    return database.execute(statement(SCORED_TRAINING, select)).fetchall()
+
+
+@pytest.fixture
+def held_out(database):
+    return partial(held_out_rows, database)
 
 
 def lists_by_user(rows):
@@ -116,7 +122,16 @@ def test_implicit_lists_end_when_items_run_out(spark):
     assert {user: sorted(items) for user, items in lists.items()} == {1: [3], 2: [1, 2]}
 
 
-def test_the_learned_order_beats_the_raw_score(spark, data_dir, held_out):
+def test_the_learned_order_beats_the_raw_score(spark, data_dir):
+    assert_reranker_beats_the_raw_score(spark, data_dir)
+
+
+def test_the_learned_order_holds_where_hits_dwarf_all_other_items(spark):
+    assert_reranker_beats_the_raw_score(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
+def assert_reranker_beats_the_raw_score(spark, data_dir):
+    held_out = partial(held_out_rows, connect(data_dir))
     candidates = defaultdict(list)
     for user, item in held_out("SELECT user_id, item_id FROM unseen ORDER BY raw_score DESC, item_id"):
         candidates[user].append(item)

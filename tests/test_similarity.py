@@ -91,12 +91,12 @@ def test_reach_is_within_five_percent(spark, data_dir, database):
     assert dict(rows_of(similarity.approx_item_reach(spark, data_dir))) == pytest.approx(truth, rel=0.05, abs=2)
 
 
-def test_sampling_estimates_the_cosine_of_popular_items(spark):
+def test_popular_items_are_screened_on_a_sample_and_then_counted_in_full(spark):
     audiences = {1: (0, 20_000), 2: (4_000, 24_000), 3: (0, 10_000), 4: (19_000, 39_000)}
     items = frame(spark, [(item, *span) for item, span in audiences.items()], "item_id long, low long, high long")
     cells = items.select("item_id", F.explode(F.sequence("low", F.col("high") - 1)).alias("user_id"))
-    estimates = {(item, other): cosine for item, other, cosine in rows_of(similar_items(cells))}
-    assert estimates == pytest.approx({(1, 2): 0.8, (1, 3): 0.5**0.5}, abs=0.1)
+    cosines = {(item, other): cosine for item, other, cosine in rows_of(similar_items(cells))}
+    assert cosines == pytest.approx({(1, 2): 0.8, (1, 3): 0.5**0.5})
 
 
 def test_strongly_similar_items_are_found(spark, data_dir, database):

@@ -59,6 +59,17 @@ def test_the_terms_of_a_hot_item_are_made_by_many_tasks(spark):
         assert largest_task_share(SparseProduct(left, right, "via").terms()) < 0.25
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_a_heavy_owner_is_summed_apart_from_the_others(spark, broadcast_bytes):
+    left = store(spark.range(300).selectExpr("greatest(id, 200) AS user_id", "id AS via"))
+    right = store(spark.range(300).selectExpr("id % 2 AS item_id", "id AS via"))
+    limits = {settings.BROADCAST_BYTES.key: broadcast_bytes, settings.ROWS_PER_TASK.key: "100"}
+    with session_conf(spark, UNMERGED_TASKS | limits):
+        sums = SparseProduct(left, right, "via").aggregate("user_id", ["item_id"], F.sum("via"))
+        assert "Union" in plan_of(sums)
+        assert rows_of(sums) == rows_of(left.join(right, "via").groupBy("user_id", "item_id").agg(F.sum("via")))
+
+
 def test_broadcasts_are_measured_in_bytes(spark):
     with session_conf(spark, {settings.BROADCAST_BYTES.key: "1000"}):
         assert fits_broadcast(spark.range(50))
