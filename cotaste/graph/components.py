@@ -57,11 +57,11 @@ def connected_labels(links: DataFrame) -> DataFrame:
 def _first_nearby(links: DataFrame, hops: int, seed: int) -> DataFrame:
     """(item_id, label): of the items at most `hops` links away, the one with the lowest hash."""
 
-    def first_of(candidates: DataFrame) -> DataFrame:
-        nearby = candidates.selectExpr("item_id", f"explode(array({', '.join(candidates.columns)})) AS label")
+    def first_of(offers: DataFrame) -> DataFrame:
+        nearby = offers.selectExpr("item_id", "explode(array(item_id, label)) AS label")
         return nearby.groupBy("item_id").agg(F.expr(f"min_by(label, xxhash64({seed}, label)) AS label"))
 
-    labels = first_of(links)
+    labels = first_of(links.toDF("item_id", "label"))
     if hops > 1:
         by_neighbour = choose_join(links, labels, ["other_item_id"])
         for _ in range(hops - 1):

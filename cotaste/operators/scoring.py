@@ -105,7 +105,7 @@ def candidate_terms(candidates: DataFrame, cells: DataFrame, matrix: DataFrame)
     The work follows the candidates and their users' histories, not the length of the matrix's columns.
     """
     wanted = SparseProduct(candidates.select(*PAIR), rating_vectors(cells), "user_id").terms()
-    return skew_join(wanted, matrix, CELL)
+    return skew_join(wanted, matrix, CELL, costly_rows=True)
 
 
 def score_candidates(candidates: DataFrame, cells: DataFrame, matrix: DataFrame) -> DataFrame:

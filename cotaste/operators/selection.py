@@ -42,7 +42,7 @@ def with_user_mean(scores: DataFrame, cells: DataFrame) -> DataFrame:
 def select_recommendations(scores: DataFrame, cells: DataFrame) -> DataFrame:
     """(user_id, item_id, score) from stored scores, in which pairs may repeat. Users without ratings get none."""
     means = store(user_means(cells).select("user_id", "mean_rating"))
-    joined = skew_join(scores.select(*PAIR, "score"), means, ["user_id"])
+    joined = skew_join(scores.select(*PAIR, "score"), means, ["user_id"], costly_rows=True)
     return distinct_scores(joined.where(reaches_mean())).drop("copies")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cotaste.settings import BROADCAST_BYTES, MAX_TASKS, ROWS_PER_SALT
+from cotaste.sources.scratch import store
 
 # Bounds the list of hot keys. Any key beyond it holds less than 1 / MAX_HOT_KEYS of the load.
 MAX_HOT_KEYS = 10_000
@@ -73,13 +74,19 @@ class HotKeys:
         return scattered.join(copied, keys, how).drop("salt")
 
 
-def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def skew_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", *, costly_rows: bool = False
+) -> DataFrame:
     """Look up `rows`, whose keys may be skewed, in a table with one or a few rows per key.
 
-    The table is measured and broadcast if it is small; otherwise the hot keys are salted. Measuring reads an
-    input an extra time, so store inputs that are costly to compute.
+    The table is measured and broadcast if it is small. Otherwise hot keys are salted, and finding them takes a
+    pass of its own over the rows; `costly_rows` are stored for that, so that they are computed only once.
     """
-    return choose_join(rows, table, keys).join(rows, table, how)
+    if fits_broadcast(table):
+        return SmallTable(list(keys)).join(rows, table, how)
+    if costly_rows:
+        rows = store(rows)
+    return HotKeys.of(rows, keys).join(rows, table, how)
 
 
 def choose_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> SmallTable | HotKeys:

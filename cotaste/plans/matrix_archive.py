@@ -13,7 +13,7 @@ from cotaste.sources.line_formats import COOCCURRENCE_LINES, HISTORY_LINES
 from cotaste.sources.paths import child, exists, touch
 from cotaste.sources.scratch import scratch_scope
 from cotaste.sources.tables import replace_table
-from cotaste.sources.text import fingerprint, write_text
+from cotaste.sources.text import content_digest, write_text
 from cotaste.sources.versioned import Versions
 
 
@@ -49,9 +49,9 @@ class MatrixArchive:
     def merge(self, histories_path: str, *, batch_name: str | None = None, strict: bool = False) -> DataFrame:
         """Add a folder of history lines once, and return the cells of the version that holds it.
 
-        A batch is recognized by `batch_name`, by default by the names, sizes and times of its files.
+        A batch is recognized by `batch_name`, by default by its lines, so a fresh copy of its files counts as seen.
         """
-        label = "_BATCH_" + quote(batch_name or fingerprint(self._spark, histories_path), safe="")
+        label = "_BATCH_" + quote(batch_name or content_digest(self._spark, histories_path), safe="")
         for folder in map(self._versions.folder, self._versions.newest_first()):
             if exists(self._spark, child(folder, "matrix", label)):
                 return self._spark.read.parquet(child(folder, "cells"))

@@ -92,3 +92,9 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     files = spark.read.format("binaryFile").load(path)
     digest = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
     return digest or "EMPTY"
+
+
+def content_digest(spark: SparkSession, path: str) -> str:
+    """A short text that depends only on the lines below `path`, not on their order or their files."""
+    total = F.sum(F.xxhash64("line").cast("decimal(38, 0)"))
+    return str(read_lines(spark, path).agg(F.zeroifnull(total)).first()[0])

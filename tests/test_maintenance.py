@@ -107,8 +107,8 @@ def test_histories_are_added_to_a_text_matrix_once(spark, tmp_path, monkeypatch)
         archive.merge(histories)
     assert archive.current_path() == start
 
-    for _ in range(2):
-        statuses = [row[-1] for row in rows_of(archive.merge(histories))]
+    for batch in (histories, histories, write_files(tmp_path / "copy", renamed="1\t7,7,9")):
+        statuses = [row[-1] for row in rows_of(archive.merge(batch))]
         assert statuses == ["kept", "updated", "inserted", "inserted", "inserted"]
         assert sorted(lines_in(archive.current_path())) == ["5:7\t1", "7:7\t0", "7:9\t2", "9:7\t2", "9:9\t1"]
     archive.merge(write_files(tmp_path / "more", part="2\t9\n"))
