@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +11,8 @@ from pyspark.sql import functions as F
 def computed_once(value: Column) -> Column:
     """A costly value for `withColumn` that is not copied into the filters and lambdas that use the column."""
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with the value evaluated once, for places such as lambdas where no column can be added."""
+    return F.transform(F.array(value), body)[0]

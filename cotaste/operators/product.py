@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotaste.functions.evaluation_order import computed_once
-from cotaste.operators.skew import HotKeys, row_bytes
+from cotaste.functions.sizes import row_bytes
+from cotaste.operators.skew import HotKeys
 from cotaste.operators.tiles import pack
 from cotaste.settings import BROADCAST_BYTES, ROWS_PER_SALT, ROWS_PER_TASK, TILE_SIZE, task_count
 from cotaste.sources.scratch import store_measured

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cotaste.settings import BROADCAST_BYTES, MAX_TASKS, ROWS_PER_SALT
-from cotaste.sources.scratch import store
+from cotaste.sources.scratch import size_of, store
+from cotaste.sources.tables import literal_table
 
 # Bounds the list of hot keys. Any key beyond it holds less than 1 / MAX_HOT_KEYS of the load.
 MAX_HOT_KEYS = 10_000
-
-WORD_BYTES = 8
+# Hot keys are estimated from a sample in which each salt's worth of rows shows about this often.
+_SAMPLED_ROWS_PER_SALT = 1_000
 
 
 @dataclass(frozen=True)
@@ -38,8 +39,11 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], rows_per_salt: int | None = None) -> HotKeys:
-        """Count the rows of each key."""
-        return cls.by_load(rows.groupBy(*keys).count(), keys, F.col("count"), rows_per_salt)
+        """Estimate the rows of each key. An error here shifts work between tasks and changes no row."""
+        rows_per_salt = rows_per_salt or ROWS_PER_SALT.get(rows.sparkSession)
+        share = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
+        counts = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
+        return cls.by_load(counts, keys, F.col("count") / share, rows_per_salt)
 
     @classmethod
     def by_load(
@@ -49,8 +53,10 @@ class HotKeys:
         spark = loads.sparkSession
         salts = F.least(F.ceil(load / (rows_per_salt or ROWS_PER_SALT.get(spark))), F.lit(MAX_TASKS))
         hot = loads.select(*keys, salts.cast("int").alias("salts")).where("salts > 1")
-        heaviest = hot.orderBy(F.desc("salts")).limit(MAX_HOT_KEYS).toArrow()
-        return cls(list(keys), F.broadcast(spark.createDataFrame(heaviest, hot.schema)) if len(heaviest) else None)
+        heaviest = hot.orderBy(F.desc("salts")).select(F.to_json(F.struct("*"))).take(MAX_HOT_KEYS)
+        if not heaviest:
+            return cls(list(keys), None)
+        return cls(list(keys), F.broadcast(literal_table(spark, [json.loads(row[0]) for row in heaviest], hot.schema)))
 
     def salt(self, rows: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
         """Scatter the hot keys of `rows`, copy those of `table` to match, and name the columns to join on.
@@ -94,24 +100,11 @@ def choose_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Small
     return SmallTable(list(keys)) if fits_broadcast(table) else HotKeys.of(rows, keys)
 
 
+def measured_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like `skew_join`, for rows among which no key can be hot."""
+    return rows.join(F.broadcast(table) if fits_broadcast(table) else table, list(keys), how)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table against the broadcast limit."""
-    size = table.agg(F.sum(row_bytes(table))).first()[0]
-    return (size or 0) <= BROADCAST_BYTES.get(table.sparkSession)
-
-
-def row_bytes(rows: DataFrame) -> Column:
-    """The uncompressed size of a row. Fixed-width columns need not be read for it."""
-    size = F.lit(WORD_BYTES * (len(rows.columns) + 1))
-    for field in rows.schema:
-        match field.dataType:
-            case T.NumericType() | T.BooleanType() | T.DateType() | T.TimestampType():
-                continue
-            case T.ArrayType(elementType=T.NumericType()):
-                content = F.array_size(field.name) * WORD_BYTES
-            case T.StringType() | T.BinaryType():
-                content = F.octet_length(field.name)
-            case _:
-                raise TypeError(f"cannot measure a column of type {field.dataType.simpleString()}")
-        size += F.zeroifnull(content)
-    return size
+    return size_of(table).bytes <= BROADCAST_BYTES.get(table.sparkSession)

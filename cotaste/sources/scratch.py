@@ -1,27 +1,42 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
-A result that several steps read is written once as Parquet. Unlike a cache, it outlives any executor, cuts
-the lineage and gives Spark true sizes to plan with. Each application makes a folder of its own, which is
-removed when the application ends.
+A result that several steps read is written once as Parquet. Unlike a cache, it outlives any executor and cuts
+the lineage. It is measured as it is written, so later steps can plan by its size without another pass. Each
+application makes a folder of its own, which is removed when the application ends.
 """
 
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
-from functools import lru_cache
-from typing import Any
+from functools import wraps
+from typing import Any, NamedTuple, ParamSpec
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cotaste.errors import PathError
+from cotaste.functions.sizes import row_bytes
 from cotaste.sources.paths import child, locate
 
+_Arguments = ParamSpec("_Arguments")
+
+
+class Size(NamedTuple):
+    """The rows of a table and their uncompressed bytes."""
+
+    rows: int
+    bytes: int
+
+
 _APPLICATION_FOLDER = f"cotaste-{uuid4().hex}"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _open_scope: ContextVar[ExitStack | None] = ContextVar("open_scope", default=None)
+_sizes: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -36,12 +51,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def store(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and return a scan of the result."""
-    return _write_and_scan(rows, scratch_path(rows.sparkSession, "table"))
+    return store_measured(rows)[0]
 
 
 def store_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `store`, and evaluate aggregates over all rows in the same pass."""
-    return RollingStore().advance(rows, **measures)
+    return _write(rows, scratch_path(rows.sparkSession, "table"), _open_scope.get(), measures)
+
+
+def size_of(table: DataFrame) -> Size:
+    """The size of a table. It is known already for what `store` returned; any other table takes one pass."""
+    if table not in _sizes:
+        _sizes[table] = Size(*table.agg(*_size_measures(table).values()).first())
+    return _sizes[table]
 
 
 @contextmanager
@@ -52,6 +74,19 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def stored_result(step: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Decorate a step so that its result is stored, and the tables that it stored on the way are removed."""
+
+    @wraps(step)
+    def run(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
+        outer_scope = _open_scope.get()
+        with scratch_scope():
+            rows = step(*args, **kwargs)
+            return _write(rows, scratch_path(rows.sparkSession, "table"), outer_scope, {})[0]
+
+    return run
+
+
 class RollingStore:
     """Holds the state of an iteration, so that scratch space does not grow with the number of steps."""
 
@@ -60,22 +95,41 @@ class RollingStore:
 
     def advance(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Store and measure the next state, then remove the one that this object stored before."""
-        observation = Observation()
-        if measures:
-            rows = rows.observe(observation, *[value.alias(name) for name, value in measures.items()])
         path = scratch_path(rows.sparkSession, "state")
-        stored = _write_and_scan(rows, path)
+        written = _write(rows, path, _open_scope.get(), measures)
         if self._latest_path:
             _remove_own_table(rows.sparkSession, self._latest_path)
         self._latest_path = path
-        return stored, observation.get if measures else {}
+        return written
+
+
+def _size_measures(rows: DataFrame) -> dict[str, Column]:
+    return {"stored_rows": F.count("*"), "stored_bytes": F.coalesce(F.sum(row_bytes(rows)), F.lit(0))}
 
 
-def _write_and_scan(rows: DataFrame, path: str) -> DataFrame:
-    if cleanup := _open_scope.get():
-        cleanup.callback(_remove_own_table, rows.sparkSession, path)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def _write(
+    rows: DataFrame, path: str, scope: ExitStack | None, measures: dict[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
+    spark, observation, size_measures = rows.sparkSession, Observation(), _size_measures(rows)
+    if scope:
+        scope.callback(_remove_own_table, spark, path)
+    observed = rows.observe(observation, *[value.alias(name) for name, value in (measures | size_measures).items()])
+    with _shuffle_files_released(spark):
+        observed.write.parquet(path)
+    stored, values = spark.read.schema(rows.schema).parquet(path), observation.get
+    _sizes[stored] = Size(*[values[name] for name in size_measures])
+    return stored, {name: values[name] for name in measures}
+
+
+@contextmanager
+def _shuffle_files_released(spark: SparkSession) -> Iterator[None]:
+    """Nothing reads the shuffles behind a stored table again, so Spark need not keep them until a collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def _remove_own_table(spark: SparkSession, path: str) -> None:
@@ -91,9 +145,4 @@ def _checkpoint_folder(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise PathError("set spark.checkpoint.dir to a folder that every executor can reach")
-    return _single_machine_folder()
-
-
-@lru_cache(maxsize=1)
-def _single_machine_folder() -> str:
-    return f"file://{tempfile.mkdtemp(prefix='cotaste-')}"
+    return f"file://{tempfile.gettempdir()}"

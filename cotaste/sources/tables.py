@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping, Sequence
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from cotaste.sources.paths import child, exists
 
@@ -46,3 +50,10 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table that the optimizer knows to have no rows."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
     return spark.range(1).select(*nulls).limit(0)
+
+
+def literal_table(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: StructType | str) -> DataFrame:
+    """A few rows that are part of the plan itself, so that reading them starts no Python worker."""
+    row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    rows = F.from_json(F.lit(json.dumps(records)), ArrayType(row_type), {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(rows))
