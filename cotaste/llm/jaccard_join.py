@@ -16,11 +16,12 @@ neighbourhoods.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from hashlib import blake2b
-from itertools import count
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +30,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from cotaste.llm.batches import ranges, runs_of_size
+from cotaste.llm.batches import ranges, runs_of_size, whole_groups
 from cotaste.llm.linking import find_copies, originals, verify_candidates, with_groups
 from cotaste.llm.rows import carry, one_row_per_id, readable, restore
 from cotaste.operators.skew import measured_join, skew_join
 from cotaste.sources.scratch import store, stored_result
 
-_FIRST_BAND_TOP = 8
-_BAND_RATIO = 1.5
+# The largest set size of each band.
+_BAND_TOPS = [int(8 * 1.5**band) for band in range(50)]
 _SHINGLES_PER_WEIGHT = 256
 _SLICE_BYTES = 1 << 20
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -58,19 +59,20 @@ class Similarity:
 
     def bands(self, size: int) -> range:
         """The bands of all partners that are no larger than a set, ending with its own."""
-        return range(_band_of(math.ceil(size * self.percent / 100)), _band_of(size) + 1)
+        smallest_partner = math.ceil(size * self.percent / 100)
+        return range(bisect_left(_BAND_TOPS, smallest_partner), bisect_left(_BAND_TOPS, size) + 1)
 
     def segments(self, band: int) -> int:
         """More than the pigeonhole needs, so that the allocation has segments to pass over."""
-        units = self.units(_band_top(band), band, larger_partners=True)
+        units = self.units(_BAND_TOPS[band], band, larger_partners=True)
         return units + units // 8 + 2
 
     def units(self, size: int, band: int, *, larger_partners: bool) -> int:
         """One more than the shingles in which a set can differ from a partner that it meets in a band."""
-        if larger_partners and size <= _band_top(band):
+        if larger_partners and size <= _BAND_TOPS[band]:
             partner = size * 100 // self.percent
         else:
-            partner = min(size, _band_top(band))
+            partner = min(size, _BAND_TOPS[band])
         return (size + partner) * (100 - self.percent) // (100 + self.percent) + 1
 
 
@@ -124,40 +126,51 @@ def _unsettled(subsets: DataFrame) -> DataFrame:
 def _postings(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
     """(bucket, id, listed, probing): the index, and the lookups that the allocation chose."""
     variants = store(unsettled.select("id", "text", "bands").mapInArrow(partial(_list_variants, similarity), _VARIANTS))
-    # A deletion is only ever compared with a whole subset, and most equal none.
-    known = store(variants.where("whole").select("signature").distinct())
-    useful = store(variants.where("whole").unionByName(skew_join(variants.where("NOT whole"), known, ["signature"])))
-
-    index = useful.where("listed").select(F.xxhash64("signature", "whole").alias("bucket"), "id")
-    probes = _cheapest_lookups(useful, store(index.groupBy("bucket").count()))
+    lists = variants.groupBy("signature").agg(
+        F.expr("count_if(listed AND whole) AS subsets"),
+        F.expr("count_if(listed AND NOT whole) AS deletions"),
+        # A deletion is only ever compared with a whole subset, and most equal none.
+        F.expr("any(whole) AND count(*) > 1 AS live"),
+    )
+    live = store(skew_join(variants, store(lists.where("live").drop("live")), ["signature"]))
+    index = live.where("listed").select(F.xxhash64("signature", "whole").alias("bucket"), "id")
+
+    # Unit 1 looks a subset up among subsets. Unit 2 looks it up among deletions, and its deletions among subsets.
+    lookups = live.selectExpr("*", "explode(if(whole, array(1, 2), array(2))) AS unit").selectExpr(
+        *("id", "band", "spare_units", "segment", "unit"),
+        "xxhash64(signature, unit = 1 OR NOT whole) AS bucket",
+        "CASE WHEN unit = 1 THEN subsets - int(listed) WHEN whole THEN deletions ELSE subsets END AS cost",
+    )
+    by_set = lookups.where("cost > 0").repartition("id").sortWithinPartitions("id", "band")
+    probes = by_set.mapInArrow(_allocate, "bucket bigint, id bigint")
     return index.selectExpr("*", "true AS listed", "false AS probing").unionByName(
         probes.selectExpr("*", "false AS listed", "true AS probing")
     )
 
 
-def _cheapest_lookups(variants: DataFrame, list_sizes: DataFrame) -> DataFrame:
-    """(bucket, id) of the lists that each set reads, after giving up its `spare_units` dearest units."""
-    lookups = variants.selectExpr("*", "explode(if(whole, array(1, 2), array(2))) AS unit").selectExpr(
-        "*", "xxhash64(signature, unit = 1 OR NOT whole) AS bucket"
-    )
-    cost = F.expr("count - int(listed AND unit = 1)")
-    priced = skew_join(lookups, list_sizes, ["bucket"]).withColumn("cost", cost).where("cost > 0")
-    segments = (
-        priced.repartition("id")
-        .groupBy("id", "band", "spare_units", "segment")
-        .agg(
-            F.expr("sum(if(unit = 1, cost, 0)) AS first_cost"),
-            F.expr("sum(cost) AS both_cost"),
-            F.collect_list(F.struct("unit", "bucket")).alias("lookups"),
-        )
-    )
-    # A second unit needs the first. Where it is the cheaper of the two, both count at their mean.
-    units = segments.selectExpr("*", "explode(array(1, 2)) AS taken").selectExpr(
-        "*", "if(taken = 1, least(first_cost, both_cost / 2), greatest(both_cost - first_cost, both_cost / 2)) AS price"
-    )
-    dearest_first = Window.partitionBy("id", "band").orderBy(F.desc("price"), "segment", F.desc("taken"))
-    chosen = units.withColumn("rank", F.row_number().over(dearest_first)).where("rank > spare_units")
-    return chosen.select("id", "taken", F.inline("lookups")).where("unit = taken").select("bucket", "id")
+def _allocate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch, edges in whole_groups(batches, ["id", "band"]):
+        columns = [batch[name].to_numpy() for name in ("segment", "unit", "cost")]
+        spare_units = batch["spare_units"].to_numpy()
+        taken = [
+            cheapest_units(*[column[start:stop] for column in columns], spare_units[start])
+            for start, stop in pairwise(edges)
+        ]
+        yield batch.select(["bucket", "id"]).filter(np.concatenate(taken))
+
+
+def cheapest_units(segments: np.ndarray, units: np.ndarray, costs: np.ndarray, spare_units: int) -> np.ndarray:
+    """Which of a set's lookups remain after it has given up its `spare_units` dearest units.
+
+    A second unit needs the first. Where it is the cheaper of the two, both therefore count at their mean.
+    """
+    places = 2 * segments + units - 1
+    first, second = np.bincount(places, costs, 2 * segments.max() + 2).reshape(-1, 2).T
+    mean = (first + second) / 2
+    prices = np.column_stack([np.minimum(first, mean), np.maximum(second, mean)]).ravel()
+    is_taken = np.ones(len(prices), bool)
+    is_taken[np.argsort(prices, kind="stable")[::-1][:spare_units]] = False
+    return is_taken[places]
 
 
 def _list_subsets(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,7 +207,7 @@ def _list_variants(similarity: Similarity, batches: Iterator[pa.RecordBatch]) ->
             for band in document["bands"]:
                 width = similarity.segments(band)
                 spare_units = 2 * width - similarity.units(len(shingles), band, larger_partners=False)
-                visits.append((document["id"], band, len(shingles) <= _band_top(band), spare_units))
+                visits.append((document["id"], band, len(shingles) <= _BAND_TOPS[band], spare_units))
                 segments, subsets = _partition(shingles, band, width)
                 signatures = np.append(subsets, subsets[segments] - shingles).view(np.int64)
                 numbers = np.append(np.arange(width), segments).astype(np.int32)
@@ -234,14 +247,6 @@ def _partition(shingles: np.ndarray, band: int, width: int) -> tuple[np.ndarray,
     return segments, signatures
 
 
-def _band_top(band: int) -> int:
-    return int(_FIRST_BAND_TOP * _BAND_RATIO**band)
-
-
-def _band_of(size: int) -> int:
-    return next(band for band in count() if size <= _band_top(band))
-
-
 def _are_similar(similarity: Similarity, left: pa.Array, right: pa.Array) -> np.ndarray:
     """Exact intersections, as the product of the incidence matrices of those shingles that occur twice."""
     texts = left if left.equals(right) else pa.concat_arrays([left, right])
