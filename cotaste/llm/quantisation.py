@@ -11,6 +11,8 @@ from cotaste.errors import ConvergenceError
 _BITS_PER_ROTATION = 64
 _ROTATION_STEPS = 20
 _MAX_TABLES = 2_000
+# Centring balances the bits. But seen from a centre that lies among them, close vectors point apart.
+_MAX_CENTRE_LENGTH = 0.4
 
 
 @dataclass(frozen=True, eq=False)
@@ -46,13 +48,13 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def learn_rotation(points: np.ndarray, random: np.random.Generator) -> np.ndarray:
+def learn_rotation(points: np.ndarray, random: np.random.Generator, steps: int = _ROTATION_STEPS) -> np.ndarray:
     """The rotation that brings centred points close to the corners of a cube, and so spreads their variance evenly.
 
     It alternates between taking the signs and solving the orthogonal Procrustes problem for them.
     """
     rotation = np.linalg.qr(random.standard_normal((points.shape[1], points.shape[1])))[0]
-    for _ in range(_ROTATION_STEPS):
+    for _ in range(steps):
         left, _, right = np.linalg.svd(points.T @ np.sign(points @ rotation))
         rotation = left @ right
     return rotation
@@ -61,20 +63,23 @@ def learn_rotation(points: np.ndarray, random: np.random.Generator) -> np.ndarra
 def fit_index(sample: np.ndarray, key_bits: int, probes: int, min_cosine: float, recall: float) -> MultiIndex:
     """Lengthen the code, one learned rotation at a time, until it finds `recall` of the hardest pairs.
 
-    Those pairs are made by turning each sample vector away from itself until the cosine is exactly `min_cosine`.
+    Those pairs are made by turning vectors away from themselves until the cosine is exactly `min_cosine`. Half of
+    the sample, which needs two vectors, is held out for that: a code flatters the vectors that it was learned on.
     """
     random = np.random.default_rng(0)
-    units = unit_vectors(sample)
-    # Shrunk towards the origin, so that a tiny sample does not put the centre on top of its own vectors.
-    centre = units.sum(axis=0) / (len(units) + units.shape[1])
+    units, held_out = unit_vectors(sample[::2]), unit_vectors(sample[1::2])
+    centre = units.mean(axis=0)
+    centre /= max(np.linalg.norm(centre) / _MAX_CENTRE_LENGTH, 1)
     centred = units - centre
     principal = np.linalg.eigh(centred.T @ centred)[1][:, -_BITS_PER_ROTATION:]
 
-    trials = units[random.integers(len(units), size=2_000)]
+    trials = held_out[random.integers(len(held_out), size=2_000)]
     partners = _turned(trials, min_cosine, random)
     projection, found, tested = np.empty((units.shape[1], 0)), np.zeros(len(trials), bool), 0
     while tested < _MAX_TABLES:
-        projection = np.hstack([projection, principal @ learn_rotation(centred @ principal, random)])
+        # Few dimensions have few good rotations, which would come up again and again. Later ones stay random.
+        steps = _ROTATION_STEPS if projection.shape[1] < principal.shape[1] ** 2 else 0
+        projection = np.hstack([projection, principal @ learn_rotation(centred @ principal, random, steps)])
         untested = MultiIndex(centre, projection[:, tested * key_bits :], key_bits, probes)
         first, second = untested.keys(trials), untested.keys(partners)
         for meets in ((first == second[..., :1]) | (second == first[..., :1])).any(axis=2).T:
