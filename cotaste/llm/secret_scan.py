@@ -117,15 +117,13 @@ def list_findings(docs: DataFrame, forest: Forest, path: str = "source") -> Data
 
     `start` counts code points from 0. The rows hold the secrets themselves, so guard them like the input.
     """
-    scanned = docs.select(
-        "doc_id",
-        F.monotonically_increasing_id().alias("row_number"),
-        F.posexplode(_parts(F.col("text"), F.col(path), forest)).alias("place", "part"),
-    ).where("part.finding.candidate IS NOT NULL")
+    numbered = docs.select("doc_id", "text", F.col(path).alias("path"), F.monotonically_increasing_id().alias("row"))
+    parts = F.posexplode(_parts(F.col("text"), F.col("path"), forest)).alias("place", "part")
+    scanned = numbered.select("doc_id", "row", parts).where("part.finding.candidate IS NOT NULL")
     advance = scanned.withColumn("advance", F.length("part.gap") + F.length("part.finding.candidate"))
-    found = store(advance.select("doc_id", "row_number", "place", "advance", "part.finding.*", "part.score"))
-    end = F.sum("advance").over(Window.partitionBy("row_number").orderBy("place"))
-    return found.withColumn("start", end - F.length("candidate")).drop("row_number", "place", "advance")
+    found = store(advance.select("doc_id", "row", "place", "advance", "part.finding.*", "part.score"))
+    end = F.sum("advance").over(Window.partitionBy("row").orderBy("place"))
+    return found.withColumn("start", end - F.length("candidate")).drop("row", "place", "advance")
 
 
 def _parts(text: Column, path: Column, forest: Forest) -> Column:
