@@ -13,25 +13,33 @@ from cotaste.sources.scratch import store, store_measured
 
 # Only a line feed ends a line. The CR of a CRLF file stays on the line, where it counts as padding.
 LINE_END = "\n"
+_PARTS_FOLDER = "file_name="
 
 
 def source_file_name() -> Column:
-    """The name of the file that a row is read from. Spark reports it with URL escapes."""
-    return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+    """The name of the file that a row is read from, or NAME for a part in a folder `file_name=NAME`."""
+
+    def unescaped(text: Column) -> Column:
+        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    # Spark escapes such a name when it writes the folder, and the whole path when it reports it.
+    given_name = unescaped(unescaped(F.substr(folder, F.lit(len(_PARTS_FOLDER) + 1))))
+    return (
+        F.when(folder == f"{_PARTS_FOLDER}__HIVE_DEFAULT_PARTITION__", "")
+        .when(folder.startswith(_PARTS_FOLDER), given_name)
+        .otherwise(unescaped(F.col("_metadata.file_name")))
+    )
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """(file_name, line) for every line of a file, a folder or a glob pattern.
+    """(file_name, line) for every line of a file, a glob pattern, or a folder with all the folders below it.
 
-    A file that is too large for one writer may be given as a folder `file_name=NAME` of parts.
+    A file that is too large for one writer may be given as a folder `file_name=NAME` of parts. As everywhere in
+    Hadoop, names that start with a dot or an underscore are hidden.
     """
-    lines = spark.read.text(path, lineSep=LINE_END)
-    if "file_name" in lines.columns:
-        lines = spark.read.schema("value string, file_name string").text(path, lineSep=LINE_END)
-        name = F.coalesce("file_name", F.lit(""))
-    else:
-        name = source_file_name()
-    return lines.select(name.alias("file_name"), F.col("value").alias("line"))
+    lines = spark.read.text(path, lineSep=LINE_END, recursiveFileLookup=True)
+    return lines.select(source_file_name().alias("file_name"), F.col("value").alias("line"))
 
 
 def unpack_lines(lines: DataFrame, path: str) -> None:
@@ -89,7 +97,7 @@ def write_text(rows: DataFrame, path: str, line_format: LineFormat, *, ordered:
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A short text that changes when a file below `path` is added, removed or rewritten."""
-    files = spark.read.format("binaryFile").load(path)
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
     digest = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
     return digest or "EMPTY"
 

@@ -19,7 +19,8 @@ def table_stream(
     """Follow a Parquet file, or a folder into which such files arrive. A folder that is still empty needs `schema`."""
     # The file source takes a folder or a pattern, so a single file is given as a pattern that matches only it.
     source = f"{path[:-1]}[{path[-1]}]" if is_file(spark, path) else path
-    return _file_source(spark, bytes_per_batch).schema(schema or spark.read.parquet(path).schema).parquet(source)
+    columns = schema or spark.read.parquet(path, recursiveFileLookup=True).schema
+    return _file_source(spark, bytes_per_batch).schema(columns).parquet(source)
 
 
 def text_stream(spark: SparkSession, path: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
@@ -29,8 +30,8 @@ def text_stream(spark: SparkSession, path: str, bytes_per_batch: int = BYTES_PER
 
 
 def _file_source(spark: SparkSession, bytes_per_batch: int) -> DataStreamReader:
-    """By default Spark would silently skip a file that arrives with a time stamp over a week old."""
-    return spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
+    """By default Spark would silently skip a file in a subfolder, and one with a time stamp over a week old."""
+    return spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d", recursiveFileLookup=True)
 
 
 class StreamJob(ABC):

@@ -68,12 +68,12 @@ def test_lines_are_appended_or_quarantined_once(feed):
     assert rows_of(job.quarantined().select("line_id")) == [(2,), (4,)]
 
 
-def test_text_files_are_ingested_however_old_their_time_stamp(spark, tmp_path):
+def test_text_files_are_ingested_however_old_and_deep_they_lie(spark, tmp_path):
     state = str(tmp_path / "state")
     command = ["stream", "ingest", write_files(tmp_path / "inbox", new="1,2,3\r\n"), state]
     assert main(command, spark) == 0
-    write_files(tmp_path / "inbox", old="4,5,1")
-    os.utime(tmp_path / "inbox" / "old.txt", (1e9, 1e9))
+    write_files(tmp_path / "inbox" / "late", old="4,5,1")
+    os.utime(tmp_path / "inbox" / "late" / "old.txt", (1e9, 1e9))
     assert main(command, spark) == 0
     assert rows_of(RatingIngest(spark, state).read()) == [(None, "new.txt", 1, 2, 3.0), (None, "old.txt", 4, 5, 1.0)]
 
