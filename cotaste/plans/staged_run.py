@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from functools import cache, reduce
 from hashlib import sha256
 
@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from cotaste.errors import StageError
 from cotaste.functions.numbers import hundredths
-from cotaste.operators.matrix import cooccurrence, with_row_totals
-from cotaste.operators.ratings import listed_items, rating_cells, user_histories
-from cotaste.operators.scoring import score_items
+from cotaste.operators.ratings import user_histories
 from cotaste.operators.selection import select_recommendations
 from cotaste.plans.file_jobs import DEFAULT_OPTIONS, JobOptions, open_inputs
+from cotaste.plans.recommender import Recommender
 from cotaste.sources.line_formats import (
     COOCCURRENCE_LINES,
     HISTORY_LINES,
@@ -42,9 +41,10 @@ STAGES = (HISTORY_LINES, COOCCURRENCE_LINES, SCORE_LINES, RECOMMENDATION_LINES)
 class StagedRun:
     """Ratings to histories to co-occurrence to scores to recommendations.
 
-    Each stage reads the folder of the one before. The first three stay below `work_path`, in the formats that
-    the single jobs read. A stage is finished once it holds a marker that names the input files and options,
-    so neither a half-written folder nor one from other ratings is ever taken for done.
+    The first three folders stay below `work_path`, in the formats that the single jobs read. Stages hand typed
+    tables on, so only the ratings and the last reused folder are ever parsed, and no history line at all. A
+    stage is finished once it holds a marker that names the input files and options, so neither a half-written
+    folder nor one from other ratings is ever taken for done.
     """
 
     def __init__(
@@ -73,7 +73,7 @@ class StagedRun:
         check_paths(self._spark, [self._ratings_path], [self._work_path])
         check_paths(self._spark, [self._ratings_path], outputs)
         marker_name = self._marker_name()
-        cells = cache(self._load_cells)
+        model = cache(self._load_ratings)
         reused = []
         for stage in STAGES:
             marker = child(self.folder(stage), marker_name)
@@ -83,7 +83,7 @@ class StagedRun:
                 reused.append(stage.name)
                 continue
             try:
-                self.write_stage(stage, self._compute(stage, cells))
+                self.write_stage(stage, self._compute(stage, model(), reused))
             except Exception as error:
                 raise StageError(stage.name, error) from error
             touch(self._spark, marker)
@@ -119,17 +119,20 @@ class StagedRun:
     def _read(self, stage: LineFormat) -> DataFrame:
         return scan_text(self._spark, self.folder(stage), stage)
 
-    def _load_cells(self) -> DataFrame:
+    def _load_ratings(self) -> Recommender:
         inputs = {RATING_LINES: self._ratings_path}
         [ratings] = open_inputs(self._spark, inputs, self._output_path, self._options)
-        return store(rating_cells(ratings))
+        return Recommender.from_ratings(ratings)
 
-    def _compute(self, stage: LineFormat, cells: Callable[[], DataFrame]) -> DataFrame:
+    def _compute(self, stage: LineFormat, model: Recommender, reused: Collection[str]) -> DataFrame:
         if stage is HISTORY_LINES:
-            return user_histories(cells())
+            return user_histories(model.cells)
         if stage is COOCCURRENCE_LINES:
-            return cooccurrence(store(listed_items(self._read(HISTORY_LINES))))
+            return model.counts
         if stage is SCORE_LINES:
-            matrix = with_row_totals(store(self._read(COOCCURRENCE_LINES)))
-            return score_items(cells(), matrix, self._options.bounds)
-        return select_recommendations(self._read(SCORE_LINES), cells())
+            if COOCCURRENCE_LINES.name in reused:
+                model.counts = store(self._read(COOCCURRENCE_LINES))
+            return model.scores(self._options.bounds)
+        if SCORE_LINES.name in reused:
+            return select_recommendations(self._read(SCORE_LINES), model.cells)
+        return model.recommendations(self._options.bounds)
