@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotaste.functions.numbers import is_finite, thousandths
-from cotaste.operators.skew import skew_join
+from cotaste.operators.skew import skew_join, star_join
 
 _BRAND_PATTERN = r"^Brand#([0-9]{1,18})\z"
 _UNITS_PER_HALF_STAR = 5
@@ -23,9 +23,8 @@ def brand_ratings(lineitem: DataFrame, orders: DataFrame, part: DataFrame) -> Da
     ).dropna()
     customers = orders.select(F.col("o_orderkey").alias("l_orderkey"), F.col("o_custkey").alias("user_id")).dropna()
     lines = lineitem.where(is_finite(F.col("l_quantity")) & F.col("l_partkey").isNotNull())
-    branded = skew_join(lines.select("l_orderkey", "l_partkey", "l_quantity"), brands, ["l_partkey"])
     largest = (
-        skew_join(branded.drop("l_partkey"), customers, ["l_orderkey"])
+        star_join(lines.select("l_orderkey", "l_partkey", "l_quantity"), {"l_partkey": brands, "l_orderkey": customers})
         .groupBy("user_id", "item_id")
         .agg((F.max("l_quantity") / _UNITS_PER_HALF_STAR).alias("half_stars"))
     )

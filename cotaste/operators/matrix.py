@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from cotaste.operators.ranking import top_k
 from cotaste.operators.ratings import listed_items, user_means
 from cotaste.operators.skew import skew_join
-from cotaste.operators.tiles import pairs_within
+from cotaste.operators.tiles import ascending_pairs_within, pairs_within
 from cotaste.sources.scratch import store
 
 CELL = ["item_id", "other_item_id"]
+_WIDE_COUNT = "decimal(38, 0)"
 
 
 def item_pairs(cells: DataFrame, group: Sequence[str] = ("user_id",)) -> DataFrame:
@@ -27,20 +28,23 @@ def cooccurrence(cells: DataFrame, group: Sequence[str] = ("user_id",), per: Seq
 
     Columns of the group that are named in `per` get a matrix of their own. Only one triangle is shuffled.
     """
-    upper = item_pairs(cells, group).where("item_id <= other_item_id")
-    return mirrored(upper.groupBy(*per, *CELL).agg(F.sum("pairs").alias("cooc")))
+    upper = ascending_pairs_within(cells.select(*group, "item_id", "copies"), group, "item_id")
+    return mirrored(upper.groupBy(*per, *CELL).agg(F.sum(F.col("copies") * F.col("other_copies")).alias("cooc")))
 
 
 def list_cooccurrence(histories: DataFrame) -> DataFrame:
-    """The matrix of a table of `items` arrays, in which every row is a history of its own."""
-    numbered = store(histories.select("items", F.monotonically_increasing_id().alias("history_id")))
+    """The matrix of a stored table of `items` arrays, in which every row is a history of its own.
+
+    Rows are numbered as they are scanned, which a retried task repeats exactly.
+    """
+    numbered = histories.select("items", F.monotonically_increasing_id().alias("history_id"))
     return cooccurrence(store(listed_items(numbered, "history_id")), ["history_id"])
 
 
 def shared_raters(cells: DataFrame) -> DataFrame:
     """(item_id, other_item_id, shared) with item_id < other_item_id: the number of users who rated both."""
-    upper = pairs_within(cells.select("user_id", "item_id"), ["user_id"]).where("item_id < other_item_id")
-    return upper.groupBy(*CELL).agg(F.count("*").alias("shared"))
+    upper = ascending_pairs_within(cells.select("user_id", "item_id"), ["user_id"], "item_id")
+    return upper.where("item_id != other_item_id").groupBy(*CELL).agg(F.count("*").alias("shared"))
 
 
 def mirrored(triangle: DataFrame) -> DataFrame:
@@ -63,11 +67,20 @@ def row_totals(cells: DataFrame) -> DataFrame:
     return row_contributions(cells).groupBy("item_id").agg(F.sum("contribution").alias("row_total"))
 
 
-def with_row_totals(matrix: DataFrame, summed: str = "cooc") -> DataFrame:
-    """Make a matrix ready for scoring: add each row's total of `summed` and its Euclidean `row_norm`."""
-    rows = matrix.groupBy("item_id").agg(
-        F.sum(summed).alias("row_total"), F.sqrt(F.sum(F.pow("cooc", 2))).alias("row_norm")
+def row_measures(matrix: DataFrame, summed: str = "cooc", total_type: str = "double") -> DataFrame:
+    """(item_id, row_total, row_norm): each row's total of `summed`, and the Euclidean length of its counts.
+
+    Whole counts are summed exactly in 38 digits, since the row of a popular item can outgrow 64 bits.
+    """
+    counts = F.col(summed) if dict(matrix.dtypes)[summed] == "double" else F.col(summed).cast(_WIDE_COUNT)
+    return matrix.groupBy("item_id").agg(
+        F.sum(counts).cast(total_type).alias("row_total"), F.sqrt(F.sum(F.pow("cooc", 2))).alias("row_norm")
     )
+
+
+def with_row_totals(matrix: DataFrame, summed: str = "cooc", total_type: str = "double") -> DataFrame:
+    """Make a stored matrix ready for scoring, by adding its `row_measures` to each cell."""
+    rows = store(row_measures(matrix, summed, total_type))
     return skew_join(matrix.select(*CELL, "cooc"), rows, ["item_id"], "left")
 
 
@@ -79,16 +92,18 @@ def with_weights(matrix: DataFrame) -> DataFrame:
 def distinct_cells(entries: DataFrame) -> DataFrame:
     """(item_id, other_item_id, cooc, copies, cooc_sum) of a supplied matrix, at each cell's highest count."""
     return entries.groupBy(*CELL).agg(
-        F.max("cooc").alias("cooc"), F.count("*").alias("copies"), F.sum("cooc").alias("cooc_sum")
+        F.max("cooc").alias("cooc"),
+        F.count("*").alias("copies"),
+        F.sum(F.col("cooc").cast(_WIDE_COUNT)).alias("cooc_sum"),
     )
 
 
-def supplied_matrix(entries: DataFrame) -> DataFrame:
+def supplied_matrix(entries: DataFrame, total_type: str = "double") -> DataFrame:
     """Make a matrix from elsewhere ready for scoring, without mirroring it.
 
     A repeated cell scores with its highest count, while every copy counts towards the `row_total`.
     """
-    return with_row_totals(store(distinct_cells(entries)), summed="cooc_sum")
+    return with_row_totals(store(distinct_cells(entries)), "cooc_sum", total_type)
 
 
 def pruned_matrices(matrix: DataFrame, cell_limits: Sequence[int]) -> DataFrame:

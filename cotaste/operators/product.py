@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from cotaste.functions.evaluation_order import computed_once
 from cotaste.functions.sizes import row_bytes
-from cotaste.operators.skew import HotKeys
+from cotaste.operators.skew import HotKeys, skew_join
 from cotaste.operators.tiles import pack
-from cotaste.settings import BROADCAST_BYTES, ROWS_PER_SALT, ROWS_PER_TASK, TILE_SIZE, task_count
+from cotaste.settings import BROADCAST_BYTES, ROWS_PER_SALT, ROWS_PER_TASK, task_count
 from cotaste.sources.scratch import store_measured
 
 
@@ -39,10 +39,13 @@ class SparseProduct:
         self._tasks = task_count(self._spark, max(self._sizes.terms, self._sizes.left_rows))
         self._broadcasts = self._sizes.right_bytes <= BROADCAST_BYTES.get(self._spark)
 
-    def terms(self) -> DataFrame:
-        """One row per matching left and right row, spread evenly over tasks."""
+    def terms(self, *, in_place: bool = False) -> DataFrame:
+        """One row per matching left and right row, spread evenly over tasks.
+
+        With `in_place`, left rows are taken to be spread well enough, and do not move to meet a broadcast.
+        """
         if self._broadcasts:
-            return self._expand(self._left.repartition(self._tasks, *self._left.columns))
+            return self._expand(self._left if in_place else self._left.repartition(self._tasks, *self._left.columns))
         return self._expand(self._beside_tiles())
 
     def aggregate(
@@ -74,9 +77,14 @@ class SparseProduct:
 
     def _heavy_owners(self, owner: str) -> DataFrame | None:
         """The owners that are too much for one task, whose terms are combined where they arise instead."""
-        # An owner meets each right row at most once, so under a broadcast only its own rows can be too many.
-        most_rows = (ROWS_PER_TASK if self._broadcasts else TILE_SIZE).get(self._spark)
-        return HotKeys.of(self._left, [owner], most_rows).salts if self._sizes.left_rows > most_rows else None
+        most_terms = ROWS_PER_TASK.get(self._spark)
+        # An owner meets each right row at most once.
+        if max(self._sizes.left_rows, self._sizes.right_rows) <= most_terms:
+            return None
+        lengths = self._loads.select(self._via, F.greatest("right_rows", F.lit(1)).alias("terms"))
+        per_row = skew_join(self._left.select(owner, self._via), lengths, [self._via])
+        loads = per_row.groupBy(owner).agg(F.sum("terms").alias("terms"))
+        return HotKeys.by_load(loads, [owner], F.col("terms"), most_terms).salts
 
     def _beside_tiles(self) -> DataFrame:
         """Each left row beside each tile of its right rows. Keys with many terms are salted."""

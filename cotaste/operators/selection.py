@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cotaste.operators.product import SparseProduct
 from cotaste.operators.ratings import PAIR, user_means
 from cotaste.operators.scoring import rating_vectors, rounded_scores, term_value
-from cotaste.operators.skew import skew_join
+from cotaste.operators.skew import measured_join, skew_join
 from cotaste.sources.scratch import store
 
 # Rounding lifts a raw score by at most this much.
@@ -33,9 +33,10 @@ def distinct_scores(scores: DataFrame) -> DataFrame:
 def with_user_mean(scores: DataFrame, cells: DataFrame) -> DataFrame:
     """Add the columns of `user_means` and `recommended` to freshly computed scores.
 
-    Such scores are partitioned by user already, so they stream past the means without moving.
+    Such scores are partitioned by user already, so they do not move. Where heavy users were summed apart, the
+    join shuffles both sides itself, and Spark splits those users again.
     """
-    joined = scores.join(user_means(cells).hint("shuffle_hash"), "user_id")
+    joined = measured_join(scores, store(user_means(cells)), ["user_id"])
     return joined.withColumn("recommended", reaches_mean())
 
 
@@ -55,7 +56,7 @@ def recommend_items(cells: DataFrame, matrix: DataFrame) -> DataFrame:
     users = user_means(cells, F.sqrt(F.sum(F.pow("rating", 2))).alias("rating_norm"))
     lowest_raw = F.col("mean_rating") * _SAFETY_FACTOR - _ROUNDING_LIFT
     needed_norm = F.coalesce(F.try_divide(lowest_raw, "rating_norm"), F.lit(0.0))
-    thresholds = users.select("user_id", "mean_rating", needed_norm.alias("needed_norm"))
+    thresholds = store(users.select("user_id", "mean_rating", needed_norm.alias("needed_norm")))
     # Every user has a threshold. As a left join, Spark can skip it while the product is only being measured.
     vectors = skew_join(rating_vectors(cells), thresholds, ["user_id"], "left")
     weights = matrix.withColumn("weight_norm", F.try_divide("row_norm", F.abs("row_total"))).drop("row_norm")

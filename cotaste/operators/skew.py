@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -41,9 +41,13 @@ class HotKeys:
     def of(cls, rows: DataFrame, keys: Sequence[str], rows_per_salt: int | None = None) -> HotKeys:
         """Estimate the rows of each key. An error here shifts work between tasks and changes no row."""
         rows_per_salt = rows_per_salt or ROWS_PER_SALT.get(rows.sparkSession)
-        share = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
-        counts = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
-        return cls.by_load(counts, keys, F.col("count") / share, rows_per_salt)
+        return cls.in_sample(_sample(rows.select(*keys), rows_per_salt), keys, rows_per_salt)
+
+    @classmethod
+    def in_sample(cls, sample: DataFrame, keys: Sequence[str], rows_per_salt: int | None = None) -> HotKeys:
+        """Take the load of each key from rows that each say how many they stand for."""
+        loads = sample.groupBy(*keys).agg(F.sum("stands_for").alias("load"))
+        return cls.by_load(loads, keys, F.col("load"), rows_per_salt)
 
     @classmethod
     def by_load(
@@ -100,6 +104,16 @@ def choose_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Small
     return SmallTable(list(keys)) if fits_broadcast(table) else HotKeys.of(rows, keys)
 
 
+def star_join(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Look facts up in several tables, each by the key that names it. One pass finds the hot keys of all joins."""
+    large = [key for key, table in dimensions.items() if not fits_broadcast(table)]
+    sample = store(_sample(facts.select(*large), ROWS_PER_SALT.get(facts.sparkSession))) if large else None
+    for key, table in dimensions.items():
+        plan = HotKeys.in_sample(sample, [key]) if key in large else SmallTable([key])
+        facts = plan.join(facts, table)
+    return facts
+
+
 def measured_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Like `skew_join`, for rows among which no key can be hot."""
     return rows.join(F.broadcast(table) if fits_broadcast(table) else table, list(keys), how)
@@ -108,3 +122,8 @@ def measured_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: s
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table against the broadcast limit."""
     return size_of(table).bytes <= BROADCAST_BYTES.get(table.sparkSession)
+
+
+def _sample(rows: DataFrame, rows_per_salt: int) -> DataFrame:
+    share = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
+    return rows.sample(share, seed=0).withColumn("stands_for", F.lit(1 / share))

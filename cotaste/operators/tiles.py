@@ -45,29 +45,46 @@ def pairs_within(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Reduce repeats to one weighted row first: the output grows with the square of a group's distinct entries.
     Pairs are generated inside a task, so an aggregate over them is combined before anything is shuffled.
     """
+    return _tile_pairs(rows, keys, one_triangle=False).drop("one_way")
+
+
+def ascending_pairs_within(rows: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
+    """The `pairs_within` in which the column `by` does not exceed its `other_`, for half the work on long groups.
+
+    The rows of a group must differ in `by`.
+    """
+    values = [name for name in rows.columns if name not in keys]
+    ascends = F.col(by) <= F.col(f"other_{by}")
+    pairs = _tile_pairs(rows, keys, one_triangle=True).where(ascends | F.col("one_way"))
+    ends = [(name, f"other_{name}") for name in values] + [(f"other_{name}", name) for name in values]
+    turned = F.col("one_way") & ~ascends
+    return pairs.select(*keys, *[F.when(turned, F.col(far)).otherwise(F.col(near)).alias(near) for near, far in ends])
+
+
+def _tile_pairs(rows: DataFrame, keys: Sequence[str], *, one_triangle: bool) -> DataFrame:
+    """`one_way` marks the pairs of two different tiles."""
     spark = rows.sparkSession
     sizes = rows.groupBy(*keys).count()
     largest, pair_count = sizes.agg(F.max("count"), F.sum(F.pow("count", 2))).fillna(0).first()
     tasks = task_count(spark, pair_count)
     tiles = pack(rows, keys, largest, tasks)
 
-    blocks = tiles.where("tile_count = 1").select(*keys, "entries", F.col("entries").alias("other_entries"))
+    blocks = tiles.where("tile_count = 1").selectExpr(*keys, "false AS one_way", "entries", "entries AS other_entries")
     if largest > TILE_SIZE.get(spark):
-        blocks = blocks.unionByName(_blocks_of_long_groups(tiles.where("tile_count > 1"), keys, tasks))
+        blocks = blocks.unionByName(_blocks_of_long_groups(tiles.where("tile_count > 1"), keys, tasks, one_triangle))
 
     values = [name for name in rows.columns if name not in keys]
-    return blocks.select(*keys, F.inline("entries"), "other_entries").select(
-        *keys, *values, F.inline("other_entries").alias(*[f"other_{name}" for name in values])
+    return blocks.select(*keys, "one_way", F.inline("entries"), "other_entries").select(
+        *keys, "one_way", *values, F.inline("other_entries").alias(*[f"other_{name}" for name in values])
     )
 
 
-def _blocks_of_long_groups(tiles: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+def _blocks_of_long_groups(tiles: DataFrame, keys: Sequence[str], tasks: int, one_triangle: bool) -> DataFrame:
     """Bring every two tiles of a group together, under a key that is unique to that block."""
-    partner = F.explode(F.sequence(F.lit(0), F.col("tile_count") - 1))
+    lowest, highest = ("tile", "tile") if one_triangle else ("0", "tile_count - 1")
     block = [*keys, "tile", "other_tile"]
-    first = tiles.select(*keys, "tile", partner.alias("other_tile"), "entries")
-    second = tiles.select(
-        *keys, partner.alias("partner"), F.col("tile").alias("other_tile"), F.col("entries").alias("other_entries")
-    ).withColumnRenamed("partner", "tile")
-    joined = first.repartition(tasks, *block).join(second.repartition(tasks, *block).hint("merge"), block)
-    return joined.select(*keys, "entries", "other_entries")
+    first = tiles.selectExpr(*keys, "tile", f"explode(sequence({lowest}, tile_count - 1)) AS other_tile", "entries")
+    second = tiles.selectExpr(*keys, f"explode(sequence(0, {highest}))", "tile", "entries")
+    spread_second = second.toDF(*block, "other_entries").repartition(tasks, *block).hint("merge")
+    joined = first.repartition(tasks, *block).join(spread_second, block)
+    return joined.selectExpr(*keys, "tile != other_tile AS one_way", "entries", "other_entries")

@@ -145,7 +145,8 @@ def load_matrix(
 ) -> DataFrame:
     """Load matrix lines into a table of (item_id, other_item_id, cooc, row_total, weight)."""
     [entries] = open_inputs(spark, {COOCCURRENCE_LINES: matrix_path}, table_path, options)
-    return replace_table(with_weights(supplied_matrix(entries).select(*CELL, "cooc", "row_total")), table_path)
+    matrix = supplied_matrix(entries, total_type="bigint").select(*CELL, "cooc", "row_total")
+    return replace_table(with_weights(matrix), table_path)
 
 
 @scratch_scope()

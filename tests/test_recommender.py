@@ -145,3 +145,9 @@ def test_narrow_types_are_widened(spark):
 def test_missing_and_mistyped_columns_are_named(spark):
     with pytest.raises(SchemaError, match="user_id must be bigint but is string; rating must be double but is missing"):
         Recommender.from_ratings(frame(spark, [("a", 2)], "user_id string, item_id long"))
+
+
+def test_a_row_whose_counts_sum_beyond_64_bits_is_scored(spark):
+    entries = frame(spark, [(1, 1, 5 * 10**18), (1, 2, 5 * 10**18), (1, 2, 5 * 10**18), (1, 3, 5 * 10**18)], MATRIX)
+    scores = score_items(rating_cells(frame(spark, [(7, 2, 4.0)])), supplied_matrix(entries))
+    assert rows_of(scores.select("user_id", "item_id", "score")) == [(7, 1, 1.0)]

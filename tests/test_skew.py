@@ -10,8 +10,8 @@ from cotaste.functions.numbers import fraction_sort_keys
 from cotaste.operators.product import SparseProduct
 from cotaste.operators.ranking import top_k, with_position
 from cotaste.operators.ratings import rating_cells
-from cotaste.operators.skew import fits_broadcast, skew_join
-from cotaste.operators.tiles import pack, pairs_within
+from cotaste.operators.skew import fits_broadcast, skew_join, star_join
+from cotaste.operators.tiles import ascending_pairs_within, pack, pairs_within
 from cotaste.sources.scratch import store
 from tests.support import DATED_RATINGS, at, frame, plan_of, rows_of, session_conf
 
@@ -104,3 +104,24 @@ def test_fractions_that_share_a_double_are_told_apart(spark):
     keys = fraction_sort_keys(F.col("n"), F.col("d"))
     ordered = fractions.groupBy(F.array(*keys).alias("key")).agg(F.min("n"), F.min("d")).orderBy("key").drop("key")
     assert [tuple(row) for row in ordered.collect()] == ascending
+
+
+def test_a_star_join_salts_each_key_and_joins_once(spark, as_if_huge):
+    facts = store(spark.range(60).selectExpr("greatest(id, 30) AS shop", "least(id, 30) AS day", "id"))
+    shops, days = (spark.range(50).selectExpr(f"id AS {key}", f"-id AS {key}_name") for key in ("shop", "day"))
+    joined = star_join(facts, {"shop": shops, "day": days})
+    assert plan_of(joined).count("SortMergeJoin") == 2 and "salt" in plan_of(joined)
+    assert rows_of(joined) == rows_of(facts.join(shops, "shop").join(days, "day"))
+
+
+def test_one_triangle_of_tiles_gives_all_ascending_pairs(spark, as_if_huge):
+    rows = store(spark.range(14).selectExpr("int(id < 12) AS user_id", "id AS item_id", "-id AS value"))
+    ascending = pairs_within(rows, ["user_id"]).where("item_id <= other_item_id")
+    assert rows_of(ascending_pairs_within(rows, ["user_id"], "item_id")) == rows_of(ascending)
+
+
+def test_an_owner_with_few_rows_but_many_terms_is_heavy(spark):
+    left = store(spark.range(3).selectExpr("1 AS user_id", "id AS via"))
+    right = store(spark.range(150).selectExpr("id AS item_id", "id % 3 AS via"))
+    with session_conf(spark, UNMERGED_TASKS | {settings.ROWS_PER_TASK.key: "100"}):
+        assert "Union" in plan_of(SparseProduct(left, right, "via").aggregate("user_id", [], F.sum("via")))
