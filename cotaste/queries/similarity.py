@@ -54,7 +54,7 @@ def approx_item_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strongly similar items, estimated from a sample of each popular item's raters."""
+    """Strongly similar items, found without counting the pairs that cannot be similar."""
     return approximate.similar_items(inputs.cells(spark, data_dir))
 
 

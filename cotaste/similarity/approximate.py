@@ -1,51 +1,64 @@
-"""Estimates for catalogues and audiences on which exact counting costs too much."""
+"""Shortcuts and estimates for catalogues and audiences on which counting all pairs costs too much."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cotaste.functions.numbers import hashed_uniform
 from cotaste.operators.matrix import CELL, mirrored, shared_raters
+from cotaste.operators.product import SparseProduct
 from cotaste.operators.ranking import top_k
 from cotaste.operators.ratings import PAIR
-from cotaste.operators.skew import choose_join, skew_join
-from cotaste.operators.tiles import pairs_within
-from cotaste.similarity.measures import rater_overlaps, set_cosine, with_raters
+from cotaste.operators.skew import choose_join, measured_join, skew_join
+from cotaste.similarity.measures import set_cosine
 from cotaste.sources.scratch import store
 
+# Keeps bounds that are computed in floating point on the safe side.
+_SAFETY_FACTOR = 1 - 1e-9
 
-def similar_items(cells: DataFrame, min_cosine: float = 0.6, sample_size: int = 1_024, seed: int = 0) -> DataFrame:
-    """(item_id, other_item_id, cosine) for nearly all pairs whose cosine over raters reaches `min_cosine`.
 
-    Pairs are first screened on about `sample_size` raters per item, which does not grow with the audience (after
-    Zadeh and Goel, 2013). For items with fewer raters that is exact already. Popular items that come within
-    three standard errors of the limit are then counted in full, so every returned cosine is exact.
-    """
-    screened = store(_estimate_cosines(cells, min_cosine - 3 / sample_size**0.5, sample_size, seed))
-    was_sampled = F.greatest("raters", "other_raters") > sample_size
-    doubtful = screened.where(was_sampled).select(F.explode(F.array(*CELL)).alias("item_id")).distinct()
-    recounted = rater_overlaps(skew_join(cells, doubtful, ["item_id"], "left_semi")).where(was_sampled)
-    exact = screened.where(~was_sampled).unionByName(recounted)
-    return exact.select(*CELL, set_cosine().alias("cosine")).where(F.col("cosine") >= min_cosine)
-
-
-def _estimate_cosines(cells: DataFrame, floor: float, sample_size: int, seed: int) -> DataFrame:
-    """Like `rater_overlaps` with an estimate of `shared`, for the pairs whose cosine then reaches `floor`.
+def similar_items(cells: DataFrame, min_cosine: float = 0.6) -> DataFrame:
+    """(item_id, other_item_id, cosine) for exactly the pairs whose cosine over raters reaches `min_cosine`.
 
-    All items draw the same number for a user, so their samples overlap as their raters do.
+    Only the `candidate_pairs` are counted, each by looking up the raters of its less popular item.
     """
-    sampled = with_raters(cells).where(hashed_uniform(seed, "user_id") * F.col("raters") < sample_size)
-    fewer, more = F.least("raters", "other_raters"), F.greatest("raters", "other_raters")
-    # A cosine cannot exceed sqrt(fewer / more), which rules out items of very different popularity.
-    possible = (F.col("item_id") < F.col("other_item_id")) & (F.sqrt(fewer / more) >= floor)
-    return (
-        pairs_within(store(sampled), ["user_id"])
-        .where(possible)
-        .groupBy(*CELL, "raters", "other_raters")
-        .agg((F.count("*") * F.greatest(F.lit(1.0), more / sample_size)).alias("shared"))
-        .where(set_cosine() >= floor)
+    candidates = store(candidate_pairs(cells, min_cosine).select(*CELL, "raters", "other_raters").distinct())
+    lookups = SparseProduct(candidates, cells.select(*PAIR), "item_id").terms()
+    other_pair = ["user_id", "other_item_id"]
+    found = measured_join(lookups, cells.select(*PAIR).toDF(*other_pair), other_pair, "left_semi")
+    overlaps = found.groupBy(*CELL, "raters", "other_raters").agg(F.count("*").alias("shared"))
+    cosines = overlaps.select(F.least(*CELL), F.greatest(*CELL), set_cosine()).toDF(*CELL, "cosine")
+    return cosines.where(F.col("cosine") >= min_cosine)
+
+
+def candidate_pairs(cells: DataFrame, min_cosine: float) -> DataFrame:
+    """Rows with (item_id, other_item_id, raters, other_raters) that name every similar pair at least once.
+
+    With t for `min_cosine`, a similar pair shares a part t of its less popular item's raters and t * t of the
+    other's. With all raters in one order, the first 1 - t of the one must then meet the first 1 - t * t of the other
+    (Bayardo et al., 2007). Long histories come last, so those that would make the most pairs make hardly any. And
+    items are banded by popularity, since one with over 1 / (t * t) times the raters of another cannot be similar.
+    """
+    share = min_cosine * _SAFETY_FACTOR
+    lengths = store(cells.groupBy("user_id").agg(F.count("*").alias("length")))
+    entries = store(skew_join(cells.select(*PAIR), lengths, ["user_id"]))
+    per_item = Window.partitionBy("item_id")
+    shorter = F.sum("count").over(per_item.orderBy("length")) - F.col("count")
+    counts = entries.groupBy("item_id", "length").count()
+    ranks = counts.select("item_id", "length", shorter.alias("before"), F.sum("count").over(per_item).alias("raters"))
+    leading = store(ranks.where(F.col("before") <= F.col("raters") * (1 - share**2)))
+    prefixes = store(skew_join(entries, leading, ["item_id", "length"]))
+
+    band = F.floor(F.log(1 / share**2, "raters"))
+    smaller = prefixes.where(F.col("before") <= F.col("raters") * (1 - share)).select(
+        F.xxhash64("user_id", band).alias("meeting"), "item_id", "raters"
     )
+    meetings = F.explode(F.array(F.xxhash64("user_id", band), F.xxhash64("user_id", band - 1)))
+    larger = prefixes.select(meetings, "item_id", "raters").toDF("meeting", "other_item_id", "other_raters")
+    pairs = SparseProduct(smaller, larger, "meeting").terms()
+    in_order = F.expr("raters < other_raters OR raters = other_raters AND item_id < other_item_id")
+    return pairs.where(in_order & (F.col("raters") >= F.col("other_raters") * share**2))
 
 
 def item_reach(cells: DataFrame, precision_bits: int = 13, long_history: int = 64) -> DataFrame:

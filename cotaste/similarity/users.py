@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotaste.operators.ranking import top_k
+from cotaste.operators.ranking import top_k, with_position
 from cotaste.operators.ratings import PAIR
 from cotaste.operators.skew import skew_join
 from cotaste.operators.tiles import pack
@@ -55,28 +51,18 @@ def _closest(pairs: DataFrame, k: int) -> DataFrame:
 
 def _neighbours_in_order(histories: DataFrame, orderings: int, reach: int) -> DataFrame:
     """Distinct (user_id, other_user_id), the smaller first, that stand close together in some ordering."""
-
-    def close_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        users = np.empty(0, np.int64)
-        for batch in batches:
-            users = np.concatenate([users[-reach:], batch["user_id"].to_numpy()])
-            for distance in range(1, reach + 1):
-                ends = users[:-distance], users[distance:]
-                yield pa.record_batch({"user_id": np.minimum(*ends), "other_user_id": np.maximum(*ends)})
-
     keyed = histories.withColumn("ordering", F.explode(F.sequence(F.lit(0), F.lit(orderings - 1)))).selectExpr(
         "xxhash64(ordering, minima[ordering]) AS key_0",
         *[f"minima[(ordering + {step}) % {orderings}] AS key_{step}" for step in range(1, _KEY_LENGTH)],
         "user_id",
     )
-    return (
-        keyed.repartitionByRange(*keyed.columns)
-        .sortWithinPartitions(*keyed.columns)
-        .select("user_id")
-        .mapInArrow(close_together, "user_id bigint, other_user_id bigint")
-        .where("user_id != other_user_id")
-        .distinct()
+    ordered = with_position(keyed, keyed.columns).select("user_id", "position")
+    following = ordered.selectExpr(
+        "user_id AS other_user_id", f"explode(sequence(position - {reach}, position - 1)) AS position"
     )
+    ends = ["user_id", "other_user_id"]
+    pairs = ordered.join(following, "position").where("user_id != other_user_id")
+    return pairs.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct()
 
 
 def _jaccard(candidates: DataFrame, histories: DataFrame, cells: DataFrame) -> DataFrame:

@@ -8,16 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from cotaste.operators.ratings import rating_cells
-from cotaste.queries import similarity
+from cotaste.queries import inputs, similarity
 from cotaste.queries.common_sql import FROM_RATINGS, statement
 from cotaste.queries.similarity_sql import ITEM_SIMILARITY_MEASURES
-from cotaste.similarity.approximate import item_reach, sample_histories, similar_items
+from cotaste.similarity.approximate import candidate_pairs, item_reach, sample_histories, similar_items
 from cotaste.similarity.frequent import triple_rules
 from cotaste.similarity.measures import adjusted_cosine
 from cotaste.similarity.temporal import decayed_matrix, session_matrix, transitions
 from cotaste.similarity.users import similar_users
 from tests import brute_force
-from tests.support import DATED_RATINGS, UNUSABLE_RATINGS, at, awkward_ratings, frame, rows_of
+from tests.support import DATED_RATINGS, UNUSABLE_RATINGS, at, awkward_ratings, frame, rows_of, session_conf
 
 
 def assert_good_look_alikes(found, pairs):
@@ -91,7 +91,7 @@ def test_reach_is_within_five_percent(spark, data_dir, database):
     assert dict(rows_of(similarity.approx_item_reach(spark, data_dir))) == pytest.approx(truth, rel=0.05, abs=2)
 
 
-def test_popular_items_are_screened_on_a_sample_and_then_counted_in_full(spark):
+def test_popular_items_are_counted_in_full(spark):
     audiences = {1: (0, 20_000), 2: (4_000, 24_000), 3: (0, 10_000), 4: (19_000, 39_000)}
     items = frame(spark, [(item, *span) for item, span in audiences.items()], "item_id long, low long, high long")
     cells = items.select("item_id", F.explode(F.sequence("low", F.col("high") - 1)).alias("user_id"))
@@ -123,3 +123,29 @@ def test_samples_are_uniform_and_repeatable(spark):
     assert kept[0] == (-1, 1, 3.0, 1.0)
     assert Counter((user, chance) for user, _, _, chance in kept[1:]) == {(user, 0.5): 20 for user in range(200)}
     assert all(70 <= times <= 130 for times in Counter(item for _, item, _, _ in kept[1:]).values())
+
+
+def test_similar_items_lose_no_pair(spark, as_if_huge):
+    rows = awkward_ratings(3, count=300)
+    raters = brute_force.users_by_item(rows)
+    cosines = {
+        (one, other): len(raters[one] & raters[other]) / (len(raters[one]) * len(raters[other])) ** 0.5
+        for one, other in combinations(sorted(raters), 2)
+    }
+    found = {row[:2]: row[2] for row in rows_of(similar_items(rating_cells(frame(spark, rows)), 0.5))}
+    assert found == pytest.approx({pair: cosine for pair, cosine in cosines.items() if cosine >= 0.5}) != {}
+
+
+def test_similar_items_form_a_fraction_of_all_pairs(spark, data_dir, database):
+    sql = statement(FROM_RATINGS, "SELECT sum(shared) FROM counts WHERE item_id < other_item_id")
+    [(all_pairs,)] = database.execute(sql).fetchall()
+    assert candidate_pairs(inputs.cells(spark, data_dir), 0.6).count() < 0.4 * all_pairs
+
+
+def test_look_alikes_do_not_depend_on_the_partitioning(spark):
+    cells, results = rating_cells(frame(spark, awkward_ratings(4, count=120))), []
+    for partitions in ("1", "48"):
+        layout = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+        with session_conf(spark, layout):
+            results.append(rows_of(similar_users(cells, orderings=2, reach=1)))
+    assert results[0] == results[1]
