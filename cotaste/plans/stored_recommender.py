@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from cotaste.errors import BatchOrderError
 from cotaste.operators.changes import cells_after, matrix_delta, score_updates
-from cotaste.operators.matrix import cooccurrence, with_row_totals
+from cotaste.operators.matrix import cooccurrence, row_measures
 from cotaste.operators.ratings import PAIR, combine_cells, rating_cells
 from cotaste.operators.selection import recommend_items
+from cotaste.operators.skew import skew_join
 from cotaste.plans.stored_ratings import ChangeLog
 from cotaste.sources.paths import child
 from cotaste.sources.scratch import scratch_scope, store
+from cotaste.sources.sorted_tables import rows_within
 from cotaste.sources.versioned import MergeTable, TableLayout
 
 _CELLS = TableLayout(
@@ -26,6 +28,9 @@ _MATRIX = TableLayout(
     merge=F.sum,
     live="cooc != 0",
 )
+# The cells once more, sorted by item, and the sums that scoring needs of each matrix row.
+_RATERS = TableLayout("item_id bigint, user_id bigint, copies bigint", keys=("item_id", "user_id"), live="copies > 0")
+_ROWS = TableLayout("item_id bigint, row_total double, row_norm double", keys=("item_id",))
 _RECOMMENDATIONS = TableLayout(
     "user_id bigint, item_id bigint, score double", keys=("user_id", "item_id"), live="score IS NOT NULL"
 )
@@ -37,6 +42,9 @@ class StoredRecommender:
     A batch has a rising id. It first changes the cells, through `add_ratings` or `apply_changes`, and is then
     carried into the matrix and the recommendations. Each step commits once per id, so a batch that stopped
     anywhere is simply run again. Afterwards every table equals a full rebuild.
+
+    Every lookup goes by the key that its table is sorted by, so a batch reads the histories and matrix rows near
+    its changes and nothing else.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -44,6 +52,8 @@ class StoredRecommender:
         self.matrix = MergeTable(spark, child(path, "matrix"), _MATRIX)
         self.recommendations = MergeTable(spark, child(path, "recommendations"), _RECOMMENDATIONS)
         self.log = ChangeLog(spark, path)
+        self._raters = MergeTable(spark, child(path, "raters"), _RATERS)
+        self._rows = MergeTable(spark, child(path, "rows"), _ROWS)
 
     @scratch_scope()
     def add_ratings(self, batch_id: int, ratings: DataFrame) -> None:
@@ -80,23 +90,28 @@ class StoredRecommender:
     def update_recommendations(self, batch_id: int, fixed_matrix: DataFrame | None = None) -> None:
         """Insert, update and withdraw the recommendations of every user whom the batch can affect.
 
-        Scores follow the stored matrix, unless a `fixed_matrix` that is ready for scoring takes its place.
+        Scores follow the stored matrix, unless a `fixed_matrix` takes its place in every batch. That one must be
+        ready for scoring, and is best sorted by other_item_id.
         """
         if not self._is_due(self.recommendations, batch_id):
             return
         if fixed_matrix is None:
             self.update_matrix(batch_id)
-            matrix, affected_by = with_row_totals(store(self.matrix.read(batch_id))), self._users_near_changed_rows
-        else:
-            matrix, affected_by = fixed_matrix, self.users_of
-
         if self.recommendations.is_first(batch_id):
-            updates = recommend_items(self.cells.read(batch_id), matrix)
+            matrix = self._index_everything(batch_id) if fixed_matrix is None else fixed_matrix
+            self.recommendations.commit(batch_id, recommend_items(self.cells.read(batch_id), matrix))
+            return
+
+        users = store(self._index_changes(batch_id) if fixed_matrix is None else self.users_of(batch_id))
+        cells = store(self.cells.read(batch_id, within=users))
+        items = store(cells.select("item_id").distinct())
+        if fixed_matrix is None:
+            columns = self._columns(batch_id, items)
         else:
-            users = store(affected_by(batch_id))
-            current = recommend_items(store(self.cells.read(batch_id, within=users)), matrix)
-            updates = score_updates(self.recommendations.read(batch_id - 1, within=users), current)
-        self.recommendations.commit(batch_id, updates)
+            columns = rows_within(fixed_matrix, items.toDF("other_item_id"), "other_item_id")
+        current = recommend_items(cells, store(columns))
+        published = self.recommendations.read(batch_id - 1, within=users)
+        self.recommendations.commit(batch_id, score_updates(published, current))
 
     def _is_due(self, table: MergeTable, batch_id: int) -> bool:
         """Whether a table has yet to take in this batch. Leaving out an earlier one would corrupt it for good."""
@@ -105,10 +120,28 @@ class StoredRecommender:
             raise BatchOrderError(f"batch {previous} must be carried through before batch {batch_id}")
         return not table.has_batch(batch_id)
 
-    def _users_near_changed_rows(self, batch_id: int) -> DataFrame:
-        """The batch's users, and all who rated an item that has or had a cell in a changed row."""
+    def _index_everything(self, batch_id: int) -> DataFrame:
+        """Start the tables of raters and row sums, and give the whole matrix ready for scoring."""
+        counts = self.matrix.read(batch_id)
+        self._raters.commit(batch_id, self.cells.read(batch_id))
+        self._rows.commit(batch_id, row_measures(counts))
+        return skew_join(counts, self._rows.read(batch_id), ["item_id"], "left")
+
+    def _index_changes(self, batch_id: int) -> DataFrame:
+        """Carry a batch into the tables of raters and row sums, and give the users whom it can affect.
+
+        Those are the batch's users, and all who rated an item that has or had a cell in a changed row.
+        """
         delta = self.matrix.batch(batch_id)
-        changed_rows = self.matrix.read(batch_id, within=delta.select("item_id").distinct())
+        changed_rows = store(self.matrix.read(batch_id, within=delta.select("item_id").distinct()))
+        self._raters.commit(batch_id, self.cells.batch(batch_id))
+        self._rows.commit(batch_id, row_measures(changed_rows))
         items = store(changed_rows.unionByName(delta).select(F.col("other_item_id").alias("item_id")).distinct())
-        raters = self.cells.read(batch_id, within=items).select("user_id")
+        raters = self._raters.read(batch_id, within=items).select("user_id")
         return raters.unionByName(self.users_of(batch_id)).distinct()
+
+    def _columns(self, batch_id: int, items: DataFrame) -> DataFrame:
+        """The matrix columns of some items, ready for scoring. The matrix is symmetric, so their rows are read."""
+        columns = store(self.matrix.read(batch_id, within=items).toDF("other_item_id", "item_id", "cooc"))
+        rows = store(self._rows.read(batch_id, within=store(columns.select("item_id").distinct())))
+        return skew_join(columns, rows, ["item_id"], "left")

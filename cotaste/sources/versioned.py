@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -13,23 +14,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cotaste.errors import BatchOrderError
-from cotaste.operators.skew import skew_join
 from cotaste.sources.paths import child, exists, list_names, touch
+from cotaste.sources.sorted_tables import rows_within, write_sorted
 from cotaste.sources.tables import empty_table
 
 _MARKER = "_COMMITTED"
+_SHELF_SIZE = 100
 
 
 @dataclass(frozen=True)
 class Versions:
-    """Numbered folders below one path. A folder exists for readers only once its marker does."""
+    """Numbered folders below one path. A folder exists for readers only once its marker does.
+
+    They stand on shelves of a hundred, so finding the recent ones does not list all that came before.
+    """
 
     spark: SparkSession
     path: str
 
     def folder(self, number: int) -> str:
         """The path of a version, committed or not."""
-        return child(self.path, f"v{number:010d}")
+        return child(self._shelf(number // _SHELF_SIZE), f"v{number:010d}")
 
     def is_committed(self, number: int) -> bool:
         """Whether a version was written to its end."""
@@ -37,9 +42,9 @@ class Versions:
 
     def newest_first(self, as_of: int | None = None) -> Iterator[int]:
         """The committed numbers up to `as_of`."""
-        numbers = [int(name[1:]) for name in list_names(self.spark, self.path) if re.fullmatch(r"v\d+", name)]
-        visible = [number for number in numbers if as_of is None or number <= as_of]
-        return filter(self.is_committed, sorted(visible, reverse=True))
+        highest = math.inf if as_of is None else as_of
+        for shelf in self._numbers_in(self.path, highest / _SHELF_SIZE):
+            yield from filter(self.is_committed, self._numbers_in(self._shelf(shelf), highest))
 
     def latest(self, as_of: int | None = None) -> int | None:
         """The highest committed number up to `as_of`, if any."""
@@ -54,6 +59,13 @@ class Versions:
         yield self.folder(number)
         touch(self.spark, child(self.folder(number), _MARKER))
 
+    def _shelf(self, shelf: int) -> str:
+        return child(self.path, f"s{shelf:08d}")
+
+    def _numbers_in(self, folder: str, at_most: float) -> list[int]:
+        numbers = [int(name[1:]) for name in list_names(self.spark, folder) if re.fullmatch(r"[sv]\d+", name)]
+        return sorted((number for number in numbers if number <= at_most), reverse=True)
+
 
 def latest_value(name: str) -> Column:
     """Merge rule: the value from the highest batch."""
@@ -79,7 +91,7 @@ class MergeTable:
 
     A batch writes only its own rows, and readers fold the batches by key. Committing a number a second time
     does nothing, which makes retries safe. Every `compact_every` batches the folded table is written out, so
-    a read never opens more folders than that.
+    a read never opens more folders than that. All files are sorted by the keys.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: TableLayout, compact_every: int = 16):
@@ -113,7 +125,7 @@ class MergeTable:
             raise BatchOrderError(f"batch {batch_id} comes after batch {latest} in {self._batches.path}")
         self._write(self._batches, batch_id, rows)
         if len(self._folders(batch_id)) > self._compact_every:
-            self._write(self._snapshots, batch_id, self.read(batch_id))
+            self._write(self._snapshots, batch_id, self.read(batch_id).repartitionByRange(*self._layout.keys))
 
     def batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch brought."""
@@ -122,13 +134,13 @@ class MergeTable:
     def read(self, as_of: int | None = None, *, within: DataFrame | None = None) -> DataFrame:
         """The table after batch `as_of`, by default the latest.
 
-        `within` holds distinct values of some key columns. It is applied before the fold, so other keys are
-        scanned but not aggregated.
+        `within` holds distinct values of some key columns. It is applied before the fold, and if it has the
+        first key, only the parts of the files that can hold its values are read.
         """
         folders = self._folders(as_of)
         rows = self._scan(folders)
         if within is not None:
-            rows = skew_join(rows, within, within.columns, "left_semi")
+            rows = rows_within(rows, within, self._layout.keys[0])
         if len(folders) > 1:
             keys = self._layout.keys
             merged = [self._layout.merge(name).alias(name) for name in self._columns if name not in keys]
@@ -159,4 +171,4 @@ class MergeTable:
         typed = [F.col(field.name).cast(field.dataType) for field in self._schema]
         numbered = rows.select(*typed, F.lit(number).cast("bigint").alias("batch_id"))
         with versions.writing(number) as folder:
-            numbered.write.mode("overwrite").parquet(folder)
+            write_sorted(numbered, folder, self._layout.keys)

@@ -14,7 +14,8 @@ from cotaste.operators.ratings import user_means
 from cotaste.plans.stored_recommender import StoredRecommender
 from cotaste.sources.line_formats import RATING_LINES
 from cotaste.sources.paths import child
-from cotaste.sources.scratch import scratch_scope, store
+from cotaste.sources.scratch import scratch_path, scratch_scope
+from cotaste.sources.sorted_tables import write_sorted
 from cotaste.sources.tables import replace_batch
 from cotaste.sources.text import parse_once
 from cotaste.sources.versioned import MergeTable, TableLayout
@@ -75,7 +76,7 @@ class FixedMatrixRecommendations(RecommenderStream):
 
     def __init__(self, spark: SparkSession, path: str, matrix_entries: DataFrame):
         super().__init__(spark, path)
-        self._matrix = store(supplied_matrix(matrix_entries))
+        self._matrix = write_sorted(supplied_matrix(matrix_entries), scratch_path(spark, "matrix"), ["other_item_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():

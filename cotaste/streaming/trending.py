@@ -15,7 +15,7 @@ from cotaste.sources.tables import read_batches, replace_batch
 from cotaste.sources.versioned import MergeTable, TableLayout
 from cotaste.streaming.job import StreamJob
 
-_VISITS = TableLayout("user_id bigint, item_id bigint, day date", keys=("user_id", "item_id", "day"))
+_VISITS = TableLayout("user_id bigint, item_id bigint, day date", keys=("day", "user_id", "item_id"))
 _COUNTS = TableLayout(
     "window_start date, item_id bigint, raters bigint", keys=("window_start", "item_id"), merge=F.sum
 )
@@ -71,7 +71,9 @@ class TrendingItems(StreamJob):
         visits = self._visits.batch(batch_id)
         memberships = self._memberships(visits)
         if not self._visits.is_first(batch_id):
-            earlier = self._visits.read(batch_id - 1, within=visits.select(*PAIR).distinct())
+            offsets = F.explode(F.sequence(F.lit(1 - self._window_days), F.lit(self._window_days - 1)))
+            nearby = visits.withColumn("offset", offsets).select(*PAIR, F.date_add("day", "offset").alias("day"))
+            earlier = self._visits.read(batch_id - 1, within=nearby.distinct())
             memberships = memberships.join(self._memberships(earlier), memberships.columns, "left_anti")
         return memberships.groupBy("window_start", "item_id").agg(F.count("*").alias("raters"))
 

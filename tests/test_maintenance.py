@@ -1,6 +1,7 @@
 """Stored tables equal a full rebuild after every batch, however often it is applied."""
 
 import math
+import os
 import random
 from datetime import date
 
@@ -12,6 +13,7 @@ from cotaste.plans import matrix_archive
 from cotaste.plans.backfill import MonthlyMatrix
 from cotaste.plans.matrix_archive import MatrixArchive
 from cotaste.plans.stored_ratings import StoredRatings
+from cotaste.queries import inputs
 from tests import brute_force
 from tests.support import (
     CHANGES,
@@ -21,6 +23,7 @@ from tests.support import (
     awkward_ratings,
     frame,
     lines_in,
+    rows_moved,
     rows_of,
     write_files,
 )
@@ -129,3 +132,25 @@ def test_rerunning_a_month_replaces_only_that_month(spark, tmp_path):
     table.rerun_month(frame(spark, rows[:2], DATED_RATINGS), february)
     assert rows_of(table.read()) == [row for row in before if row[0] != february] != before
     assert set((tmp_path / "month_start=2024-01-01").iterdir()) == january_files
+
+
+def test_an_isolated_rating_costs_a_small_part_of_a_full_build(spark, tmp_path):
+    tables = StoredRecommender(spark, str(tmp_path))
+    everything = inputs.ratings(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    # Ids in the middle of the others, which no file can be ruled out for by its bounds alone.
+    user, item = (unused_id_near_median(everything, name) for name in ("user_id", "item_id"))
+
+    def carry_through(batch_id, ratings):
+        tables.add_ratings(batch_id, ratings)
+        tables.update_recommendations(batch_id)
+
+    build = rows_moved(spark, lambda: carry_through(0, everything))
+    update = rows_moved(spark, lambda: carry_through(1, frame(spark, [(user, item, 4.0)])))
+    assert rows_of(tables.recommendations.batch(1)) == [(user, item, 4.0)]
+    assert 0 < update[0] < build[0] / 10 and 0 < update[1] < build[1] / 10
+
+
+def unused_id_near_median(ratings, name):
+    ids = [row[0] for row in rows_of(ratings.select(name).dropna().distinct())]
+    upper_half = ids[len(ids) // 2 :]
+    return next(low + 1 for low, high in zip(upper_half, upper_half[1:]) if high > low + 1)

@@ -8,8 +8,10 @@ import pytest
 
 from cotaste.errors import BatchOrderError, PathError
 from cotaste.serving.publication import Publication
-from cotaste.sources.scratch import RollingStore, scratch_path, scratch_scope, store
-from cotaste.sources.versioned import MergeTable, TableLayout
+from cotaste.sources import versioned
+from cotaste.sources.paths import list_names
+from cotaste.sources.scratch import RollingStore, scratch_path, scratch_scope, size_of, store, stored_result
+from cotaste.sources.versioned import MergeTable, TableLayout, Versions
 from tests.support import frame, rows_of
 
 LAYOUT = TableLayout("key bigint, value bigint", keys=("key",), live="value IS NOT NULL")
@@ -68,3 +70,28 @@ def test_a_publication_is_replaced_as_a_whole_or_not_at_all(spark, tmp_path):
     assert rows_of(publication.read()) == [(0,), (1,), (2,)]
     publication.publish(spark.range(7, 8))
     assert rows_of(publication.read()) == [(7,)]
+
+
+def test_a_step_leaves_only_its_measured_result(spark):
+    on_the_way = []
+
+    @stored_result
+    def step():
+        table = store(spark.range(5))
+        on_the_way.append(folder_of(table))
+        return table.where("id > 1")
+
+    result = step()
+    assert rows_of(result) == [(2,), (3,), (4,)] and size_of(result) == (3, 48)
+    assert not on_the_way[0].exists()
+
+
+def test_old_versions_are_not_listed_to_find_the_latest(spark, tmp_path, monkeypatch):
+    versions, listed = Versions(spark, str(tmp_path)), []
+    for number in (0, 99, 100, 250):
+        with versions.writing(number):
+            pass
+    assert list(versions.newest_first(249)) == [100, 99, 0] and versions.latest(-1) is None
+    monkeypatch.setattr(versioned, "list_names", lambda *place: listed.extend(list_names(*place)) or list_names(*place))
+    assert versions.latest() == 250
+    assert [name for name in listed if name.startswith("v")] == ["v0000000250"]
