@@ -3,6 +3,9 @@
 One extreme rating proves nothing. What honest users hardly do is vote in lockstep: the same accounts giving
 the same extreme to several items, against the other raters and often within days (Beutel et al., 2013).
 
+A crowd that goes for a single item has nothing to be in lockstep about. It shows as a burst instead: far more
+ratings within hours than the item usually gets, and clearly above or below its other ratings.
+
 The search pairs the votes of each account, never the accounts of an item, so popular items cost little.
 """
 
@@ -26,6 +29,8 @@ from cotaste.sources.scratch import store
 _ALL_TIME = -(2**62)
 _VOTE = ["period", "item_id", "pushes"]
 _VOTE_PAIR = [*_VOTE, "other_item_id", "other_pushes"]
+# An item's usual rating counts the overall average this often, since its own few ratings may be chance.
+_PRIOR_RATINGS = 5
 
 
 @dataclass(frozen=True)
@@ -39,6 +44,9 @@ class AttackRules:
     min_shift: a flagged group rates its targets at least this far from everybody else, on average.
     min_slow_accounts, min_slow_cohesion: without a burst, a group may just share a taste. It is flagged only if it
         is this large, and its members cast this share of all possible votes on its targets.
+    crowd_span, min_crowd, min_crowd_shift: a crowd is at least that many accounts which, within this time, rate an
+        item at least this far from its other ratings, all in one direction. It is flagged whatever else it rates.
+    min_surprise: the standard errors by which a burst's number and mean must both differ from the item's usual ones.
     """
 
     high: float = 5.0
@@ -49,10 +57,14 @@ class AttackRules:
     min_shift: float = 1.0
     min_slow_accounts: int = 10
     min_slow_cohesion: float = 0.9
+    crowd_span: timedelta = timedelta(days=1)
+    min_crowd: int = 10
+    min_crowd_shift: float = 0.6
+    min_surprise: float = 4.0
 
 
 def find_attacks(ratings: DataFrame, rules: AttackRules = AttackRules()) -> DataFrame:
-    """One row per account of each group that votes in lockstep.
+    """One row per account of each group that votes in lockstep or rates as a crowd.
 
     The columns are group_id (the smallest member), user_id, accounts, in_burst, pushed_items and marked_down_items
     (the targets, on which at least `min_accounts` members voted alike), shift, cohesion and flagged. Groups that
@@ -64,18 +76,23 @@ def find_attacks(ratings: DataFrame, rules: AttackRules = AttackRules()) -> Data
         .agg(F.avg("rating").alias("rating"), F.max("rated_at").alias("rated_at"))
     )
     pushes = F.col("rating") >= rules.high
-    votes = rows.where(pushes | (F.col("rating") <= rules.low)).withColumn("pushes", pushes)
-    members = store(_group_accounts(_lockstep_accounts(votes, rules)))
-
+    extreme_votes = rows.where(pushes | (F.col("rating") <= rules.low)).withColumn("pushes", pushes)
+    crowd_votes = _crowd_votes(rows, rules)
+    evidence = _lockstep_accounts(extreme_votes, rules).select("user_id", "anchor", "period")
+    crowds = crowd_votes.select("user_id", "anchor", "period", F.lit(True).alias("in_crowd"))
+    members = store(_group_accounts(evidence.withColumn("in_crowd", F.lit(False)).unionByName(crowds)))
+    votes = extreme_votes.unionByName(crowd_votes.select(*extreme_votes.columns)).distinct()
+
+    majorities = [(F.avg(F.col(name).cast("int")) >= 0.5).alias(name) for name in ("in_burst", "in_crowd")]
     groups = (
         members.groupBy("group_id")
-        .agg(F.count("*").alias("accounts"), (F.avg(F.col("in_burst").cast("int")) >= 0.5).alias("in_burst"))
-        .join(_describe_targets(members, votes, rows, rules), "group_id")
+        .agg(F.count("*").alias("accounts"), *majorities)
+        .join(_describe_targets(members, store(votes), rows, rules), "group_id")
     )
     cohesion = F.col("votes_per_target") / F.col("accounts")
     disciplined = (F.col("accounts") >= rules.min_slow_accounts) & (cohesion >= rules.min_slow_cohesion)
-    flagged = (F.col("shift") >= rules.min_shift) & (F.col("in_burst") | disciplined)
-    judged = store(groups.withColumns({"cohesion": cohesion, "flagged": flagged}).drop("votes_per_target"))
+    flagged = F.col("in_crowd") | ((F.col("shift") >= rules.min_shift) & (F.col("in_burst") | disciplined))
+    judged = store(groups.withColumns({"cohesion": cohesion, "flagged": flagged}).drop("votes_per_target", "in_crowd"))
     return skew_join(members.select("group_id", "user_id"), judged, ["group_id"])
 
 
@@ -104,11 +121,39 @@ def _lockstep_accounts(votes: DataFrame, rules: AttackRules) -> DataFrame:
     return store(skew_join(pairs, store(lockstep.select(*_VOTE_PAIR, "anchor")), _VOTE_PAIR))
 
 
-def _group_accounts(lockstep: DataFrame) -> DataFrame:
-    """(user_id, group_id, in_burst): accounts are grouped if a chain of lockstep pairs connects them."""
-    labels = connected_labels(lockstep.select("user_id", "anchor").toDF(*CELL))
+def _crowd_votes(rows: DataFrame, rules: AttackRules) -> DataFrame:
+    """The ratings that make up the crowds, with their `period`, whether they push, and an account as `anchor`."""
+    slot = time_slot(F.col("rated_at"), rules.crowd_span)
+    scale = rows.agg(F.avg("rating"), F.stddev_pop("rating"), F.max(slot) - F.min(slot)).fillna(0).first()
+    average, spread, other_periods = scale[0], scale[1], max(scale[2] / 2, 1)
+    timed = rows.withColumn("period", F.explode(F.array(slot - 1, slot))).dropna(subset="period")
+    items = store(rows.groupBy("item_id").agg(F.count("*").alias("raters"), F.sum("rating").alias("rating_sum")))
+    periods = timed.groupBy("item_id", "period").agg(F.count("*").alias("size"), F.avg("rating").alias("mean"))
+
+    size, others = F.col("size"), F.col("raters") - F.col("size")
+    expected = others / other_periods
+    usual = (F.col("rating_sum") - size * F.col("mean") + average * _PRIOR_RATINGS) / (others + _PRIOR_RATINGS)
+    total_shift = F.abs(F.col("mean") - usual) * size
+    bursts = (
+        skew_join(store(periods.where(size >= rules.min_crowd)), items, ["item_id"])
+        .where(size - expected >= F.sqrt(expected) * rules.min_surprise)
+        .where(total_shift >= F.sqrt(size) * spread * rules.min_surprise)
+        .where(total_shift >= (size - expected) * rules.min_crowd_shift)
+        .select("item_id", "period", usual.alias("usual"), (F.col("mean") > usual).alias("pushes"))
+    )
+    shift = F.expr("if(pushes, rating - usual, usual - rating)")
+    votes = store(skew_join(timed, store(bursts), ["item_id", "period"]).where(shift >= rules.min_crowd_shift))
+    crowds = votes.groupBy("item_id", "period").agg(F.min("user_id").alias("anchor"), F.count("*").alias("size"))
+    return store(skew_join(votes, store(crowds.where(size >= rules.min_crowd)), ["item_id", "period"]))
+
+
+def _group_accounts(evidence: DataFrame) -> DataFrame:
+    """(user_id, group_id, in_burst, in_crowd): accounts are grouped if a chain of anchors connects them."""
+    labels = connected_labels(evidence.select("user_id", "anchor").toDF(*CELL))
     groups = name_groups(labels).select(F.col("item_id").alias("user_id"), "group_id")
-    bursts = lockstep.groupBy("user_id").agg(F.max(F.col("period") != _ALL_TIME).alias("in_burst"))
+    bursts = evidence.groupBy("user_id").agg(
+        F.max(F.col("period") != _ALL_TIME).alias("in_burst"), F.max("in_crowd").alias("in_crowd")
+    )
     return groups.join(bursts, "user_id")
 
 
