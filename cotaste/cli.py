@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -118,9 +119,11 @@ def _add_query_command(command: _CommandMaker) -> None:
     names = query.add_subparsers(required=True, metavar="NAME")
     for name, function in all_queries().items():
         named = names.add_parser(name, help=function.__doc__, description=function.__doc__)
-        named.set_defaults(query=function)
+        named.set_defaults(query=function, state=None)
         named.add_argument("data_dir")
         named.add_argument("output")
+        if "state_path" in inspect.signature(function).parameters:
+            named.add_argument("--state", metavar="PATH", help="keep the model or tables here, for later runs")
 
 
 def _add_quarantine(parser: argparse.ArgumentParser) -> None:
@@ -173,5 +176,6 @@ def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    check_paths(spark, [arguments.data_dir], [arguments.output])
-    replace_table(arguments.query(spark, arguments.data_dir), arguments.output)
+    state = {"state_path": arguments.state} if arguments.state else {}
+    check_paths(spark, [arguments.data_dir], [arguments.output, *state.values()])
+    replace_table(arguments.query(spark, arguments.data_dir, **state), arguments.output)

@@ -1,7 +1,7 @@
 """Every job and report, ready to run on a data folder: functions of (spark, data_dir) that give a DataFrame.
 
 A data folder holds Parquet tables named `ratings`, `movies` and so on; the README lists them. What a query
-writes goes to scratch space. To keep such output, call the job that the query names, with paths of your own.
+writes goes to scratch space, unless it takes a `state_path` and is given one.
 
 Beside each module, `NAME_sql.py` states the same results in plain DuckDB SQL, and the tests compare the two.
 """

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cotaste.evaluation import attacks, coverage, holdout, matrix_health
+from cotaste.evaluation import attacks, coverage, holdout, matrix_health, replay
 from cotaste.plans.recommender import Recommender
 from cotaste.queries import inputs
 from cotaste.sources.line_formats import COOCCURRENCE_LINES
@@ -31,6 +31,11 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout.calibrate_scores(inputs.holdout(spark, data_dir))
 
 
+def point_in_time_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rated pair beside the score that a nightly run would have given it on the day it was first rated."""
+    return replay.replay_scores(inputs.ratings(spark, data_dir))
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many recommendations and served users each looser threshold would give."""
     return coverage.sweep_thresholds(inputs.recommender(spark, data_dir))
@@ -71,6 +76,11 @@ def rating_attack_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return attacks.find_attacks(inputs.ratings(spark, data_dir))
 
 
+def screen_rating_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The suspicious groups of accounts in the feed of ratings that nobody has checked yet."""
+    return attacks.find_attacks(read_table(spark, data_dir, "unscreened_ratings"))
+
+
 def recommend_without_attackers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommendations after the ratings of flagged accounts are kept out of the matrix."""
     ratings = inputs.ratings(spark, data_dir)

@@ -111,3 +111,29 @@ STORED_MATRIX_AUDIT = statement(
        UNION ALL SELECT item_id, item_id, 'no_diagonal' FROM compared
                  GROUP BY item_id HAVING NOT bool_or(item_id = other_item_id)""",
 )
+
+POINT_IN_TIME_REPLAY = statement(
+    VALID_RATINGS,
+    """
+arrived AS (SELECT user_id, item_id, rating, make_timestamp(epoch_us(received_at))::DATE AS day FROM valid),
+daily AS (SELECT user_id, item_id, day, max(rating) AS rating, count(*) AS copies FROM arrived GROUP BY ALL),
+firsts AS (SELECT user_id, item_id, min(day) AS first_day, arg_min(rating, day) AS rating FROM daily GROUP BY ALL),
+growth AS (
+  SELECT a.item_id, b.item_id AS other_item_id, greatest(a.day, b.day) AS day, sum(a.copies * b.copies) AS added
+  FROM daily a JOIN daily b USING (user_id) GROUP BY ALL),
+known AS (
+  SELECT f.user_id, f.item_id, f.first_day, d.item_id AS other_item_id,
+         round(max(d.rating) * 1000)::HUGEINT AS thousandths
+  FROM firsts f JOIN daily d ON d.user_id = f.user_id AND d.day < f.first_day GROUP BY ALL),
+dots AS (
+  SELECT user_id, item_id, sum(added * thousandths) AS dot
+  FROM known JOIN growth USING (item_id, other_item_id) WHERE day < first_day GROUP BY ALL HAVING dot > 0),
+totals AS (
+  SELECT item_id, first_day, sum(added) * 10 AS unit
+  FROM (SELECT DISTINCT item_id, first_day FROM firsts)
+  JOIN (SELECT item_id, day, sum(added) AS added FROM growth GROUP BY ALL) USING (item_id)
+  WHERE day < first_day GROUP BY ALL)""",
+    """SELECT user_id, item_id, first_day, rating,
+              (dot // unit + (2 * (dot % unit) + (dot // unit) % 2 > unit)::INT) / 100 AS score
+       FROM firsts LEFT JOIN dots USING (user_id, item_id) LEFT JOIN totals USING (item_id, first_day)""",
+)

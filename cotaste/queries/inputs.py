@@ -52,6 +52,11 @@ def well_formed(spark: SparkSession, data_dir: str, line_format: LineFormat) ->
     return parse_once(lines.select("line"), line_format).rows
 
 
+def state_folder(spark: SparkSession, state_path: str | None) -> str:
+    """Where a query saves its model or tables: at the given path, or else in scratch space."""
+    return state_path or scratch_path(spark, "state")
+
+
 def text_folder(spark: SparkSession, data_dir: str, line_format: LineFormat) -> str:
     """Unpack an archived text folder and give its path."""
     path = scratch_path(spark, line_format.name)

@@ -1,4 +1,4 @@
-"""Bringing stored tables up to date."""
+"""Bringing stored tables up to date. With a `state_path`, the tables stay there for the jobs in `plans` to go on."""
 
 from __future__ import annotations
 
@@ -10,23 +10,22 @@ from cotaste.plans.stored_ratings import StoredRatings
 from cotaste.plans.stored_recommender import StoredRecommender
 from cotaste.queries import inputs
 from cotaste.sources.line_formats import COOCCURRENCE_LINES, HISTORY_LINES
-from cotaste.sources.scratch import scratch_path
 from cotaste.sources.tables import read_table
 
 _RATINGS_BATCH = 0
 _CHANGES_BATCH = 1
 
 
-def apply_rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_rating_changes(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
     """The stored ratings after the batch of edits and deletes is merged into them."""
-    table = StoredRatings(spark, scratch_path(spark, "ratings"))
+    table = StoredRatings(spark, inputs.state_folder(spark, state_path))
     table.create(inputs.ratings(spark, data_dir))
     table.merge(_CHANGES_BATCH, read_table(spark, data_dir, "rating_changes"))
     return table.read()
 
 
-def _with_changed_matrix(spark: SparkSession, data_dir: str) -> StoredRecommender:
-    tables = StoredRecommender(spark, scratch_path(spark, "recommender"))
+def _with_changed_matrix(spark: SparkSession, data_dir: str, state_path: str | None) -> StoredRecommender:
+    tables = StoredRecommender(spark, inputs.state_folder(spark, state_path))
     tables.add_ratings(_RATINGS_BATCH, inputs.ratings(spark, data_dir))
     tables.update_matrix(_RATINGS_BATCH)
     tables.apply_changes(_CHANGES_BATCH, read_table(spark, data_dir, "rating_changes"))
@@ -34,28 +33,28 @@ def _with_changed_matrix(spark: SparkSession, data_dir: str) -> StoredRecommende
     return tables
 
 
-def update_matrix_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def update_matrix_after_changes(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
     """Store the matrix, carry the changes into it, and report the cells that differ."""
-    return _with_changed_matrix(spark, data_dir).matrix.differences(_CHANGES_BATCH, "cooc").fillna(0)
+    return _with_changed_matrix(spark, data_dir, state_path).matrix.differences(_CHANGES_BATCH, "cooc").fillna(0)
 
 
-def refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_recommendations(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
     """Store the recommendations, carry the changes into them, and report the inserts, updates and deletes."""
-    tables = _with_changed_matrix(spark, data_dir)
+    tables = _with_changed_matrix(spark, data_dir, state_path)
     tables.update_recommendations(_RATINGS_BATCH)
     tables.update_recommendations(_CHANGES_BATCH)
     return tables.recommendations.differences(_CHANGES_BATCH, "score")
 
 
-def merge_histories_into_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_histories_into_matrix(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
     """The supplied matrix after the co-occurrence of the history files is added to it."""
     start_path = inputs.text_folder(spark, data_dir, COOCCURRENCE_LINES)
-    archive = MatrixArchive(spark, scratch_path(spark, "matrix"), start_path)
+    archive = MatrixArchive(spark, inputs.state_folder(spark, state_path), start_path)
     return archive.merge(inputs.text_folder(spark, data_dir, HISTORY_LINES))
 
 
-def monthly_matrix_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_matrix_backfill(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
     """Write and return how each cell of the matrix grew, month by month."""
-    table = MonthlyMatrix(spark, scratch_path(spark, "monthly"))
+    table = MonthlyMatrix(spark, inputs.state_folder(spark, state_path))
     table.backfill(inputs.ratings(spark, data_dir))
     return table.read()

@@ -1,4 +1,7 @@
-"""The streaming jobs. Each query follows a table's files until it has caught up, and returns the job's table."""
+"""The streaming jobs. Each query follows a table's files until it has caught up, and returns the job's table.
+
+With a `state_path`, the tables stay there, and the next run takes in only the files that have arrived since.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cotaste.queries import inputs
 from cotaste.sources.line_formats import COOCCURRENCE_LINES
-from cotaste.sources.scratch import scratch_path
 from cotaste.sources.tables import table_path
 from cotaste.streaming.ingest import CurrentRatings, RatingIngest, RedeliveryFilter
 from cotaste.streaming.job import StreamJob, table_stream
@@ -18,45 +20,47 @@ def _caught_up(job: StreamJob, data_dir: str, table: str) -> DataFrame:
     return job.catch_up(table_stream(job.spark, table_path(data_dir, table)))
 
 
-def stream_rating_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rating_ingest(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
     """The typed table to which each well-formed rating line is appended once."""
-    return _caught_up(RatingIngest(spark, scratch_path(spark, "ingest")), data_dir, "rating_lines")
+    return _caught_up(RatingIngest(spark, inputs.state_folder(spark, state_path)), data_dir, "rating_lines")
 
 
-def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_redeliveries(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
     """The ratings without those that were delivered twice."""
-    return _caught_up(RedeliveryFilter(spark, scratch_path(spark, "distinct")), data_dir, "ratings")
+    return _caught_up(RedeliveryFilter(spark, inputs.state_folder(spark, state_path)), data_dir, "ratings")
 
 
-def stream_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_profiles(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
     """Each user's history and threshold, kept current as ratings arrive."""
-    return _caught_up(UserProfiles(spark, scratch_path(spark, "profiles")), data_dir, "ratings")
+    return _caught_up(UserProfiles(spark, inputs.state_folder(spark, state_path)), data_dir, "ratings")
 
 
-def stream_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cooccurrence(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
     """The count matrix, kept current as ratings arrive."""
-    return _caught_up(LiveMatrix(spark, scratch_path(spark, "matrix")), data_dir, "ratings")
+    return _caught_up(LiveMatrix(spark, inputs.state_folder(spark, state_path)), data_dir, "ratings")
 
 
-def stream_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_recommendations(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
     """The recommendations, with matrix and means following the arriving ratings too."""
-    return _caught_up(LiveRecommendations(spark, scratch_path(spark, "recommender")), data_dir, "ratings")
+    return _caught_up(LiveRecommendations(spark, inputs.state_folder(spark, state_path)), data_dir, "ratings")
 
 
-def stream_stored_matrix_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stored_matrix_recommendations(
+    spark: SparkSession, data_dir: str, state_path: str | None = None
+) -> DataFrame:
     """The recommendations from the supplied matrix, refreshed for each user whose rating lines arrive."""
     entries = inputs.well_formed(spark, data_dir, COOCCURRENCE_LINES)
-    job = FixedMatrixRecommendations(spark, scratch_path(spark, "recommender"), entries)
+    job = FixedMatrixRecommendations(spark, inputs.state_folder(spark, state_path), entries)
     return _caught_up(job, data_dir, "rating_lines")
 
 
-def stream_rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rating_changes(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
     """The current rating of each pair under a stream of edits and deletes."""
-    job = CurrentRatings(spark, scratch_path(spark, "ratings"))
+    job = CurrentRatings(spark, inputs.state_folder(spark, state_path))
     job.create(inputs.ratings(spark, data_dir))
     return _caught_up(job, data_dir, "rating_changes")
 
 
-def stream_trending_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trending_items(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
     """The ten most rated items of every seven-day window."""
-    return _caught_up(TrendingItems(spark, scratch_path(spark, "trending")), data_dir, "ratings")
+    return _caught_up(TrendingItems(spark, inputs.state_folder(spark, state_path)), data_dir, "ratings")

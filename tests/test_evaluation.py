@@ -9,10 +9,11 @@ from cotaste.evaluation.attacks import find_attacks, without_attackers
 from cotaste.evaluation.coverage import sweep_thresholds
 from cotaste.evaluation.holdout import Holdout, calibrate_scores, compare_cell_limits, ranking_quality, rating_error
 from cotaste.evaluation.matrix_health import audit_matrix
+from cotaste.evaluation.replay import replay_scores
 from cotaste.queries import evaluation, inputs
 from cotaste.queries.recommender_sql import SCORE_ITEMS
 from tests import brute_force
-from tests.support import DATED_RATINGS, UNUSABLE_RATINGS, at, awkward_ratings, frame, rows_of
+from tests.support import DATED_RATINGS, RECEIVED_RATINGS, UNUSABLE_RATINGS, at, awkward_ratings, frame, rows_of
 
 EARLY, CUTOFF = at(microseconds=-1), at()
 
@@ -79,3 +80,39 @@ def test_flagged_accounts_leave_no_trace_in_the_recommendations(spark, tmp_path)
     frame(spark, dated + attack, DATED_RATINGS).write.parquet(str(tmp_path / "ratings.parquet"))
     expected = brute_force.as_rows(brute_force.recommendations(honest))
     assert rows_of(evaluation.recommend_without_attackers(spark, str(tmp_path))) == expected != []
+
+
+def test_crowds_on_a_single_item_and_mild_ones_are_flagged(spark, data_dir, database):
+    # The crowds and their ratings are made up for the test.
+    sql = """SELECT item_id FROM ratings WHERE item_id IS NOT NULL AND isfinite(rating)
+             GROUP BY ALL HAVING avg(rating) BETWEEN 3 AND 3.7 ORDER BY count(*) DESC, item_id"""
+    items = [item for (item,) in database.execute(sql).fetchall()]
+    draw = random.Random(0)
+    pushers, mild, critics, divided = (range(crowd * 10**12, crowd * 10**12 + 50) for crowd in (1, 2, 3, 4))
+    planted = [(user, items[-1], 5.0, at(minutes=draw.randrange(60))) for user in pushers]
+    planted += [(user, item, 4.5, at(days=40)) for user in mild for item in items[50:53]]
+    planted += [(user, items[0], 1.5, at(days=80, hours=draw.uniform(-11, 11))) for user in critics]
+    planted += [(user, items[60], 2.0 + user % 2 * 3, at(days=120)) for user in divided]
+    filler = [
+        (user, item, draw.randint(1, 10) / 2, at(days=draw.randrange(300)))
+        for user in pushers
+        for item in draw.sample(items[100:-1], 4)
+    ]
+    ratings = inputs.ratings(spark, data_dir).drop("received_at").union(frame(spark, planted + filler, DATED_RATINGS))
+    flagged = find_attacks(ratings).where("flagged").select("user_id", "group_id", "pushed_items", "marked_down_items")
+    expected = [(pushers, 1, 0), (mild, 3, 0), (critics, 0, 1)]
+    assert rows_of(flagged) == [(user, crowd[0], *targets) for crowd, *targets in expected for user in crowd]
+
+
+def test_a_replay_equals_a_run_on_each_earlier_day(spark, as_if_huge):
+    draw = random.Random(2)
+    arrivals = [(row, draw.randrange(5)) for row in awkward_ratings(9, count=90)]
+    rows = [(*row, None, at(days=day, hours=draw.choice([0, 23.99]))) for row, day in arrivals]
+    expected = {}
+    for day in reversed(range(5)):
+        scores = brute_force.scores([row for row, arrival in arrivals if arrival < day])
+        for pair, rating in brute_force.highest(row for row, arrival in arrivals if arrival == day).items():
+            expected[pair] = (at(days=day).date(), float(rating), float(scores[pair]) if pair in scores else None)
+    unusable = [(*row, None, at(days=-1)) for row in UNUSABLE_RATINGS]
+    replayed = replay_scores(frame(spark, rows + unusable, RECEIVED_RATINGS))
+    assert rows_of(replayed) == sorted((*pair, *values) for pair, values in expected.items())

@@ -7,9 +7,9 @@ import pytest
 from cotaste import JobOptions, StagedRun
 from cotaste.cli import main
 from cotaste.errors import MalformedInputError, PathError, StageError
-from cotaste.plans import file_jobs
+from cotaste.plans import file_jobs, staged_run
 from cotaste.plans.table_jobs import export_sorted_matrix, read_numbered_lines, recommend_table
-from cotaste.sources.line_formats import SCORE_LINES
+from cotaste.sources.line_formats import COOCCURRENCE_LINES, HISTORY_LINES, RATING_LINES, SCORE_LINES
 from tests import brute_force
 from tests.support import (
     UNUSABLE_RATINGS,
@@ -147,3 +147,36 @@ def test_a_query_runs_from_the_command_line(spark, tmp_path):
     frame(spark, [(1, 2, 3.0), (1, 2, 4.0)]).write.parquet(str(tmp_path / "data" / "ratings.parquet"))
     assert main(["query", "unique_cells", str(tmp_path / "data"), str(tmp_path / "out")], spark) == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [(1, 2, 4.0, 2)]
+
+
+def test_a_second_run_reuses_the_model_at_a_state_path(spark, tmp_path):
+    results = []
+    for name, rows in [("first", [(1, 1, 5.0), (2, 1, 1.0)]), ("second", [(7, 7, 3.0)])]:
+        frame(spark, rows).write.parquet(str(tmp_path / name / "ratings.parquet"))
+        places = [str(tmp_path / name), str(tmp_path / "out"), "--state", str(tmp_path / "model")]
+        assert main(["query", "user_item_biases", *places], spark) == 0
+        results.append(rows_of(spark.read.parquet(places[1])))
+    assert results[0] == results[1] != []
+
+
+@pytest.mark.parametrize("folders", [["", "file_name=big"], ["", "day2"], ["d1", "d2/deeper", "day=3"]])
+def test_every_line_of_any_folder_layout_is_returned_or_quarantined(spark, tmp_path, folders):
+    # The word in each file is a malformed line, made up for the test.
+    lines = {RATING_LINES: "1,2,3", HISTORY_LINES: "1\t2,3", COOCCURRENCE_LINES: "1:2\t3", SCORE_LINES: "1:2\t.50"}
+    inputs = {line_format: str(tmp_path / line_format.name) for line_format in lines}
+    for line_format, line in lines.items():
+        for folder in folders:
+            write_files(Path(inputs[line_format], folder), part=f"{line}\nbroken\n")
+    returned = file_jobs.open_inputs(spark, inputs, str(tmp_path / "out"), JobOptions())
+    quarantined = spark.read.parquet(str(tmp_path / "out_quarantine" / "*"))
+    assert [rows.count() for rows in returned] == [len(folders)] * len(lines)
+    assert quarantined.count() == len(folders) * len(lines)
+
+
+def test_a_changed_nested_file_is_noticed_and_an_unbroken_run_parses_only_ratings(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(staged_run, "scan_text")
+    run = StagedRun(spark, str(tmp_path / "ratings"), str(tmp_path / "out"), str(tmp_path / "work"))
+    for line, expected in [("1,1,3", "1\t1:3.0"), ("1,1,4.5", "1\t1:4.5")]:
+        write_files(tmp_path / "ratings" / "monday" / "night", part=line)
+        assert run.run(resume=True) == []
+        assert lines_in(tmp_path / "out") == [expected]

@@ -102,19 +102,30 @@ def test_factors_beat_the_average_rating(spark, data_dir, held_out):
     assert np.linalg.norm(predictions - ratings) <= 0.9 * np.linalg.norm(average - ratings)
 
 
-def test_implicit_factors_beat_popularity(spark, data_dir, held_out):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_implicit_lists_are_the_models_own_and_beat_popularity(spark, tmp_path, scale):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    held_out = partial(held_out_rows, connect(data_dir))
     training, test_pairs = held_out("SELECT user_id, item_id FROM cells"), held_out("SELECT user_id, item_id FROM test")
     chart = [item for (item,) in held_out("SELECT item_id FROM raters ORDER BY raters DESC, item_id")]
     histories = brute_force.items_by_user(training)
     popular = {
         user: [item for item in chart[: 10 + len(rated)] if item not in rated][:10] for user, rated in histories.items()
     }
-    found = rows_of(models.implicit_factor_top_items(spark, data_dir))
+    found = rows_of(models.implicit_factor_top_items(spark, data_dir, str(tmp_path)))
     lists = lists_by_user(found)
     assert all(len(lists[user]) == 10 and rated.isdisjoint(lists[user]) for user, rated in histories.items())
     assert np.all(np.diff(np.reshape([row[3] for row in found], (len(histories), 10))) <= 0)
     assert hits(lists, test_pairs) >= 1.5 * hits(popular, test_pairs)
 
+    model = ImplicitFactorModel.load(spark, str(tmp_path))
+    items, vectors = map(np.array, zip(*rows_of(model.items)))
+    best = []
+    for user, factors in rows_of(model.users):
+        affinities = np.delete(vectors @ factors, np.searchsorted(items, list(histories[user])))
+        best.extend(np.sort(np.partition(affinities, -10)[-10:])[::-1])
+    np.testing.assert_allclose([row[3] for row in found], best)
+
 
 def test_implicit_lists_end_when_items_run_out(spark):
     cells = Recommender.from_ratings(frame(spark, [(1, 1, 1.0), (1, 2, 0.0), (2, 3, -1.0), *UNUSABLE_RATINGS])).cells

@@ -1,6 +1,10 @@
 """Ranked, diversified, filled and published lists on small rows."""
 
+import random
+from collections import Counter
+
 from cotaste import Recommender
+from cotaste.serving.allocation import allocate_offers
 from cotaste.serving.diversity import diversify
 from cotaste.serving.fallback import fill_with_popular
 from cotaste.serving.publication import watchable_lists
@@ -56,3 +60,19 @@ def test_published_lists_hold_only_available_movies(spark):
     catalogue = [(1, "A", [], True), (2, "B", None, True), (3, "C", [], False), (4, "D", [], None), (6, None, [], True)]
     lists = watchable_lists(recommendations, frame(spark, catalogue, MOVIES))
     assert rows_of(lists) == [(1, [6, 1, 2], [None, "A", "B"], [4.5, 4.0, 4.0])]
+
+
+def test_offers_are_those_of_a_greedy_walk(spark, either_size):
+    draw = random.Random(1)
+    capacities = {item: draw.choice([1, 2, 9]) for item in range(-2, 6)}
+    pairs = [(user, item) for user in range(12) for item in capacities if draw.random() < 0.6]
+    candidates = [(*pair, draw.choice([0.0, 0.5, 0.51, 2.0, draw.random()])) for pair in pairs]
+    per_user, per_item, taken = Counter(), Counter(), []
+    for user, item, score in sorted(candidates, key=lambda row: (-row[2], *row[:2])):
+        if per_user[user] < 3 and per_item[item] < capacities[item]:
+            per_user[user] += 1
+            per_item[item] += 1
+            taken.append((user, item, score))
+    limits = frame(spark, capacities.items(), "item_id bigint, capacity bigint")
+    assert rows_of(allocate_offers(frame(spark, candidates, SCORES), limits)) == sorted(taken)
+    assert rows_of(allocate_offers(frame(spark, [], SCORES), limits)) == []
