@@ -139,8 +139,8 @@ def _bounded_shards(fragments: DataFrame, min_bytes: int) -> DataFrame:
         shards.append(pending.where(~crowded).drop("size"))
         if undecided.where(crowded).isEmpty():
             break
-        recut = pending.where(crowded).withColumn("fragments", _fragments("content", min_bytes, next_share))
-        fragments = _slice_fragments(recut, min_bytes)
+        recut = computed_once(_fragments("content", min_bytes, next_share))
+        fragments = _slice_fragments(pending.where(crowded).withColumn("fragments", recut), min_bytes)
     return reduce(DataFrame.unionByName, shards)
 
 
