@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _SLICE_BYTES = 4 << 20
-_MEMO_BYTES = 48 << 20
+_MEMO_BYTES = 32 << 20
 
 
 def runs_of_size(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
@@ -24,6 +24,7 @@ def text_slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
     for texts in batches:
         for start, stop in runs_of_size(pc.binary_length(texts).to_numpy(), _SLICE_BYTES):
             yield texts[start:stop]
+            pa.default_memory_pool().release_unused()
 
 
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -16,6 +16,7 @@ from cotaste.llm.embedding_dedup import near_duplicate_vectors
 from cotaste.llm.html_extraction import extract_main_text
 from cotaste.llm.jaccard_join import Similarity, near_duplicate_groups
 from cotaste.llm.line_dedup import remove_repeated_lines
+from cotaste.llm.rows import limit_arrow_batches
 from cotaste.llm.sentence_pieces import PieceModel
 from cotaste.llm.starter_findings import starter_findings
 from cotaste.llm.substring_dedup import remove_repeats
@@ -28,7 +29,7 @@ TOXIC_SCORE = 0.7
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether the rules that are certified for its language keep it."""
-    verdicts = quality.judge(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    verdicts = quality.judge(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
     statistics = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
     return verdicts.select("doc_id", *statistics, "base_failed", "kept", failed_rules)
@@ -36,7 +37,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
-    return packing_manifest(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return packing_manifest(_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -50,7 +51,7 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when all repeated passages of 200 bytes go, with a digest of the rest."""
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("bigint")
-    return remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), min_bytes=200).select(
+    return remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"), min_bytes=200).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.octet_length("kept")).alias("n_removed"),
@@ -61,7 +62,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that has not seen the labels of the third that is `held_out`."""
-    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
     model = toxicity.train(docs, labels.where(~_is_held_out()))
     scored = docs.select("doc_id", _is_held_out().alias("held_out"), model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
@@ -69,38 +70,43 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redacted_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without its credentials, and how many candidates and secrets it held."""
-    redacted = secret_scan.redact(read_table(spark, data_dir, "documents"), secret_scan.train(starter_findings(spark)))
+    redacted = secret_scan.redact(_table(spark, data_dir, "documents"), secret_scan.train(starter_findings(spark)))
     return redacted.select("doc_id", "n_candidates", "n_secrets", "text")
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of embeddings that are linked by a cosine of 0.9 or more."""
-    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), min_cosine=0.9)
+    return near_duplicate_vectors(_table(spark, data_dir, "embeddings"), min_cosine=0.9)
 
 
 def shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents that are linked by a Jaccard similarity of 85% or more on four-word shingles."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(shingle_words=4, percent=85))
+    return near_duplicate_groups(_table(spark, data_dir, "documents"), Similarity(shingle_words=4, percent=85))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page."""
-    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    extracted = extract_main_text(_table(spark, data_dir, "pages"))
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_template_subtrees")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that came before, exactly or within two edits."""
-    return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return remove_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
     model = PieceModel.load(_tokenizer_file(tokenizer_dir, "piece_bpe_32k.model"))
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", model.encode("text").alias("encoded"))
+    encoded = _table(spark, data_dir, "documents").select("doc_id", model.encode("text").alias("encoded"))
     return encoded.select("doc_id", "encoded.*", F.size("encoded.ids").cast("bigint").alias("n_tokens"))
 
 
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    limit_arrow_batches(spark)
+    return read_table(spark, data_dir, name)
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
 

@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotaste.sources.scratch import size_of, store
 
 WORD = r"[^\x20\x09-\x0D]+"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session hand Python 8 MB at a time, unless it sets a size of its own.
+
+    At Spark's 64 MB, the copies of one batch of texts take up most of the memory that an executor leaves to Python.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
 
 
 def readable(text: Column | str) -> Column:

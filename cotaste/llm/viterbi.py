@@ -8,7 +8,7 @@ its piece may follow the one before, and minus infinity if not, and the single f
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
@@ -46,8 +46,6 @@ class Segmenter:
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._texts = {piece_id: piece for piece, (piece_id, _) in vocabulary.pieces.items()}
-        self._ranks = {piece: score for piece, (_, score) in vocabulary.pieces.items()}
         self._longest = max(map(len, vocabulary.pieces))
         ids, scores = (np.array(values) for values in zip(*vocabulary.pieces.values()))
         self._scores = np.full(vocabulary.size + 1, -np.inf)
@@ -66,7 +64,7 @@ class Segmenter:
         for piece in vocabulary.pieces:
             for pair in pairwise(piece.encode()):
                 self._inseparable[pair] = True
-        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._survives_merging)
+        self._may_follow = _merge_test(vocabulary)
 
     def word_starts(self, data: np.ndarray) -> np.ndarray:
         """Marks the UTF-8 bytes that no piece joins to the byte before, where every path has a border."""
@@ -126,18 +124,6 @@ class Segmenter:
         scores[pieces[:, 0] == _NONE, 0] = self._unknown_score
         return scores
 
-    def _survives_merging(self, pair: int) -> bool:
-        """Whether merging the characters of two pieces, best and then leftmost merge first, gives those pieces."""
-        expected = [self._texts[piece] for piece in divmod(pair, self._vocabulary.size) if piece != _NONE]
-        symbols = list("".join(expected))
-        while len(symbols) > 1:
-            ranks = [self._ranks.get(left + right, -np.inf) for left, right in pairwise(symbols)]
-            if (best := max(ranks)) == -np.inf:
-                break
-            place = ranks.index(best)
-            symbols[place] += symbols.pop(place + 1)
-        return symbols == expected
-
     def _spell_unknown(self, pieces: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a path's steps, with unknown characters spelled out, and the number of ids of each step."""
         counts, unknown = np.ones(len(pieces), np.int64), pieces == _NONE
@@ -150,5 +136,28 @@ class Segmenter:
         return ids, counts
 
 
+def _merge_test(vocabulary: Vocabulary) -> Callable[[int], bool]:
+    """Whether merging the characters of two pieces, best and then leftmost merge first, gives those pieces.
+
+    A pair is given as the first id times the size of the vocabulary, plus the second id.
+    """
+    texts = {piece_id: piece for piece, (piece_id, _) in vocabulary.pieces.items()}
+    scores = {piece: score for piece, (_, score) in vocabulary.pieces.items()}
+
+    @lru_cache(_REMEMBERED_PAIRS)
+    def survives_merging(pair: int) -> bool:
+        expected = [texts[piece] for piece in divmod(pair, vocabulary.size) if piece != _NONE]
+        symbols = list("".join(expected))
+        while len(symbols) > 1:
+            ranks = [scores.get(left + right, -np.inf) for left, right in pairwise(symbols)]
+            if (best := max(ranks)) == -np.inf:
+                break
+            place = ranks.index(best)
+            symbols[place] += symbols.pop(place + 1)
+        return symbols == expected
+
+    return survives_merging
+
+
 def _extended(hashes: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return (hashes + codes + np.uint64(1)) * _BASE
