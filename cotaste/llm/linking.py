@@ -1,10 +1,11 @@
 """From the buckets of a similarity index to verified links and connected groups, without listing pairs.
 
 An index says which rows may be similar: a row that *probes* a bucket meets the rows that are *listed* in it.
-Rows that meet the same smallest id are put into blocks of bounded size, so a cluster of near copies travels
-together. Two blocks form a *tile*, which receives only those rows that meet a row of the other block. A task
-compares a tile as one matrix, and reports for each row only its number of links and one row that it is connected
-to. Each pair belongs to a single tile, so no link is counted twice, and a huge cluster is spread over many tasks.
+Rows that lead to the same smallest id share a *home*, so a cluster of near copies travels together, and a large home
+is cut into blocks of bounded size. Two blocks form a *tile*, which across homes receives only the rows that meet the
+other home. A task compares a tile as one matrix, and reports for each row only its number of links and one row that
+it is connected to. Each pair belongs to a single tile, so no link is counted twice, and a huge cluster is spread
+over many tasks.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from cotaste.operators.skew import measured_join, skew_join
 from cotaste.settings import TILE_SIZE, task_count
 from cotaste.sources.scratch import size_of, store, stored_result
 
+_HOPS = 3
+
 # Takes the payloads of two sets of rows and says, as a boolean matrix, which pairs are linked.
 Comparison = Callable[[pa.Array, pa.Array], np.ndarray]
 
@@ -75,27 +78,40 @@ def with_groups(rows: DataFrame, copies: DataFrame, links: DataFrame) -> DataFra
 
 @stored_result
 def _seats(postings: DataFrame, rows: DataFrame) -> DataFrame:
-    """(id, block, other_block): each row's block, once for every block in which it meets a row."""
+    """(id, block, other_block): each row's block, beside every block of its own home and of the homes that it meets."""
     buckets = postings.groupBy("bucket").agg(
         F.min("id").alias("lead"), F.expr("min(id) < max(id) AND any(listed) AND any(probing) AS live")
     )
     live = store(skew_join(postings, store(buckets.where("live").drop("live")), ["bucket"]))
+    homes = _homes(live, rows)
 
-    homes = store(live.groupBy("id").agg(F.min("lead").alias("home")).join(rows.select("id", "weight"), "id"))
-    parts = homes.groupBy("home").agg(F.ceil(F.sum("weight") / TILE_SIZE.get(rows.sparkSession)).alias("parts"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("id"), "parts"))
-    blocks = skew_join(homes, store(parts.where("parts > 1")), ["home"], "left").select("id", block.alias("block"))
-
-    placed = measured_join(live, store(blocks), ["id"])
-    met = placed.groupBy("bucket", F.col("block").alias("other_block")).agg(
-        F.bool_or("listed").alias("other_listed"),
-        F.bool_or("probing").alias("other_probing"),
-        F.expr("if(min(id) = max(id), min(id), NULL) AS only_id"),
+    placed = measured_join(live, homes, ["id"])
+    met = placed.groupBy("bucket", F.col("home").alias("other_home")).agg(
+        F.bool_or("listed").alias("other_listed"), F.bool_or("probing").alias("other_probing")
     )
-    meetings = skew_join(placed, store(met), ["bucket"]).where(
-        "(probing AND other_listed OR listed AND other_probing) AND NOT id <=> only_id"
+    abroad = skew_join(placed, store(met), ["bucket"]).where(
+        "home != other_home AND (probing AND other_listed OR listed AND other_probing)"
     )
-    return meetings.select("id", "block", "other_block").distinct()
+    at_home = homes.selectExpr("id", "home", "home AS other_home")
+    visits = store(at_home.unionByName(abroad.select(*at_home.columns).distinct()))
+
+    loads = homes.groupBy("home").agg(F.ceil(F.sum("weight") / TILE_SIZE.get(rows.sparkSession)).alias("parts"))
+    large = store(loads.where("parts > 1"))
+    sized = skew_join(visits, large, ["home"], "left")
+    sized = skew_join(sized, large.toDF("other_home", "other_parts"), ["other_home"], "left")
+    seats = sized.withColumn("other_part", F.expr("explode(sequence(0L, nvl(other_parts, 1) - 1))"))
+    return seats.selectExpr(
+        "id", "xxhash64(home, pmod(xxhash64(id), nvl(parts, 1)))", "xxhash64(other_home, other_part)"
+    ).toDF("id", "block", "other_block")
+
+
+def _homes(postings: DataFrame, rows: DataFrame) -> DataFrame:
+    """(id, home, weight), where the home is reached by a few steps from a row to the smallest id that it meets."""
+    steps = store(postings.groupBy(F.col("id").alias("home")).agg(F.min("lead").alias("lead")))
+    homes = steps.toDF("id", "home")
+    for _ in range(_HOPS - 1):
+        homes = skew_join(homes, steps, ["home"]).selectExpr("id", "lead AS home")
+    return store(measured_join(homes, rows.select("id", "weight"), ["id"]))
 
 
 def _compare_tiles(compare: Comparison, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,12 +120,13 @@ def _compare_tiles(compare: Comparison, batches: Iterator[pa.RecordBatch]) -> It
         payload, roots, n_links = batch["payload"], np.arange(len(batch)), np.zeros(len(batch), np.int64)
         for start, stop in pairwise(edges.tolist()):
             middle = start + np.count_nonzero(block[start:stop] == low[start])
-            if low[start] == high[start]:
-                left = right = slice(start, stop)
-                linked = np.triu(compare(payload[left], payload[right]), 1)
-            else:
-                left, right = slice(start, middle), slice(middle, stop)
-                linked = compare(payload[left], payload[right])
+            is_diagonal = low[start] == high[start]
+            left, right = slice(start, middle), slice(start if is_diagonal else middle, stop)
+            if stop - start < 2 or middle == start or right.start == stop:
+                continue
+            linked = compare(payload[left], payload[right])
+            if is_diagonal:
+                linked = np.triu(linked, 1)
             if linked.any():
                 n_links[left] += linked @ copies[right]
                 n_links[right] += copies[left] @ linked
