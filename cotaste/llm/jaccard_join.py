@@ -39,11 +39,15 @@ from cotaste.sources.scratch import store, stored_result
 # The largest set size of each band.
 _BAND_TOPS = [int(8 * 1.5**band) for band in range(50)]
 _SHINGLES_PER_WEIGHT = 256
+# Most lists name the same few neighbours again and again, but that of an empty subset names only strangers.
+_STRANGER_COST = 64
 _SLICE_BYTES = 1 << 20
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 _SUBSETS = "id bigint, n_shingles bigint, digest binary, band int, listed boolean, units int, subsets array<bigint>"
-_VARIANTS = "id bigint, band int, listed boolean, spare_units int, segment int, signature bigint, whole boolean"
+_VARIANTS = (
+    "id bigint, band int, listed boolean, spare_units int, segment int, signature bigint, whole boolean, empty boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -139,7 +143,8 @@ def _postings(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
     lookups = live.selectExpr("*", "explode(if(whole, array(1, 2), array(2))) AS unit").selectExpr(
         *("id", "band", "spare_units", "segment", "unit"),
         "xxhash64(signature, unit = 1 OR NOT whole) AS bucket",
-        "CASE WHEN unit = 1 THEN subsets - int(listed) WHEN whole THEN deletions ELSE subsets END AS cost",
+        "CASE WHEN unit = 1 THEN subsets - int(listed) WHEN whole THEN deletions ELSE subsets END "
+        f"* if(empty, {_STRANGER_COST}, 1) AS cost",
     )
     by_set = lookups.where("cost > 0").repartition("id").sortWithinPartitions("id", "band")
     probes = by_set.mapInArrow(_allocate, "bucket bigint, id bigint")
@@ -211,8 +216,10 @@ def _list_variants(similarity: Similarity, batches: Iterator[pa.RecordBatch]) ->
                 segments, subsets = _partition(shingles, band, width)
                 signatures = np.append(subsets, subsets[segments] - shingles).view(np.int64)
                 numbers = np.append(np.arange(width), segments).astype(np.int32)
-                variants.append((numbers, signatures, np.arange(len(numbers)) < width))
-        lengths = [len(numbers) for numbers, _, _ in variants]
+                sizes = np.bincount(segments, minlength=width)
+                is_empty = np.append(sizes == 0, sizes[segments] == 1)
+                variants.append((numbers, signatures, np.arange(len(numbers)) < width, is_empty))
+        lengths = [len(numbers) for numbers, *_ in variants]
         types = (np.int64, np.int32, bool, np.int32)
         columns = [np.repeat(np.array(values, kind), lengths) for values, kind in zip(zip(*visits), types)]
         names = [field.split()[0] for field in _VARIANTS.split(",")]
