@@ -6,7 +6,7 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cotaste.settings import BROADCAST_BYTES, MAX_TASKS, ROWS_PER_SALT
@@ -119,6 +119,22 @@ def measured_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: s
     return rows.join(F.broadcast(table) if fits_broadcast(table) else table, list(keys), how)
 
 
+def with_key_totals(rows: DataFrame, keys: Sequence[str], /, **totals: Column) -> DataFrame:
+    """Add to each row aggregate functions over all rows of its key, which may not be null.
+
+    Where most keys are rare, grouping and joining back would shuffle the rows twice, and a window does it once.
+    The rows of hot keys stay where they are: their totals, of which there are `MAX_HOT_KEYS` at most, are broadcast.
+    """
+    windows = {name: total.over(Window.partitionBy(*keys)) for name, total in totals.items()}
+    hot_keys = HotKeys.of(rows, keys).salts
+    if hot_keys is None:
+        return rows.withColumns(windows)
+    rare, hot = (rows.join(hot_keys, list(keys), how) for how in ("left_anti", "left_semi"))
+    hot_totals = hot.groupBy(*keys).agg(*[total.alias(name) for name, total in totals.items()])
+    totalled = rare.withColumns(windows).unionByName(hot.join(F.broadcast(hot_totals), list(keys)))
+    return totalled.select(*rows.columns, *totals)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table against the broadcast limit."""
     return size_of(table).bytes <= BROADCAST_BYTES.get(table.sparkSession)

@@ -10,7 +10,7 @@ from cotaste.functions.numbers import fraction_sort_keys
 from cotaste.operators.product import SparseProduct
 from cotaste.operators.ranking import top_k, with_position
 from cotaste.operators.ratings import rating_cells
-from cotaste.operators.skew import fits_broadcast, skew_join, star_join
+from cotaste.operators.skew import fits_broadcast, skew_join, star_join, with_key_totals
 from cotaste.operators.tiles import ascending_pairs_within, pack, pairs_within
 from cotaste.sources.scratch import store
 from tests.support import DATED_RATINGS, at, frame, plan_of, rows_of, session_conf
@@ -125,3 +125,9 @@ def test_an_owner_with_few_rows_but_many_terms_is_heavy(spark):
     right = store(spark.range(150).selectExpr("id AS item_id", "id % 3 AS via"))
     with session_conf(spark, UNMERGED_TASKS | {settings.ROWS_PER_TASK.key: "100"}):
         assert "Union" in plan_of(SparseProduct(left, right, "via").aggregate("user_id", [], F.sum("via")))
+
+
+def test_key_totals_are_the_same_for_hot_and_rare_keys(spark, either_size):
+    rows = [(value, 0 if value < 40 else value // 2) for value in range(61)]
+    totalled = with_key_totals(frame(spark, rows, "value int, key int"), ["key"], total=F.sum("value"))
+    assert rows_of(totalled) == [(value, key, sum(v for v, k in rows if k == key)) for value, key in rows]
