@@ -33,7 +33,7 @@ from xxhash import xxh3_64_intdigest
 from cotaste.llm.batches import ranges, runs_of_size, whole_groups
 from cotaste.llm.linking import find_copies, originals, verify_candidates, with_groups
 from cotaste.llm.rows import carry, one_row_per_id, readable, restore
-from cotaste.operators.skew import measured_join, skew_join
+from cotaste.operators.skew import measured_join, with_key_totals
 from cotaste.sources.scratch import store, stored_result
 
 # The largest set size of each band.
@@ -44,7 +44,7 @@ _STRANGER_COST = 64
 _SLICE_BYTES = 1 << 20
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
-_SUBSETS = "id bigint, n_shingles bigint, digest binary, band int, listed boolean, units int, subsets array<bigint>"
+_SUBSETS = "id bigint, n_shingles bigint, digest binary, band int, listed boolean, slack int, subsets array<bigint>"
 _VARIANTS = (
     "id bigint, band int, listed boolean, spare_units int, segment int, signature bigint, whole boolean, empty boolean"
 )
@@ -95,7 +95,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = DEFAULT_SIMI
     texts = keyed.select(F.col("doc_id").cast("bigint").alias("id"), readable("text").alias("text"))
     subsets = store(texts.mapInArrow(partial(_list_subsets, similarity), _SUBSETS))
     copies = find_copies(subsets.where("listed"))
-    unsettled = store(measured_join(texts, _unsettled(originals(subsets, copies)), ["id"]))
+    distinct = originals(subsets.where("n_shingles > 0"), copies)
+    unsettled = store(measured_join(texts, _unsettled(distinct), ["id"]))
 
     weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT)
     payloads = unsettled.select("id", "copies", weight.alias("weight"), F.col("text").alias("payload"))
@@ -112,17 +113,14 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
 
 
 def _unsettled(subsets: DataFrame) -> DataFrame:
-    """(id, n_shingles, copies, bands): the bands in which a set has too few subsets that no other set shares."""
-    owned = (
-        subsets.select("id", "band", F.explode("subsets").alias("signature"))
-        .groupBy("signature")
-        .agg(F.min("id").alias("id"), F.min("band").alias("band"), F.count("*").alias("sets"))
-        .where("sets = 1")
-        .groupBy("id", "band")
-        .agg(F.count("*").alias("free_units"))
-    )
-    visits = subsets.where("n_shingles > 0").drop("subsets").join(owned, ["id", "band"], "left")
-    open_visits = visits.where("zeroifnull(free_units) < units")
+    """(id, n_shingles, copies, bands): the bands in which a set has too few subsets that no other set shares.
+
+    `slack` is how many it can afford to share. Only the shared ones, which are few, travel back to their sets.
+    """
+    signatures = subsets.select("id", "band", F.explode("subsets").alias("signature"))
+    shared = with_key_totals(signatures, ["signature"], sets=F.count("*")).where("sets > 1")
+    counts = shared.groupBy("id", "band").agg(F.count("*").alias("shared"))
+    open_visits = subsets.drop("subsets").join(counts, ["id", "band"]).where("shared > slack")
     return store(open_visits.groupBy("id", "n_shingles", "copies").agg(F.collect_list("band").alias("bands")))
 
 
@@ -130,13 +128,16 @@ def _unsettled(subsets: DataFrame) -> DataFrame:
 def _postings(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
     """(bucket, id, listed, probing): the index, and the lookups that the allocation chose."""
     variants = store(unsettled.select("id", "text", "bands").mapInArrow(partial(_list_variants, similarity), _VARIANTS))
-    lists = variants.groupBy("signature").agg(
-        F.expr("count_if(listed AND whole) AS subsets"),
-        F.expr("count_if(listed AND NOT whole) AS deletions"),
-        # A deletion is only ever compared with a whole subset, and most equal none.
-        F.expr("any(whole) AND count(*) > 1 AS live"),
+    counted = with_key_totals(
+        variants,
+        ["signature"],
+        subsets=F.count_if(F.expr("listed AND whole")),
+        deletions=F.count_if(F.expr("listed AND NOT whole")),
+        any_whole=F.max("whole"),
+        sets=F.count("*"),
     )
-    live = store(skew_join(variants, store(lists.where("live").drop("live")), ["signature"]))
+    # A deletion is only ever compared with a whole subset, and most equal none.
+    live = store(counted.where("any_whole AND sets > 1").drop("any_whole", "sets"))
     index = live.where("listed").select(F.xxhash64("signature", "whole").alias("bucket"), "id")
 
     # Unit 1 looks a subset up among subsets. Unit 2 looks it up among deletions, and its deletions among subsets.
@@ -186,7 +187,7 @@ def _list_subsets(similarity: Similarity, batches: Iterator[pa.RecordBatch]) ->
             "digest": pa.binary(),
             "band": pa.int32(),
             "listed": pa.bool_(),
-            "units": pa.int32(),
+            "slack": pa.int32(),
             "subsets": pa.list_(pa.int64()),
         }
     )
@@ -199,7 +200,7 @@ def _list_subsets(similarity: Similarity, batches: Iterator[pa.RecordBatch]) ->
             for band in bands:
                 units = similarity.units(size, band, larger_partners=True)
                 subsets = _partition(shingles, band, similarity.segments(band))[1].view(np.int64)
-                rows.append((document["id"], size, digest, band, band == bands[-1], units, subsets))
+                rows.append((document["id"], size, digest, band, band == bands[-1], len(subsets) - units, subsets))
         yield pa.record_batch(list(zip(*rows)), schema)
 
 
