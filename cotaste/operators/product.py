@@ -43,7 +43,7 @@ class SparseProduct:
         """One row per matching left and right row, spread evenly over tasks."""
         if self._broadcasts:
             return self._expand(self._left.repartition(self._tasks, *self._left.columns))
-        return self._expand(self._beside_tiles())
+        return self._expand(_columnar(self._beside_tiles()))
 
     def aggregate(
         self, owner: str, keys: Sequence[str], *aggregates: Column, at_least: tuple[str, str] | None = None
@@ -51,12 +51,12 @@ class SparseProduct:
         """Group the terms by `owner`, a column of the left side, and by further `keys`.
 
         `at_least` names a right and a left column. Terms in which the first is less than the second are
-        dropped before they are shuffled or summed.
+        dropped before they are shuffled or summed. The right one serves only for that.
         """
 
         def summed(rows: DataFrame) -> DataFrame:
             terms = self._expand(rows)
-            if at_least:
+            if at_least and self._broadcasts:
                 terms = terms.where(" >= ".join(at_least))
             return terms.groupBy(owner, *keys).agg(*aggregates)
 
@@ -65,7 +65,7 @@ class SparseProduct:
 
         rows = self._left
         if not self._broadcasts:
-            rows = _thinned(self._beside_tiles(), *at_least) if at_least else self._beside_tiles()
+            rows = _thinned(self._beside_tiles(), *at_least) if at_least else _columnar(self._beside_tiles())
         heavy_owners = self._heavy_owners(owner)
         if heavy_owners is None:
             return summed_at_owner(rows)
@@ -96,7 +96,9 @@ class SparseProduct:
     def _expand(self, rows: DataFrame) -> DataFrame:
         if self._broadcasts:
             return rows.join(F.broadcast(self._right), self._via)
-        return rows.select("*", F.inline("entries")).drop("entries")
+        names = rows.schema["entries"].dataType.names
+        zipped = F.arrays_zip(*[F.col("entries")[name] for name in names])
+        return rows.select("*", F.inline(zipped).alias(*names)).drop("entries")
 
 
 def _measure(left: DataFrame, right: DataFrame, via: str) -> tuple[DataFrame, _Sizes]:
@@ -115,7 +117,13 @@ def _measure(left: DataFrame, right: DataFrame, via: str) -> tuple[DataFrame, _S
     return stored, _Sizes(**{name: value or 0 for name, value in measured.items()})
 
 
+def _columnar(tiled: DataFrame, without: str | None = None) -> DataFrame:
+    """Turn `entries` into one array per field, which spares the shuffle 16 bytes of header for every term."""
+    names = [name for name in tiled.schema["entries"].dataType.elementType.names if name != without]
+    return tiled.withColumn("entries", F.struct(*[F.col("entries")[name].alias(name) for name in names]))
+
+
 def _thinned(tiled: DataFrame, value: str, floor: str) -> DataFrame:
-    """Drop entries below the floor, and rows left without any."""
+    """The `_columnar` entries whose value reaches the floor, without that value. Rows left without any go."""
     kept = F.filter("entries", lambda entry: entry[value] >= F.col(floor))
-    return tiled.withColumn("entries", computed_once(kept)).where(F.array_size("entries") > 0)
+    return _columnar(tiled.withColumn("entries", computed_once(kept)).where(F.array_size("entries") > 0), value)

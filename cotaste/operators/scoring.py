@@ -74,10 +74,11 @@ def dot_products(cells: DataFrame, matrix: DataFrame, *extras: Column) -> DataFr
     `dot` is in thousandths. `rated` is read off the diagonal, which spares a join of all scores with the
     cells. `extras` are further aggregates over the terms. Columns that describe a matrix row are kept.
     """
-    row_columns = [name for name in matrix.columns if name not in ("other_item_id", "cooc", "row_norm")]
-    return SparseProduct(rating_vectors(cells), matrix, "other_item_id").aggregate(
+    # Spark cannot prune a column once it is packed into arrays.
+    needed = matrix.drop("row_norm")
+    return SparseProduct(rating_vectors(cells), needed, "other_item_id").aggregate(
         "user_id",
-        row_columns,
+        needed.drop("other_item_id", "cooc").columns,
         F.sum(term_value()).alias("dot"),
         F.max(F.col("item_id") == F.col("other_item_id")).alias("rated"),
         *extras,

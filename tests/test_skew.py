@@ -131,3 +131,12 @@ def test_key_totals_are_the_same_for_hot_and_rare_keys(spark, either_size):
     rows = [(value, 0 if value < 40 else value // 2) for value in range(61)]
     totalled = with_key_totals(frame(spark, rows, "value int, key int"), ["key"], total=F.sum("value"))
     assert rows_of(totalled) == [(value, key, sum(v for v, k in rows if k == key)) for value, key in rows]
+
+
+def test_terms_below_their_floor_are_left_out(spark, either_size):
+    left = store(spark.range(24).selectExpr("id % 6 AS user_id", "id DIV 6 AS via", "id % 6 * 3 AS floor"))
+    right = store(spark.range(28).selectExpr("id % 7 AS item_id", "id DIV 7 AS via", "nullif(id % 11, 4) AS value"))
+    product = SparseProduct(left, right, "via")
+    sums = product.aggregate("user_id", ["item_id"], F.sum("via"), at_least=("value", "floor"))
+    terms = left.join(right, "via").where("value >= floor")
+    assert rows_of(sums) == rows_of(terms.groupBy("user_id", "item_id").agg(F.sum("via")))
