@@ -4,8 +4,8 @@ A sentence is as toxic as its worst word, so it is learned as a bag of words (MI
 worst word of a toxic sentence must lie on one side of the margin, and every word of a clean one on the other.
 The margins of a text's three worst words then become a probability, by a logistic fit to the labelled texts.
 
-Disguises are met in two ways. Marks within a word and spaces between its single letters are dropped, and the
-kernel skips letters that were put in.
+The kernel skips letters that were put in, and spaces between single letters are dropped. A token with digits or
+marks scores as the worst of its readings: without them, with look-alikes as letters, and cut into words at them.
 """
 
 from __future__ import annotations
@@ -41,6 +41,8 @@ _MIN_LIFT = 20
 # A longer run of letters is scored in windows of this length that overlap by half.
 _LONGEST_WORD = 24
 _SPELLED_OUT_LETTERS = 4
+# Digits and marks that are written in place of letters.
+_LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
 _WORST_WORDS = 3
 _CLEAN_MARGIN = -1.0
 
@@ -176,8 +178,9 @@ def _worst_margins(text: Column | str, svm: WordSvm) -> Column:
         slot_weights = svm.slot_weights()
 
         def token_margins(tokens: pa.Array) -> pa.Array:
-            words, owners = _plain_words(tokens)
-            return pa.array(_maxima(svm.margins(words, slot_weights), owners, len(tokens)))
+            readings, owners = _readings(tokens)
+            words, from_readings = _plain_words(readings)
+            return pa.array(_maxima(svm.margins(words, slot_weights), owners[from_readings], len(tokens)))
 
         memo = WordMemo(token_margins)
         for texts in text_slices(batches):
@@ -279,6 +282,21 @@ def _plain_words(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.append(ordinary, long[pc.list_parent_indices(windows).to_numpy()])
 
 
+def _readings(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The tokens, then what those with letters and marks may also stand for, and the token of each reading."""
+    trimmed = pc.ascii_rtrim(tokens, " \n.,!")
+    places = np.flatnonzero(pc.invert(pc.utf8_is_alpha(trimmed)))
+    places = places[np.flatnonzero(pc.match_substring_regex(trimmed.take(places), r"\pL"))]
+    respelled = marked = trimmed.take(places)
+    for sign, letter in _LOOK_ALIKES.items():
+        respelled = pc.replace_substring(respelled, sign, letter)
+    changed = np.flatnonzero(pc.not_equal(marked, respelled))
+    joined = np.flatnonzero(pc.match_substring_regex(marked, r"\pL\PL+\pL"))
+    parts = pc.split_pattern_regex(marked.take(joined), r"\PL+")
+    owners = [np.arange(len(tokens)), places[changed], np.repeat(places[joined], np.diff(parts.offsets))]
+    return pa.concat_arrays([tokens, respelled.take(changed), parts.flatten()]), np.concatenate(owners)
+
+
 def _maxima(values: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
     maxima = np.full(count, -np.inf)
     np.maximum.at(maxima, groups, values)

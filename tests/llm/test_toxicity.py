@@ -45,8 +45,9 @@ def test_disguised_insults_are_caught_anywhere_in_a_text(spark):
     model = toxicity.train(docs, frame(spark, labels, LABELS))
 
     toxic = ["NITWIT!", "you n.i.t.w.i.t", "so d i m w i t t e d", "dolt3hood", "clodxpoll", "dimmwitted"]
+    toxic += ["n1tw!t", "cl0dp0ll!", "banerikosu,nitwit/zuyaphvean", "banerikosu\u00a0dolthood\u2014zuyaphvean"]
     toxic.append(f"{prose(draw, 100_000)} clodpoll")
-    clean = [None, "", " \n", "123 ...", "é", prose(draw, 20_000), "ba" * 50_000]
+    clean = [None, "", " \n", "123 ...", "é", "b4ne,k0su", "ri@ko.example", prose(draw, 20_000), "ba" * 50_000]
     scored = frame(spark, enumerate(toxic + clean), TEXTS).select("doc_id", model.score("text").alias("score"))
     scores = [score for _, score in rows_of(scored)]
     assert all(0.7 <= score <= 1 for score in scores[: len(toxic)]), scores
