@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import json
-import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,12 +21,15 @@ from cotaste.llm.rows import readable
 ID_BYTES = 4
 
 # Latin letters after an optional space are always a single pre-token, so they can go straight to the model.
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
 # Byte-level vocabularies spell visible bytes as themselves, and the others as the code points from 256 on.
 _HIDDEN_BYTES = {byte: 256 + place for place, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 _BYTES = np.arange(256)
+_SPELLINGS = pa.array([chr(_HIDDEN_BYTES.get(byte, byte)) for byte in range(256)], pa.large_string())
 _IS_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
+# After the byte C3, these complete the letters from À to ÿ, which leaves out × and ÷.
+_COMPLETES_LETTER = ~np.isin(_BYTES, [0x97, 0xB7])
 _ENDS_LETTERS = (_BYTES < 128) & ~_IS_LETTER
 # White space beyond ASCII starts with one of these four bytes.
 _STARTS_NO_SPACE = (_BYTES > 32) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
@@ -48,7 +51,7 @@ def token_ids(text: Column | str, tokenizer_path: str) -> Column:
         word_ids = WordMemo(partial(_encode_words, tokenizer))
         for texts in text_slices(batches):
             data, offsets = raw_bytes(texts)
-            words, edges = split_at(data, offsets, _pre_token_starts(data))
+            words, edges = split_at(data, offsets, _pre_token_starts(data, offsets))
             ids = join_lists(word_ids(words), edges)
             buffers = [None, pa.py_buffer(ids.offsets.to_numpy() * ID_BYTES), pa.py_buffer(ids.values.to_numpy())]
             yield pa.Array.from_buffers(pa.binary(), len(ids), buffers)
@@ -64,20 +67,43 @@ def _require_byte_level(definition: dict) -> None:
         raise ValueError("expected a byte-level BPE tokenizer without normalizer, prefix space, truncation or padding")
 
 
-def _pre_token_starts(data: np.ndarray) -> np.ndarray:
+def _pre_token_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Places where a pre-token is certain to start, so that cutting there changes no id."""
     starts = np.zeros(len(data), bool)
-    starts[:-1] = (data[:-1] == ord(" ")) & _STARTS_NO_SPACE[data[1:]]
-    starts[1:] |= _IS_LETTER[data[:-1]] & _ENDS_LETTERS[data[1:]]
+    before_word, after_letters = _STARTS_NO_SPACE[data[1:]], _ENDS_LETTERS[data[1:]]
+    starts[:-1] = (data[:-1] == ord(" ")) & before_word
+    starts[1:] |= _IS_LETTER[data[:-1]] & after_letters
+    accented = np.flatnonzero(data[:-2] == 0xC3) + 1
+    starts[accented + 1] |= _COMPLETES_LETTER[data[accented]] & after_letters[accented]
+    # Unlike a space, the line feed before a word is a pre-token of its own.
+    line_feeds = np.flatnonzero((data[:-1] == ord("\n")) & before_word)
+    starts[line_feeds] = starts[line_feeds + 1] = True
+    # The word that follows a text's last byte belongs to the next text.
+    starts[offsets[offsets > 0] - 1] = False
     return starts
 
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
-    merge = tokenizer.model.tokenize
-
-    def encode(word: str) -> list[int]:
-        if _PLAIN_WORD.fullmatch(word):
-            return [token.id for token in merge(word.encode().decode("latin-1").translate(_HIDDEN_BYTES))]
-        return tokenizer.encode(word, add_special_tokens=False).ids
-
-    return pa.array(map(encode, words.to_pylist()), pa.list_(pa.uint32()), size=len(words))
+    """The ids of each word. Only those that may hold several pre-tokens take the long way through the tokenizer."""
+    is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+    plain, mixed = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+    merged = map(tokenizer.model.tokenize, _spelled(words.take(plain)))
+    plain_ids = _id_lists([token.id for token in tokens] for tokens in merged)
+    encode = partial(tokenizer.encode, add_special_tokens=False)
+    mixed_ids = _id_lists(encode(word).ids for word in words.take(mixed).to_pylist())
+    return pa.concat_arrays([plain_ids, mixed_ids]).take(np.argsort(np.append(plain, mixed), kind="stable"))
+
+
+def _spelled(words: pa.Array) -> np.ndarray:
+    """The words as the vocabulary writes them, with one character for each byte."""
+    data, offsets = raw_bytes(words)
+    characters = pa.LargeListArray.from_arrays(offsets, _SPELLINGS.take(data))
+    return pc.binary_join(characters, pa.scalar("", pa.large_string())).to_numpy(zero_copy_only=False)
+
+
+def _id_lists(lists: Iterable[list[int]]) -> pa.ListArray:
+    ids, offsets = [], [0]
+    for word_ids in lists:
+        ids += word_ids
+        offsets.append(len(ids))
+    return pa.ListArray.from_arrays(np.array(offsets, np.int32), np.array(ids, np.uint32))

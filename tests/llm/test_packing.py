@@ -55,8 +55,9 @@ def test_the_plan_for_a_trillion_pieces_is_short_and_uses_each_once():
 
 def test_word_by_word_ids_equal_those_of_whole_texts(spark, byte_bpe, encode):
     draw = random.Random(1)
-    parts = [*" \n\t\r  　\x85'.,1²éß×中😀\x00", "  ", "the", "'s", "'ll", "I", "<|endoftext|>"]
-    texts = [None, "", "x" * 20_000, *("".join(draw.choices(parts, k=40)) for _ in range(300))]
+    parts = [*" \n\t\r  　\x85'.,1²éßÿ×÷中😀\x00", "  ", "the", "'s", "'ll", "I", "<|endoftext|>"]
+    texts = [None, "", "x" * 20_000, "ends in blank lines\n\n", "starts with a word"]
+    texts += ["".join(draw.choices(parts, k=40)) for _ in range(3_000)]
     found = rows_of(frame(spark, enumerate(texts), TEXTS).select("doc_id", token_ids("text", byte_bpe)))
     assert [unpacked(ids) for _, ids in found] == list(map(encode, texts))
     with pytest.raises(ValueError, match="byte-level"):
