@@ -4,6 +4,7 @@ Equal lines are first merged by fingerprint. The distinct ones meet in a segment
 al., 2011): cut into `max_edits` + 1 segments, a line has one that a similar line holds unchanged, at nearly the
 same place. Each line is indexed under its segments, and probes with the few substrings that could be a segment of
 a line of each length within reach. Lines that meet are compared by the banded bit-parallel edit distance.
+Lines that are long enough for a limit above `max_edits` meet in `long_lines`.
 
 Everything is DataFrame functions. Only hashes are shuffled, until it is known which lines meet another.
 """
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cotaste.functions.evaluation_order import computed_once
 from cotaste.llm.edit_distance import SKETCH_BITS_PER_EDIT, banded_distance, pair_sketch
+from cotaste.llm.long_lines import similar_long_lines, widest_limit
 from cotaste.llm.rows import WORD, carry, fingerprint, one_row_per_id, restore
 from cotaste.operators.skew import measured_join, skew_join
 from cotaste.settings import TILE_SIZE, task_count
@@ -23,21 +25,23 @@ from cotaste.sources.scratch import size_of, store, stored_result
 _PLACE = ["doc_id", "line_no"]
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20, edit_percent: int = 0) -> DataFrame:
     """Remove from `text` each line for which an equal or similar line comes earlier, by doc_id and then position.
 
     Lines end at line feeds. Two are similar if both have `min_chars` code points or more and `max_edits` or fewer
-    insertions, deletions and replacements lie between them. The earlier line counts even if it goes itself. Lines
-    without a word always stay. Adds `n_lines`, `n_equal_lines` and `n_similar_lines`, in place of any columns of
-    the same name; other columns are kept.
+    insertions, deletions and replacements lie between them, or `edit_percent` of the longer one's length if that is
+    more. The earlier line counts even if it goes itself. Lines without a word always stay. Adds `n_lines`,
+    `n_equal_lines` and `n_similar_lines`, in place of any columns of the same name; other columns are kept.
 
     A null text stays null and has no lines. A document that loses all its lines stays, with an empty text. Ids
     are first made a key by `one_row_per_id`. An empty table gives no rows.
     """
     if min_chars <= max_edits:
         raise ValueError("min_chars must exceed max_edits, so that no segment is empty")
+    if not 0 <= edit_percent <= 50:
+        raise ValueError("edit_percent must lie between 0 and 50, so that no segment is empty")
     carried = carry(one_row_per_id(docs, "doc_id", "text"), "doc_id")
-    verdicts = _kept_lines(carried.select("doc_id", "row.text"), max_edits, min_chars)
+    verdicts = _kept_lines(carried.select("doc_id", "row.text"), max_edits, min_chars, edit_percent)
     judged = (
         measured_join(carried, verdicts, ["doc_id"], "left")
         .withColumn("lines", computed_once(F.split("row.text", "\n")))
@@ -54,10 +58,14 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int =
 
 
 @stored_result
-def _kept_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def _kept_lines(docs: DataFrame, max_edits: int, min_chars: int, edit_percent: int) -> DataFrame:
     """(doc_id, kept, similar): the numbers of the lines that stay, and how many go for being similar."""
-    distinct = store(_first_occurrences(docs, max_edits, min_chars))
+    distinct = store(_first_occurrences(docs, max_edits, min_chars, edit_percent))
     similar = _similar_to_earlier(_candidates(docs, distinct, max_edits), max_edits)
+    if edit_percent:
+        long = distinct.where(F.col("comparable") & (widest_limit(edit_percent) > max_edits))
+        found = similar_long_lines(_with_lines(docs, long), edit_percent, max_edits + 1)
+        similar = store(similar.unionByName(found.withColumn("similar", F.lit(True))).distinct())
     return (
         measured_join(distinct.select(*_PLACE), similar, _PLACE, "left")
         .groupBy("doc_id")
@@ -68,13 +76,27 @@ def _kept_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     )
 
 
-def _first_occurrences(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """(doc_id, line_no, keys) of each line that equals no earlier one. Every line without a word is such a line."""
+@stored_result
+def _with_lines(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """(doc_id, line_no, line, n_chars) of the lines at the given places."""
+    wanted = store(places.groupBy("doc_id").agg(F.collect_list("line_no").alias("wanted")))
+    texts = measured_join(docs, wanted, ["doc_id"]).withColumn("lines", computed_once(F.split("text", "\n")))
+    lines = texts.selectExpr("doc_id", "inline(transform(wanted, at -> struct(at AS line_no, lines[at] AS line)))")
+    return lines.withColumn("n_chars", F.length("line").cast("bigint"))
+
+
+def _first_occurrences(docs: DataFrame, max_edits: int, min_chars: int, edit_percent: int) -> DataFrame:
+    """(doc_id, line_no, n_chars, comparable, keys) of each line that equals no earlier one.
+
+    Every line without a word is such a line. Only those whose own limit is `max_edits` have keys.
+    """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.withColumns({"has_word": F.col("line").rlike(WORD), "n_chars": F.length("line").cast("bigint")})
-    keys = F.when(F.col("has_word") & (F.col("n_chars") >= min_chars), _segment_keys(max_edits))
+    lines = lines.withColumn("comparable", F.col("has_word") & (F.col("n_chars") >= min_chars))
+    keys = F.when(F.expr(f"comparable AND n_chars * {edit_percent} DIV 100 <= {max_edits}"), _segment_keys(max_edits))
     identity = fingerprint("line", F.when(~F.col("has_word"), F.struct(*_PLACE)))
-    keyed = lines.select(identity.alias("identity"), F.struct(*_PLACE, keys.alias("keys")).alias("occurrence"))
+    occurrence = F.struct(*_PLACE, "n_chars", "comparable", keys.alias("keys"))
+    keyed = lines.select(identity.alias("identity"), occurrence.alias("occurrence"))
     return keyed.groupBy("identity.high", "identity.low").agg(F.min("occurrence").alias("first")).select("first.*")
 
 

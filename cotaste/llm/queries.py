@@ -25,6 +25,7 @@ from cotaste.sources.tables import read_table
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT_ID = 1
 TOXIC_SCORE = 0.7
+LINE_EDIT_PERCENT = 5
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +92,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that came before, exactly or within two edits."""
-    return remove_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    """Each document's text without the lines that came before, exactly or within two edits or 5% of their length."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_lines(docs, edit_percent=LINE_EDIT_PERCENT)
 
 
 def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -82,12 +82,15 @@ def edit_distance(first: str, second: str) -> int:
     return row[-1]
 
 
-def without_repeated_lines(texts: Mapping[int, str | None], max_edits: int, min_chars: int) -> dict[int, str | None]:
+def without_repeated_lines(
+    texts: Mapping[int, str | None], max_edits: int, min_chars: int, edit_percent: int = 0
+) -> dict[int, str | None]:
     earlier, results = [], {}
 
     def repeats(line: str, other: str) -> bool:
-        comparable = min(len(line), len(other)) >= min_chars and abs(len(line) - len(other)) <= max_edits
-        return line == other or (comparable and edit_distance(line, other) <= max_edits)
+        limit = max(max_edits, max(len(line), len(other)) * edit_percent // 100)
+        comparable = min(len(line), len(other)) >= min_chars and abs(len(line) - len(other)) <= limit
+        return line == other or (comparable and edit_distance(line, other) <= limit)
 
     for doc_id, text in sorted(texts.items()):
         kept = []

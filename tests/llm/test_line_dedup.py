@@ -5,6 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
+from cotaste.llm import queries
 from cotaste.llm.edit_distance import SKETCH_BITS_PER_EDIT, banded_distance, pair_sketch
 from cotaste.llm.line_dedup import remove_repeated_lines
 from tests.llm import brute_force
@@ -58,5 +60,38 @@ def test_long_lines_are_compared_to_their_ends_and_removals_are_counted(spark):
     ]
 
 
+@pytest.mark.parametrize(("percent", "either_size"), [(5, "small"), (10, "huge")], indirect=["either_size"])
+def test_the_limit_grows_with_the_longer_line(spark, percent, either_size):
+    draw = random.Random(percent)
+    lines = ["".join(draw.choices(ALPHABET, k=length)) for length in (29, 40, 58, 60, 79, 120)] + ["ab" * 45]
+    variants = ["".join(mutated(draw, draw.choice(lines), draw.randrange(9), ALPHABET)) for _ in range(90)]
+    texts = {doc_id: "\n".join(variants[doc_id::30]) for doc_id in range(30)} | {50: None, 51: " " * 90, 52: " " * 91}
+    result = remove_repeated_lines(odd_table(spark, texts), edit_percent=percent)
+    assert dict(rows_of(result.select("doc_id", "text"))) == brute_force.without_repeated_lines(texts, 2, 20, percent)
+
+
+def test_evenly_spread_edits_count_up_to_the_limit_and_no_further(spark):
+    draw, cases = random.Random(2), []
+    for length in [*range(57, 500, 3), 640, 5_000]:
+        for filler, excess in [("", 0), ("#", 0), ("", 1), ("#", 1)]:
+            line, edits = prose(draw, length)[:length], length // 20 + excess
+            places = {step * (length // (edits + 1)) + 3 for step in draw.sample(range(edits + 1), edits)}
+            edited = "".join(filler if at in places else character for at, character in enumerate(line))
+            cases.append(("\n".join(draw.sample([line, edited], 2)), 1 - excess))
+    result = remove_repeated_lines(frame(spark, enumerate(text for text, _ in cases), TEXTS), edit_percent=5)
+    assert rows_of(result.select("doc_id", "n_similar_lines")) == list(enumerate(similar for _, similar in cases))
+
+
+def test_a_near_copy_with_single_words_replaced_loses_all_its_lines(spark, tmp_path):
+    # The text and its altered copy are made up for the test.
+    draw = random.Random(3)
+    halves = [(prose(draw, words), prose(draw, words)) for words in (15, 20, 60, 300)]
+    texts = ["\n".join(f"{start} {word} {end}" for start, end in halves) for word in ("and", "which")]
+    docs = frame(spark, enumerate(texts), TEXTS)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(queries.deduplicated_lines(spark, str(tmp_path))) == [(0, texts[0], 4, 0, 0), (1, "", 4, 0, 4)]
+    assert rows_of(corpus_pipeline.deduplicate_lines(spark, docs, str(tmp_path))) == [(0, texts[0])]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(remove_repeated_lines(frame(spark, [], TEXTS))) == []
