@@ -30,13 +30,15 @@ _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 class TemplateRule:
     """A subtree is template if it stands on `min_pages` or more of a host's pages, and on `min_share` of them.
 
-    Within an element that the page marks as its article, it takes `min_share_in_article`: a paragraph that many
-    articles quote is still their text. Pages with the same main text count once, so copies make no template.
+    From `min_pages_at_any_share` on, the share does not matter, since a large host may have many layouts.
+    Within an element that the page marks as its article, it always takes `min_share_in_article`: a paragraph that
+    many articles quote is still their text. Pages with the same main text count once, so copies make no template.
     """
 
     min_pages: int = 5
     min_share: float = 0.4
     min_share_in_article: float = 0.9
+    min_pages_at_any_share: int = 50
 
 
 DEFAULT_RULE = TemplateRule()
@@ -68,8 +70,9 @@ def template_subtrees(pages: DataFrame, rule: TemplateRule = DEFAULT_RULE) -> Da
     host_sizes = store(outlines.groupBy("host").agg(F.count_distinct("content").alias("host_pages")))
     counts = subtrees.groupBy("host", "subtree").agg(F.count_distinct("content").alias("pages"))
     recurring = skew_join(counts.where(F.col("pages") >= rule.min_pages), host_sizes, ["host"], costly_rows=True)
-    shares = recurring.select("host", "subtree", (F.col("pages") / F.col("host_pages")).alias("share"))
-    matches = skew_join(subtrees, store(shares.where(F.col("share") >= rule.min_share)), ["host", "subtree"])
+    shares = recurring.select("host", "subtree", "pages", (F.col("pages") / F.col("host_pages")).alias("share"))
+    is_template = (F.col("share") >= rule.min_share) | (F.col("pages") >= rule.min_pages_at_any_share)
+    matches = skew_join(subtrees, store(shares.where(is_template).drop("pages")), ["host", "subtree"])
     return matches.groupBy("page_id").agg(
         F.collect_list("subtree").alias("template"),
         F.collect_list(F.when(F.col("share") >= rule.min_share_in_article, F.col("subtree"))).alias("site_wide"),

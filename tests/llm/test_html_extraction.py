@@ -52,5 +52,13 @@ def test_what_recurs_on_a_host_goes_and_copies_and_quotes_stay(spark, either_siz
     assert rows_of(extract_main_text(pages).select("page_id", "text", "row")) == expected
 
 
+def test_each_layout_of_a_large_host_loses_its_unmarked_footer(spark):
+    cases = [(f"<div><p>Story {n}</p></div><div>Desk {n % 4}, Main Street</div>", f"Story {n}") for n in range(200)]
+    cases += [(f"<article><p>Tale {n}</p><p>A saying</p></article>", f"Tale {n} A saying") for n in range(60)]
+    cases += [(f"<p>Note {n}</p><p>A rarer quote</p>", f"Note {n} A rarer quote") for n in range(49)] * 2
+    pages = frame(spark, [(page_id, "http://a.example/", html) for page_id, (html, _) in enumerate(cases)], PAGES)
+    assert rows_of(extract_main_text(pages).select("page_id", "text")) == list(enumerate(text for _, text in cases))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(extract_main_text(frame(spark, [], PAGES))) == []
