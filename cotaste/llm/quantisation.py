@@ -65,6 +65,9 @@ def fit_index(sample: np.ndarray, key_bits: int, probes: int, min_cosine: float,
 
     Those pairs are made by turning vectors away from themselves until the cosine is exactly `min_cosine`. Half of
     the sample, which needs two vectors, is held out for that: a code flatters the vectors that it was learned on.
+
+    The recall must hold for two kinds of turns: in any direction, and along the differences between vectors. The
+    code is blind to most of the first kind in a wide vector, while the second falls on its principal directions.
     """
     random = np.random.default_rng(0)
     units, held_out = unit_vectors(sample[::2]), unit_vectors(sample[1::2])
@@ -74,7 +77,12 @@ def fit_index(sample: np.ndarray, key_bits: int, probes: int, min_cosine: float,
     principal = np.linalg.eigh(centred.T @ centred)[1][:, -_BITS_PER_ROTATION:]
 
     trials = held_out[random.integers(len(held_out), size=2_000)]
-    partners = _turned(trials, min_cosine, random)
+    even = random.standard_normal(trials.shape)
+    ends = [half[random.integers(len(half), size=len(trials))] for half in (units, held_out)]
+    # A trace of even noise gives a direction also where a difference is zero or parallel to its trial.
+    directions = np.vstack([even, ends[0] - ends[1] + 1e-9 * even])
+    trials = np.vstack([trials, trials])
+    partners = _turned(trials, min_cosine, directions)
     projection, found, tested = np.empty((units.shape[1], 0)), np.zeros(len(trials), bool), 0
     while tested < _MAX_TABLES:
         # Few dimensions have few good rotations, which would come up again and again. Later ones stay random.
@@ -84,14 +92,13 @@ def fit_index(sample: np.ndarray, key_bits: int, probes: int, min_cosine: float,
         first, second = untested.keys(trials), untested.keys(partners)
         for meets in ((first == second[..., :1]) | (second == first[..., :1])).any(axis=2).T:
             found, tested = found | meets, tested + 1
-            if found.mean() >= recall:
+            if found.reshape(2, -1).mean(axis=1).min() >= recall:
                 return MultiIndex(centre, projection[:, : tested * key_bits], key_bits, probes)
     raise ConvergenceError(f"{_MAX_TABLES} tables do not reach a recall of {recall} at a cosine of {min_cosine}")
 
 
-def _turned(units: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:
+def _turned(units: np.ndarray, cosine: float, directions: np.ndarray) -> np.ndarray:
     if units.shape[1] == 1:
         return units
-    noise = random.standard_normal(units.shape)
-    sideways = unit_vectors(noise - units * (noise * units).sum(axis=1, keepdims=True))
+    sideways = unit_vectors(directions - units * (directions * units).sum(axis=1, keepdims=True))
     return cosine * units + np.sqrt(1 - cosine**2) * sideways

@@ -36,6 +36,19 @@ def test_pairs_just_above_the_limit_are_found_and_none_below_it(spark):
     assert (links <= true_links).all() and links.sum() >= 0.95 * true_links.sum()
 
 
+def test_the_recall_holds_for_wide_vectors_with_uneven_variance(spark):
+    random = np.random.default_rng(3)
+    first, noise = random.standard_normal((2, 1_500, 384)) * np.where(np.arange(384) < 64, 1, 0.02)
+    first = unit_vectors(first)
+    sideways = unit_vectors(noise - first * (noise * first).sum(axis=1, keepdims=True))
+    vectors = np.vstack([first, 0.901 * first + math.sqrt(1 - 0.901**2) * sideways]).astype(np.float32)
+    units = unit_vectors(vectors.astype(np.float64))
+    true_links = (units @ units.T >= 0.9).sum(axis=1) - 1
+    found = rows_of(near_duplicate_vectors(frame(spark, enumerate(vectors.tolist()), VECTORS)))
+    links = np.array([n_links for _, n_links, _, _ in found])
+    assert (links <= true_links).all() and links.sum() >= 0.95 * true_links.sum()
+
+
 def test_crowds_chains_copies_and_odd_vectors(spark, as_if_huge):
     random = np.random.default_rng(2)
     crowd = ([0, 0, 0, 5] + random.standard_normal((40, 4)) / 20).tolist()
