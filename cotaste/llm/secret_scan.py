@@ -21,11 +21,21 @@ from cotaste.sources.scratch import store
 REDACTION = "[SECRET]"
 _CONTEXT_CHARS = 40
 
-# Any value that is assigned with `=` or `:`, and any long run of key characters with a digit or a provider's prefix.
+# Any value of eight characters or more that is assigned with `=` or `:`, up to white space or its closing quote,
+# and any long run of key characters with a digit or a provider's prefix.
 _PROVIDER_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abps]-|[sr]k_live_|sk-|eyJ)"
-_ASSIGNED = r"""(?<=[=:]|[=:][ "']|[=:] ["'])[!#-%*+\-.0-9?A-Z^_a-z~][!#-%*+\-./0-9?A-Z^_a-z~]{7,}+(?<!\.)={0,2}+"""
-_KEY_RUN = rf"(?<![\w+/-])(?=[\w+/-]{{16}})(?=[A-Za-z_+/-]*+\d|{_PROVIDER_PREFIX})[\w+/-]++={{0,2}}+"
-_CANDIDATE = rf"(?:{_KEY_RUN}|{_ASSIGNED})(?![\w+/-])"
+_KEY_RUN = rf"(?<![\w+/-])(?=[\w+/-]{{16}})(?=[A-Za-z_+/-]*+\d|{_PROVIDER_PREFIX})[\w+/-]++={{0,2}}+(?![\w+/-])"
+# A value must not swallow a URL, a provider's key or a named credential, which are judged by themselves.
+_NAMED = r"""[\w-]{0,40}?(?i:pass|pwd|secret|token|key|auth|bearer|credential)[\w-]{0,20}+["']?[=:](?!=)"""
+_NESTED = rf"://|[^\w+/-](?:{_PROVIDER_PREFIX}|{_NAMED})"
+_QUOTED = "|".join(rf"(?<={quote})(?:(?!{_NESTED})(?:\\\S|[^\s{quote}])){{8,}}+(?={quote})" for quote in "\"'")
+# The password in `user:password@host` ends before the host.
+_LOGIN = r"""(?<=:)[^\s"':]{8,}(?=@[\w-]++[.:/]\w)|(?<=://[^\s/:]{0,64}:)[^\s"'/]{8,}(?=@)"""
+# Without quotes, a value also ends at closing punctuation, at a tag and at the next field of a list.
+_END = r"""[.,;:)\]}>`]{1,8}+(?![^\s"'<])|\B["']|["']\B|</|<\w{1,8}/?>|[&;,][\w.-]{1,40}+="""
+_BARE = rf"(?:(?!{_NESTED}|{_END})\S){{8,}}+"
+_ASSIGNED = rf"""(?<=[=:]|[=:][ "']|[=:] ["'])(?![\s=:]|//|{_NAMED})(?:{_QUOTED}|{_LOGIN}|{_BARE})"""
+_CANDIDATE = rf"(?:{_ASSIGNED}|{_KEY_RUN})"
 
 # Words that name a credential, words that name some other opaque value, and words that mark a stand-in.
 _SECRET_WORDS = ("password", "passwd", "pwd", "pass", "secret", "token", "key", "auth", "bearer", "credential")

@@ -65,6 +65,25 @@ def test_secrets_are_redacted_and_false_alarms_are_left(spark, forest):
     assert rows_of(redact(frame(spark, [], FILES), forest)) == []
 
 
+def test_an_assigned_value_is_taken_whole_and_without_what_follows(spark, forest):
+    # These credentials are made up for the test.
+    cases = [
+        ("password=", "hunter2x9k", "."),
+        ("password=", "P@ssw0rd123", ""),
+        ("(password: ", "r7&Kq2(vX9w", "), it said"),
+        ('password="', "@k3;Zq8,x=7.", '"'),
+        ("password=", "Zr8kLq2vXw9T4bN6m@7x", " next"),
+        ("https://a.example/?access_token=", "Zr8kLq2vXw9T", "&page=2"),
+        ("user=jo,password=", "hunter2x9k", ";port=22"),
+        ("env:password=", "hunter2x9k", "</code>"),
+        ('url="mysql://root:', "Zr8k@q2vXw9T", '@localhost"'),
+        ("call=use(", SECRETS[0][1], ")"),
+    ]
+    docs = frame(spark, [(doc_id, "".join(parts), None) for doc_id, parts in enumerate(cases)], FILES)
+    expected = [(doc_id, f"{before}{REDACTION}{after}") for doc_id, (before, _, after) in enumerate(cases)]
+    assert rows_of(redact(docs, forest).select("doc_id", "text")) == expected
+
+
 def test_findings_point_into_their_text_also_in_repeated_rows_without_ids(spark, forest):
     text = "\n".join([*map("".join, SECRETS), *FALSE_ALARMS])
     docs = frame(spark, [(None, text, "web")] * 2, FILES)
