@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +37,9 @@ def near_duplicate_vectors(
     about `recall` of the pairs right at that cosine, and more of the closer ones. It is fitted on at most
     `sample_size` distinct vectors. `component_id` is the smallest vec_id in reach, and that vector is `kept`.
 
-    A vector links with nothing if it is null, empty or zero, holds a null or non-finite component, or differs from
-    the most common length. Equal vectors link with each other. Ids are first made a key by `one_row_per_id`. An
-    empty table gives no rows, and other columns are not read.
+    A vector links with nothing if it is null, empty or zero, or holds a null or non-finite component. Vectors link
+    within their length, and each length has an index and a sample of its own. Equal vectors link with each other.
+    Ids are first made a key by `one_row_per_id`. An empty table gives no rows, and other columns are not read.
     """
     if not 0 < min_cosine <= 1:
         raise ValueError("min_cosine must lie above 0 and be at most 1")
@@ -49,23 +49,27 @@ def near_duplicate_vectors(
     copies = find_copies(usable.select("id", F.expr("concat(xxhash64(payload), ':', xxhash64(1, payload)) AS digest")))
     distinct = store(originals(usable, copies).withColumn("weight", F.lit(1)))
 
-    links = empty_table(rows.sparkSession, "id bigint, root bigint, n_links bigint")
-    if (vectors := size_of(distinct).rows) > 1:
-        sample = distinct.orderBy(F.xxhash64("id")).limit(sample_size).toArrow()["payload"].combine_chunks()
-        key_bits = math.ceil(math.log2(vectors)) + _SPARE_KEY_BITS
+    links = [empty_table(rows.sparkSession, "id bigint, root bigint, n_links bigint")]
+    for vectors in _by_length(distinct):
+        sample = vectors.orderBy(F.xxhash64("id")).limit(sample_size).toArrow()["payload"].combine_chunks()
+        key_bits = math.ceil(math.log2(size_of(vectors).rows)) + _SPARE_KEY_BITS
         index = fit_index(_matrix(sample), key_bits, _PROBES, min_cosine, recall)
-        links = verify_candidates(_postings(distinct, index), distinct, partial(_are_close, min_cosine))
-    return with_groups(rows.select("id"), copies, links).selectExpr(
+        links.append(verify_candidates(_postings(vectors, index), vectors, partial(_are_close, min_cosine)))
+    return with_groups(rows.select("id"), copies, reduce(DataFrame.unionByName, links)).selectExpr(
         "id AS vec_id", "n_links", "component_id", "id = component_id AS kept"
     )
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     finite = F.forall("payload", lambda component: F.abs(component) < float("inf"))
-    sound = rows.where(finite & F.exists("payload", lambda component: component != 0))
-    lengths = sound.groupBy(F.size("payload").alias("length")).count()
-    most_common = lengths.orderBy(F.desc("count"), "length").first()
-    return sound.where(F.size("payload") == most_common.length) if most_common else sound
+    return rows.where(finite & F.exists("payload", lambda component: component != 0))
+
+
+def _by_length(vectors: DataFrame) -> Iterator[DataFrame]:
+    """A stored table for each length that two or more of the stored vectors have."""
+    lengths = vectors.groupBy(F.size("payload")).count().where("count > 1")
+    for length, count in sorted(lengths.collect()):
+        yield vectors if count == size_of(vectors).rows else store(vectors.where(F.size("payload") == length))
 
 
 def _postings(vectors: DataFrame, index: MultiIndex) -> DataFrame:

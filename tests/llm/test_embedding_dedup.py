@@ -63,5 +63,12 @@ def test_crowds_chains_copies_and_odd_vectors(spark, as_if_huge):
     assert rows_of(near_duplicate_vectors(table, recall=0.999)) == expected
 
 
+def test_copies_and_links_are_found_within_every_length(spark):
+    vectors = [*np.eye(6).tolist(), [1, 2, 3], [1, 2, 3], [1, 2, 3.01], [-3, 0, 1], [1, 2], [1, 2], [4], [5], [1] * 9]
+    found = rows_of(near_duplicate_vectors(frame(spark, enumerate(vectors), VECTORS)))
+    groups = [(0, n) for n in range(6)] + [(2, 6)] * 3 + [(0, 9)] + [(1, 10)] * 2 + [(1, 12)] * 2 + [(0, 14)]
+    assert found == [(vec_id, links, first, vec_id == first) for vec_id, (links, first) in enumerate(groups)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(near_duplicate_vectors(frame(spark, [], VECTORS))) == []
