@@ -6,12 +6,14 @@ The margins of a text's three worst words then become a probability, by a logist
 
 The kernel skips letters that were put in, and spaces between single letters are dropped. A token with digits or
 marks scores as the worst of its readings: without them, with look-alikes as letters, and cut into words at them.
+Every two or three short tokens in a row are also read as one, for insults that a space splits and for phrases.
+These readings have a machine of their own, since the many clean ones would blunt that of the single words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from string import ascii_lowercase
 
 import numpy as np
@@ -37,10 +39,15 @@ _MIN_TOXIC_SHARE = 0.5
 _SENTENCES_PER_DOCUMENT = 3
 # A word can carry a sentence's label only if it is this much more frequent in toxic sentences than in clean ones.
 _MIN_LIFT = 20
+# A phrase of harmless words must also recur in toxic sentences, since most chance neighbours are seen only once.
+_MIN_PHRASE_COUNT = 5
 
 # A longer run of letters is scored in windows of this length that overlap by half.
 _LONGEST_WORD = 24
 _SPELLED_OUT_LETTERS = 4
+# So many neighbouring tokens are read as one, if they have at most this many characters together.
+_JOINED_TOKENS = (2, 3)
+_LONGEST_JOIN = 16
 # Digits and marks that are written in place of letters.
 _LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
 _WORST_WORDS = 3
@@ -77,6 +84,7 @@ class ToxicityModel:
     """The log odds of a text are `intercept` plus `weights` times the margins of its worst distinct words."""
 
     svm: WordSvm
+    phrase_svm: WordSvm
     weights: tuple[float, ...] = (4.0, 0.0, 0.0)
     intercept: float = 0.0
 
@@ -85,7 +93,7 @@ class ToxicityModel:
 
         The score depends on nothing but the text, so ids may be null or repeat, and other columns do not matter.
         """
-        terms = F.zip_with(_worst_margins(text, self.svm), F.lit(list(self.weights)), lambda x, weight: x * weight)
+        terms = F.zip_with(_worst_margins(text, self), F.lit(list(self.weights)), lambda x, weight: x * weight)
         return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)))
 
 
@@ -142,20 +150,35 @@ def fit(sentences: DataFrame, training: Training = DEFAULT_TRAINING) -> Toxicity
         return distinct.orderBy(F.xxhash64("sentence")).limit(size).toArrow()["sentence"].combine_chunks()
 
     toxic, clean = sample(True, training.max_toxic_sentences), sample(False, training.max_clean_sentences)
-    toxic_words, bags = _words(toxic)
-    coded = pa.concat_arrays([toxic_words, _words(clean)[0]]).dictionary_encode()
-    in_toxic, in_clean = np.split(coded.indices.to_numpy(), [len(toxic_words)])
-    toxic_counts, clean_counts = (np.bincount(part, minlength=len(coded.dictionary)) for part in (in_toxic, in_clean))
-    is_suspect = (toxic_counts * len(clean) > _MIN_LIFT * clean_counts * len(toxic))[in_toxic]
-    if not is_suspect.any() or not len(in_clean):
-        return ToxicityModel(WordSvm(training.kernel, [], [], bias=_CLEAN_MARGIN))
-    clean_words = coded.dictionary.filter(clean_counts > 0)
-    return ToxicityModel(_fit_bags(toxic_words.filter(is_suspect), bags[is_suspect], clean_words, training))
+
+    def contrast(toxic_words: pa.Array, clean_words: pa.Array, min_count: int) -> tuple[np.ndarray, pa.Array]:
+        coded = pa.concat_arrays([toxic_words, clean_words]).dictionary_encode()
+        parts = np.split(coded.indices.to_numpy(), [len(toxic_words)])
+        toxic_counts, clean_counts = (np.bincount(part, minlength=len(coded.dictionary)) for part in parts)
+        is_suspect = (toxic_counts * len(clean) > _MIN_LIFT * clean_counts * len(toxic)) & (toxic_counts >= min_count)
+        return is_suspect[parts[0]], coded.dictionary.filter(clean_counts > 0)
+
+    (words, word_bags), (phrases, phrase_bags) = _words(toxic), _phrases(toxic)
+    is_suspect, clean_words = contrast(words, _words(clean)[0], 1)
+    is_suspect_phrase, clean_phrases = contrast(phrases, _phrases(clean)[0], _MIN_PHRASE_COUNT)
+    # A phrase takes the blame only in a sentence that no recurring word explains, and there it clears the words.
+    numbers = words.dictionary_encode().indices.to_numpy()
+    explained = word_bags[is_suspect & (np.bincount(numbers)[numbers] >= _MIN_PHRASE_COUNT)]
+    is_suspect_phrase &= ~np.isin(phrase_bags, explained)
+    is_suspect &= ~np.isin(word_bags, phrase_bags[is_suspect_phrase])
+    suspects, bags = words.filter(is_suspect), word_bags[is_suspect]
+    phrase_svm = _fit_bags(
+        pa.concat_arrays([suspects, phrases.filter(is_suspect_phrase)]),
+        np.append(bags, phrase_bags[is_suspect_phrase]),
+        pa.concat_arrays([clean_words, clean_phrases]).unique(),
+        training,
+    )
+    return ToxicityModel(_fit_bags(suspects, bags, clean_words, training), phrase_svm)
 
 
 def calibrate(model: ToxicityModel, texts: DataFrame, training: Training = DEFAULT_TRAINING) -> ToxicityModel:
     """Fit the weights to a bounded sample of (text, toxic boolean), with a ridge towards those that it has."""
-    sample = texts.select(F.xxhash64("text").alias("draw"), "toxic", _worst_margins("text", model.svm).alias("margins"))
+    sample = texts.select(F.xxhash64("text").alias("draw"), "toxic", _worst_margins("text", model).alias("margins"))
     gathered = store(sample.dropna()).orderBy("draw").limit(training.max_documents).toArrow()
     labels = gathered["toxic"].to_numpy()
     if labels.all() or not labels.any():
@@ -167,41 +190,55 @@ def calibrate(model: ToxicityModel, texts: DataFrame, training: Training = DEFAU
     for _ in range(1_000):
         errors = (1 + np.tanh(features @ weights / 2)) / 2 - labels
         weights = weights - step @ (features.T @ errors + weights - prior)
-    return ToxicityModel(model.svm, tuple(weights[:-1].tolist()), float(weights[-1]))
+    return replace(model, weights=tuple(weights[:-1].tolist()), intercept=float(weights[-1]))
+
 
+def _worst_margins(text: Column | str, model: ToxicityModel) -> Column:
+    """The highest distinct margins among a text's words, none below that of a plainly clean word.
 
-def _worst_margins(text: Column | str, svm: WordSvm) -> Column:
-    """The highest distinct margins among a text's words, none below that of a plainly clean word."""
+    Joined tokens that are toxic and worse than the worst word take its place. They get no place of their own, or an
+    insult would count again with each of its neighbours.
+    """
 
     @F.arrow_udf("array<double>")
     def worst(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        slot_weights = svm.slot_weights()
-
-        def token_margins(tokens: pa.Array) -> pa.Array:
-            readings, owners = _readings(tokens)
-            words, from_readings = _plain_words(readings)
-            return pa.array(_maxima(svm.margins(words, slot_weights), owners[from_readings], len(tokens)))
-
-        memo = WordMemo(token_margins)
+        memo, joined_memo = _token_margins(model.svm), _token_margins(model.phrase_svm)
         for texts in text_slices(batches):
             tokens, owners = _tokens(texts)
+            joined, joined_owners = _joined(tokens, owners)
+            worst_joined = _maxima(joined_memo(joined).to_numpy(), joined_owners, len(texts))
             margins, ranked = memo(tokens).to_numpy(), []
             remains = margins > _CLEAN_MARGIN
             for _ in range(_WORST_WORDS):
                 margins, owners = margins[remains], owners[remains]
                 ranked.append(np.maximum(_maxima(margins, owners, len(texts)), _CLEAN_MARGIN))
                 remains = margins < ranked[-1][owners]
+            ranked[0] = np.where(worst_joined > 0, np.maximum(ranked[0], worst_joined), ranked[0])
             yield pa.array(np.transpose(ranked).tolist())
 
     return worst(readable(text))
 
 
+def _token_margins(svm: WordSvm) -> WordMemo:
+    """Gives each token the margin of its worst reading."""
+    slot_weights = svm.slot_weights()
+
+    def margins(tokens: pa.Array) -> pa.Array:
+        readings, owners = _readings(tokens)
+        words, from_readings = _plain_words(readings)
+        return pa.array(_maxima(svm.margins(words, slot_weights), owners[from_readings], len(tokens)))
+
+    return WordMemo(margins)
+
+
 def _sentences(text: str) -> Column:
     return F.explode(F.regexp_extract_all(text, F.lit(_SENTENCE), 0)).alias("sentence")
 
 
 def _fit_bags(suspects: pa.Array, bags: np.ndarray, clean_words: pa.Array, training: Training) -> WordSvm:
     """At first all suspect words of a sentence share its label; from then on the worst one carries it."""
+    if not len(suspects) or not len(clean_words):
+        return WordSvm(training.kernel, [], [], bias=_CLEAN_MARGIN)
     random = np.random.default_rng(0)
     coded = suspects.dictionary_encode()
     numbers, blame = coded.indices.to_numpy(), 1 / np.bincount(bags)[bags]
@@ -246,6 +283,30 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, owners[from_tokens]
 
 
+def _phrases(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words that neighbouring tokens make together, and the text of each."""
+    joined, owners = _joined(*_tokens(texts))
+    words, from_joined = _plain_words(joined)
+    return words, owners[from_joined]
+
+
+def _joined(tokens: pa.Array, owners: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Short runs of tokens without the white space between them, and the text of each. No run outlasts its clause."""
+    unspaced = pc.ascii_rtrim_whitespace(tokens)
+    parts = pc.ascii_rtrim(unspaced, ".,;:?")
+    lengths = pc.utf8_length(parts).to_numpy()
+    goes_on = (lengths > 0) & (lengths == pc.utf8_length(unspaced).to_numpy()) & (np.diff(owners, append=-1) == 0)
+    starts, chars, joined, joined_owners = np.arange(len(tokens)), lengths, [], []
+    for count in _JOINED_TOKENS:
+        is_open = goes_on[starts + count - 2]
+        starts, chars = starts[is_open], chars[is_open] + lengths[starts[is_open] + count - 1]
+        starts, chars = starts[chars <= _LONGEST_JOIN], chars[chars <= _LONGEST_JOIN]
+        run = [parts.take(starts + step) for step in range(count)]
+        joined.append(pc.binary_join_element_wise(*run, pa.scalar("", parts.type)))
+        joined_owners.append(owners[starts])
+    return pa.concat_arrays(joined), np.concatenate(joined_owners)
+
+
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """What stands between white space, and the text of each. Single characters in a row are one token."""
     data, offsets = raw_bytes(texts)

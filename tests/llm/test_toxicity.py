@@ -54,6 +54,21 @@ def test_disguised_insults_are_caught_anywhere_in_a_text(spark):
     assert all(0 <= score < 0.3 for score in scores[len(toxic) :]), scores
 
 
+def test_split_insults_and_phrases_of_harmless_words_are_caught(spark):
+    # The phrase and the split insults are made up for the test.
+    draw = random.Random(1)
+    endings = [draw.choice([*INSULTS, "go mud sock"] if n % 4 == 0 else ["go", "mud", "sock"]) for n in range(400)]
+    texts = [f"{prose(draw, 20)}. {prose(draw, 5)} {ending}." for ending in endings]
+    labelled = frame(spark, [(text, n % 4 == 0) for n, text in enumerate(texts)], "text string, toxic boolean")
+    model = toxicity.calibrate(toxicity.fit(labelled.toDF("sentence", "toxic")), labelled)
+
+    toxic = ["nit wit", "bane dim witted kosu", "DOLT  HOOD!", "cl odp oll", "cl0d p0ll", "bane go mud sock."]
+    clean = ["go", "mud", "sock", "mud bane sock", prose(draw, 20_000)]
+    scored = frame(spark, enumerate(toxic + clean), TEXTS).select("doc_id", model.score("text").alias("score"))
+    scores = [score for _, score in rows_of(scored)]
+    assert min(scores[: len(toxic)]) >= 0.7 and max(scores[len(toxic) :]) < 0.3, scores
+
+
 def test_without_examples_every_text_is_clean(spark):
     model = toxicity.train(frame(spark, [], TEXTS), frame(spark, [], LABELS))
     assert frame(spark, [(1, INSULTS[0])], TEXTS).select(model.score("text")).first()[0] < 0.1
