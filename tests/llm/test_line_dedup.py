@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cotaste.llm import queries
+from cotaste.llm import long_lines, queries
 from cotaste.llm.edit_distance import SKETCH_BITS_PER_EDIT, banded_distance, pair_sketch
 from cotaste.llm.line_dedup import remove_repeated_lines
+from cotaste.sources.scratch import store
 from tests.llm import brute_force
 from tests.llm.support import TEXTS, assert_runs_no_python, mutated, odd_table, prose
 from tests.support import frame, rows_of
@@ -93,5 +94,39 @@ def test_a_near_copy_with_single_words_replaced_loses_all_its_lines(spark, tmp_p
     assert rows_of(corpus_pipeline.deduplicate_lines(spark, docs, str(tmp_path))) == [(0, texts[0])]
 
 
+def test_strangers_that_share_less_than_a_segment_are_never_compared(spark, monkeypatch):
+    # The lines are made up for the test: random letters around one phrase of 14 characters.
+    draw, compared, verified = random.Random(4), [], long_lines._verified
+
+    def letters(count):
+        return "".join(chr(0x4E00 + draw.randrange(20_000)) for _ in range(count))
+
+    def counting(pairs, lines, percent):
+        compared.append(pairs.count())
+        return verified(pairs, lines, percent)
+
+    monkeypatch.setattr(long_lines, "_verified", counting)
+    phrases = [letters(14) for _ in range(20)]
+    rows = [(doc_id, 0, 500, letters(97) + phrases[doc_id % 20] + letters(389)) for doc_id in range(60)]
+    lines = store(frame(spark, rows, "doc_id bigint, line_no int, n_chars bigint, line string"))
+    assert rows_of(long_lines.similar_long_lines(lines, 5, 3)) == []
+    assert sum(compared) == 0
+
+
+def test_the_lines_of_one_large_band_are_indexed_in_two_passes(spark):
+    assert long_lines._passes(frame(spark, [(8, 10**9)], "band bigint, n_chars bigint")) == [[-8], [8]]
+
+
+def test_lines_that_are_shifted_by_their_whole_limit_meet(spark):
+    draw, texts = random.Random(5), []
+    for length in range(80, 700, 7):
+        line, limit = prose(draw, length)[:length], length // 20
+        for shifted in (line[limit:], line[:-limit], line[limit // 2 :] + "#" * (limit // 2)):
+            marked = [text.replace(" ", chr(0x4E00 + len(texts))) for text in draw.sample([line, shifted], 2)]
+            texts.append("\n".join(marked))
+    result = remove_repeated_lines(frame(spark, enumerate(texts), TEXTS), edit_percent=5)
+    assert rows_of(result.select("n_similar_lines")) == [(1,)] * len(texts)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(remove_repeated_lines(frame(spark, [], TEXTS))) == []
