@@ -39,6 +39,8 @@ def spark() -> SparkSession:
             # Calendar logic must follow UTC in any session.
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.ui.showConsoleProgress": "false",
+            # Tests read the metrics of their stages, which Spark would start to forget after the first thousand.
+            "spark.ui.retainedStages": "1000000",
         }
     )
     session.sparkContext.setLogLevel("OFF")

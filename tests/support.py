@@ -92,6 +92,12 @@ def plan_of(table: DataFrame) -> str:
 
 def rows_moved(spark: SparkSession, work: Callable[[], None]) -> tuple[int, int]:
     """The rows that some work reads from files, and those that it writes to files."""
+    stages = stages_of(spark, work)
+    return sum(stage.inputRecords() for stage in stages), sum(stage.outputRecords() for stage in stages)
+
+
+def stages_of(spark: SparkSession, work: Callable[[], None]) -> list:
+    """Spark's metrics of each stage of some work."""
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -101,8 +107,7 @@ def rows_moved(spark: SparkSession, work: Callable[[], None]) -> tuple[int, int]
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
     stage_ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    stages = [statuses.lastStageAttempt(stage_id) for stage_id in stage_ids]
-    return sum(stage.inputRecords() for stage in stages), sum(stage.outputRecords() for stage in stages)
+    return [statuses.lastStageAttempt(stage_id) for stage_id in stage_ids]
 
 
 @contextmanager
