@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cotaste.llm import long_lines, queries
-from cotaste.llm.edit_distance import SKETCH_BITS_PER_EDIT, banded_distance, pair_sketch
+from cotaste.llm.edit_distance import SKETCH_BITS_PER_EDIT, WORDS_PER_EDIT, banded_distance, pair_sketch, unshared_words
 from cotaste.llm.line_dedup import remove_repeated_lines
 from cotaste.sources.scratch import store
 from tests.llm import brute_force
@@ -128,5 +128,15 @@ def test_lines_that_are_shifted_by_their_whole_limit_meet(spark):
     assert rows_of(result.select("n_similar_lines")) == [(1,)] * len(texts)
 
 
+def test_unshared_words_bound_the_distance(spark):
+    draw = random.Random(6)
+    texts = ["".join(draw.choices(ALPHABET, k=draw.choice([0, 1, 4, 12, 90]))) for _ in range(400)]
+    pairs = [(text, "".join(mutated(draw, text, draw.randrange(4), ALPHABET))) for text in texts] + [("a b", "ab")]
+    table = frame(spark, pairs, "one string, other string")
+    found = rows_of(table.withColumn("words", unshared_words(F.col("one"), F.col("other"))))
+    assert all(words <= WORDS_PER_EDIT * brute_force.edit_distance(one, other) for one, other, words in found)
+    assert ("a b", "ab", WORDS_PER_EDIT) in found
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(remove_repeated_lines(frame(spark, [], TEXTS))) == []
