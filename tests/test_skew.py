@@ -13,7 +13,7 @@ from cotaste.operators.ratings import rating_cells
 from cotaste.operators.skew import fits_broadcast, skew_join, star_join, with_key_totals
 from cotaste.operators.tiles import ascending_pairs_within, pack, pairs_within
 from cotaste.sources.scratch import store
-from tests.support import DATED_RATINGS, at, frame, plan_of, rows_of, session_conf
+from tests.support import DATED_RATINGS, at, frame, plan_of, rows_of, session_conf, stages_of
 
 UNMERGED_TASKS = {
     settings.BROADCAST_BYTES.key: "0",
@@ -140,3 +140,14 @@ def test_terms_below_their_floor_are_left_out(spark, either_size):
     sums = product.aggregate("user_id", ["item_id"], F.sum("via"), at_least=("value", "floor"))
     terms = left.join(right, "via").where("value >= floor")
     assert rows_of(sums) == rows_of(terms.groupBy("user_id", "item_id").agg(F.sum("via")))
+
+
+def test_owners_with_the_same_columns_share_one_copy_of_them(spark):
+    left = store(spark.range(5_000).selectExpr("id DIV 5 AS user_id", "id % 200 AS via"))
+    right = store(spark.range(2_000).selectExpr("id DIV 50 * 10 + id % 10 AS item_id", "id DIV 10 AS via"))
+    found = []
+    with session_conf(spark, {settings.BROADCAST_BYTES.key: "40000"}):
+        sums = SparseProduct(left, right, "via").aggregate("user_id", ["item_id"], F.sum("via"))
+        stages = stages_of(spark, lambda: found.extend(rows_of(sums)))
+    assert found == rows_of(left.join(right, "via").groupBy("user_id", "item_id").agg(F.sum("via")))
+    assert max(stages, key=lambda stage: stage.stageId()).shuffleReadRecords() == 200
