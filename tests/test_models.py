@@ -7,17 +7,19 @@ from functools import partial
 import numpy as np
 import pytest
 
-from cotaste import Recommender
+from cotaste import Recommender, settings
 from cotaste.models.biases import BiasModel
 from cotaste.models.implicit_factors import ImplicitFactorModel, embed_items
 from cotaste.models.item_weights import learn_item_weights
 from cotaste.models.rating_factors import RatingFactorModel
 from cotaste.models.reranker import Reranker
+from cotaste.models.retrieval import best_dot_products
 from cotaste.models.segments import segment_users
 from cotaste.queries import models
 from cotaste.queries.common_sql import FROM_RATINGS, SCORED_TRAINING, statement
+from cotaste.sources.scratch import store
 from tests import brute_force
-from tests.support import DATED_RATINGS, MOVIES, UNUSABLE_RATINGS, at, connect, frame, rows_of
+from tests.support import DATED_RATINGS, MOVIES, UNUSABLE_RATINGS, at, connect, frame, rows_of, session_conf, stages_of
 
 
 def held_out_rows(database, select):
@@ -133,6 +135,27 @@ def test_implicit_lists_end_when_items_run_out(spark):
     assert {user: sorted(items) for user, items in lists.items()} == {1: [3], 2: [1, 2]}
 
 
+def test_a_search_is_exact_and_sends_on_only_the_best_of_many_equal_items(spark):
+    draw = np.random.default_rng(0)
+    users = np.vstack([draw.integers(-9, 10, (40, 4)), np.zeros((60, 4))])
+    items = draw.integers(-9, 10, (2_000, 4)) + draw.integers(2, size=(2_000, 4)) / 2**30
+    excluded, expected = [], []
+    for user, affinities in enumerate(users @ items.T):
+        first, *best = np.argsort(-affinities, kind="stable")[:4].tolist()
+        excluded.append((user, first))
+        expected += [(user, rank, item, affinities[item]) for rank, item in enumerate(best, 1)]
+    sides = [
+        store(frame(spark, enumerate(vectors.tolist()), f"{key} bigint, factors array<double>"))
+        for key, vectors in (("user_id", users), ("item_id", items))
+    ]
+    rated, found = frame(spark, excluded, "user_id bigint, item_id bigint"), []
+    limits = {settings.VECTORS_PER_BLOCK.key: "700", settings.BROADCAST_BYTES.key: "0"}
+    with session_conf(spark, limits | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        stages = stages_of(spark, lambda: found.extend(rows_of(best_dot_products(*sides, 4, rated, 3))))
+    assert found == expected
+    assert max(stage.shuffleWriteRecords() for stage in stages) < 10_000
+
+
 def test_the_learned_order_beats_the_raw_score(spark, data_dir):
     assert_reranker_beats_the_raw_score(spark, data_dir)
 
