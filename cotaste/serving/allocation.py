@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from cotaste.operators.ranking import top_k, with_position
 from cotaste.operators.ratings import PAIR
-from cotaste.operators.skew import choose_join
-from cotaste.sources.scratch import store, stored_result
+from cotaste.operators.skew import measured_join, skew_join
+from cotaste.sources.scratch import RollingStore, size_of, store, stored_result
 
+_CLEARS_BAR = "last_score IS NULL OR score > last_score OR score = last_score AND user_id <= last_user_id"
 
+
+@stored_result
 def allocate_offers(candidates: DataFrame, capacities: DataFrame, per_user: int = 3) -> DataFrame:
     """The rows of (user_id, item_id, score) that are taken by falling score, each if it still fits.
 
@@ -18,28 +21,40 @@ def allocate_offers(candidates: DataFrame, capacities: DataFrame, per_user: int
 
     That greedy walk is sequential, but deferred acceptance reaches the same result in parallel (Khan et al., 2016).
     Each user asks for their best candidates that clear their item's bar. A full item raises its bar to the last
-    request that it can hold. Only the bars are carried from pass to pass, until no item is asked for too often.
+    request that it can hold. Then only the users who were turned away ask anew, and only the items that they ask for
+    rank their requests again, until nobody is turned away.
     """
     candidates, capacities = store(candidates.select(*PAIR, "score")), store(capacities)
-    by_item = choose_join(candidates, capacities.selectExpr("item_id", "0d", "0L", "false"), ["item_id"])
-    eligible = candidates
+
+    def best(eligible: DataFrame) -> DataFrame:
+        ranked = top_k(eligible, ["user_id"], [F.desc("score"), "item_id"], per_user)
+        return ranked.select(*PAIR, "score", F.lit(True).alias("is_new"))
+
+    request_steps, bar_steps = RollingStore(), RollingStore()
+    requests, bars = best(candidates), None
     while True:
-        requests = top_k(eligible, ["user_id"], [F.desc("score"), "item_id"], per_user).select(*PAIR, "score")
-        bars = _bars(requests, capacities)
-        if bars.where("overbooked").isEmpty():
-            return requests
-        eligible = by_item.join(candidates, bars, "left").where(
-            "last_score IS NULL OR score > last_score OR score = last_score AND user_id <= last_user_id"
-        )
+        requests, _ = request_steps.advance(requests)
+        asked = store(requests.where("is_new").select("item_id").distinct())
+        contested = skew_join(requests.drop("is_new"), asked, ["item_id"], "left_semi")
+        raised = _bars(contested, capacities)
+        refused = skew_join(contested, raised, ["item_id"]).where(f"NOT ({_CLEARS_BAR})")
+        turned_away = store(refused.select("user_id").distinct())
+        if not size_of(turned_away).rows:
+            return requests.select(*PAIR, "score")
+
+        unchanged = raised.limit(0) if bars is None else measured_join(bars, asked, ["item_id"], "left_anti")
+        bars, _ = bar_steps.advance(unchanged.unionByName(raised))
+        choices = skew_join(candidates, turned_away, ["user_id"], "left_semi")
+        renewed = best(skew_join(choices, bars, ["item_id"], "left").where(_CLEARS_BAR))
+        standing = measured_join(requests, turned_away, ["user_id"], "left_anti")
+        requests = standing.withColumn("is_new", F.lit(False)).unionByName(renewed)
 
 
 @stored_result
 def _bars(requests: DataFrame, capacities: DataFrame) -> DataFrame:
-    """(item_id, last_score, last_user_id, overbooked) of the full items. One sort over all tasks ranks the requests."""
+    """(item_id, last_score, last_user_id) of the full items. One sort over all tasks ranks the requests."""
     ranked = with_position(requests, ["item_id", F.desc("score"), "user_id"])
     demand = ranked.groupBy("item_id").agg(F.min("position").alias("first"), F.count("*").alias("requests"))
     full = demand.join(capacities, "item_id").where("requests >= capacity")
-    last_held = full.selectExpr("first + capacity - 1 AS position", "requests > capacity AS overbooked")
-    return ranked.join(last_held, "position").selectExpr(
-        "item_id", "score AS last_score", "user_id AS last_user_id", "overbooked"
-    )
+    last_held = ranked.join(full.selectExpr("first + capacity - 1 AS position"), "position")
+    return last_held.selectExpr("item_id", "score AS last_score", "user_id AS last_user_id")

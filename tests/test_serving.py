@@ -10,7 +10,7 @@ from cotaste.serving.fallback import fill_with_popular
 from cotaste.serving.publication import watchable_lists
 from cotaste.serving.rankings import suggest_from_histories
 from tests import brute_force
-from tests.support import MATRIX, MOVIES, SCORES, UNUSABLE_RATINGS, awkward_ratings, frame, rows_of
+from tests.support import MATRIX, MOVIES, SCORES, UNUSABLE_RATINGS, awkward_ratings, frame, rows_of, stages_of
 
 
 def by_falling_score(scores, user):
@@ -76,3 +76,14 @@ def test_offers_are_those_of_a_greedy_walk(spark, either_size):
     limits = frame(spark, capacities.items(), "item_id bigint, capacity bigint")
     assert rows_of(allocate_offers(frame(spark, candidates, SCORES), limits)) == sorted(taken)
     assert rows_of(allocate_offers(frame(spark, [], SCORES), limits)) == []
+
+
+def test_users_whose_offers_stand_are_not_ranked_again(spark):
+    content = [(user, user, 1.0) for user in range(100, 5_100)]
+    rivals = [(user, item, 9.0 - item) for user in range(5) for item in range(5)]
+    candidates = frame(spark, rivals + content + [(user, -n, 0.5) for user, *_ in content for n in (1, 2)], SCORES)
+    limits = spark.range(-2, 5_100).selectExpr("id AS item_id", "1L AS capacity")
+    found = []
+    stages = stages_of(spark, lambda: found.extend(rows_of(allocate_offers(candidates, limits, per_user=1))))
+    assert found == [(user, user, 9.0 - user) for user in range(5)] + content
+    assert sum(stage.outputRecords() for stage in stages if stage.shuffleReadRecords() >= 5_000) < 4 * 5_000
