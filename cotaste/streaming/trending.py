@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cotaste.functions.times import micros, utc_date
 from cotaste.operators.ranking import top_k
 from cotaste.operators.ratings import PAIR, dated_ratings
+from cotaste.settings import task_count
 from cotaste.sources.paths import child
 from cotaste.sources.tables import read_batches, replace_batch
 from cotaste.sources.versioned import MergeTable, TableLayout
@@ -67,20 +68,36 @@ class TrendingItems(StreamJob):
         return read_batches(self.spark, child(self.path, "too_late"), schema)
 
     def _new_raters(self, batch_id: int) -> DataFrame:
-        """Per window and item, the users of this batch who were not counted there before."""
+        """Per window and item, the users of this batch who were not counted there before.
+
+        A visit counts in many windows, so the number of tasks follows the visits. An item's users are counted in
+        several lanes first, which spreads a hit over the tasks.
+        """
         visits = self._visits.batch(batch_id)
-        memberships = self._memberships(visits)
+        tasks = task_count(self.spark, visits.count() * self._window_days)
+        marked = visits.withColumn("is_new", F.lit(True))
         if not self._visits.is_first(batch_id):
             offsets = F.explode(F.sequence(F.lit(1 - self._window_days), F.lit(self._window_days - 1)))
             nearby = visits.withColumn("offset", offsets).select(*PAIR, F.date_add("day", "offset").alias("day"))
             earlier = self._visits.read(batch_id - 1, within=nearby.distinct())
-            memberships = memberships.join(self._memberships(earlier), memberships.columns, "left_anti")
-        return memberships.groupBy("window_start", "item_id").agg(F.count("*").alias("raters"))
-
-    def _memberships(self, visits: DataFrame) -> DataFrame:
-        """Each (user_id, item_id, window_start) once: a visit opens the windows that its pair's last did not."""
-        previous_day = F.lag("day").over(Window.partitionBy(*PAIR).orderBy("day"))
-        first_start = F.greatest(F.date_sub("day", self._window_days - 1), F.date_add(previous_day, 1))
-        spans = visits.withColumn("first_start", first_start)
-        offsets = spans.withColumn("offset", F.explode(F.sequence(F.lit(0), F.datediff("day", "first_start"))))
-        return offsets.select(*PAIR, F.date_add("first_start", "offset").alias("window_start"))
+            marked = marked.unionByName(earlier.withColumn("is_new", F.lit(False)))
+        laned = marked.withColumn("lane", F.pmod(F.xxhash64("user_id"), F.lit(tasks)))
+        opened = self._opened_windows(laned.repartition(tasks, "item_id", "lane"))
+        parts = opened.groupBy(*_COUNTS.keys, "lane").count().repartition(tasks, *_COUNTS.keys)
+        return parts.groupBy(*_COUNTS.keys).agg(F.sum("count").alias("raters"))
+
+    def _opened_windows(self, visits: DataFrame) -> DataFrame:
+        """A row for each window in which a new visit is its pair's first, and no older batch has one of that pair."""
+        by_day = Window.partitionBy("item_id", "lane", "user_id").orderBy("day", "is_new")
+        backwards = Window.partitionBy("item_id", "lane", "user_id").orderBy(F.desc("day"))
+        previous_day = F.lag("day").over(by_day)
+        next_known_day = F.min(F.when(~F.col("is_new"), F.col("day"))).over(backwards)
+        spans = visits.withColumns(
+            {
+                "first_start": F.greatest(F.date_sub("day", self._window_days - 1), F.date_add(previous_day, 1)),
+                "last_start": F.least("day", F.date_sub(next_known_day, self._window_days)),
+            }
+        )
+        offset = F.explode(F.sequence(F.lit(0), F.datediff("last_start", "first_start")))
+        offsets = spans.where("is_new AND first_start <= last_start").withColumn("offset", offset)
+        return offsets.select("item_id", "lane", F.date_add("first_start", "offset").alias("window_start"))

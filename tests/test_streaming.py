@@ -1,11 +1,14 @@
 """Streams end with the same tables however their input is cut, and when they stop between write and commit."""
 
 import os
+import random
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cotaste import settings
 from cotaste.cli import main
 from cotaste.streaming.ingest import CurrentRatings, RatingIngest, RedeliveryFilter
 from cotaste.streaming.job import table_stream
@@ -24,6 +27,8 @@ from tests.support import (
     awkward_ratings,
     frame,
     rows_of,
+    session_conf,
+    stages_of,
     write_files,
 )
 
@@ -142,3 +147,16 @@ def test_trending_counts_each_rater_once_per_window(feed):
     leaders = {-1: (7, 1), 0: (7, 1), 1: (8, 2), 2: (8, 1), 299: (7, 1), 300: (7, 1)}
     assert rows_of(job.read()) == [(at(days=day).date(), 1, *leader) for day, leader in leaders.items()]
     assert rows_of(job.too_late()) == [too_late]
+
+
+def test_a_large_batch_of_visits_is_counted_by_many_tasks(spark, tmp_path):
+    draw, job = random.Random(0), TrendingItems(spark, str(tmp_path))
+    visits = [(draw.randrange(20), draw.randrange(3), draw.randrange(40)) for _ in range(400)]
+    rows = [(user, item, 3.0, at(days=day), at(days=day)) for user, item, day in visits]
+    with session_conf(spark, {settings.ROWS_PER_TASK.key: "50"}):
+        stages = stages_of(spark, lambda: job.process(frame(spark, rows[:200], RECEIVED_RATINGS), 0))
+    assert max(stage.numCompleteTasks() for stage in stages) > 20
+    job.process(frame(spark, rows[200:], RECEIVED_RATINGS), 1)
+    members = {(user, item, day - back) for user, item, day in visits for back in range(7)}
+    raters = Counter((at(days=start).date(), item) for _, item, start in members)
+    assert {(start, item): count for start, _, item, count in rows_of(job.read())} == raters
