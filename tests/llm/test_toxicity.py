@@ -88,3 +88,19 @@ def test_held_out_documents_are_told_apart_without_their_labels(spark, data_dir,
     outcomes = Counter((toxic, predictions[doc_id]) for doc_id, toxic in labels if doc_id in predictions)
     assert taught and predictions.keys().isdisjoint(taught)
     assert outcomes[1, 1] >= 3 * outcomes[1, 0] and outcomes[1, 1] >= 6 * outcomes[0, 1], outcomes
+
+
+def test_words_that_are_surely_below_the_floor_need_no_norm(monkeypatch):
+    kernel, norms, normed = SubsequenceKernel(), SubsequenceKernel._norms, []
+    words = pa.array(INSULTS + sorted(set(prose(random.Random(0), 600).split())))
+    signs = np.where(np.arange(len(words)) < len(INSULTS), 1, -1)
+    svm = WordSvm.fit(kernel, words[:50], words, signs, np.full(len(words), 10.0))
+    expected = np.maximum(svm.margins(words, svm.slot_weights()), 0)
+
+    def counting(self, slots, gaps):
+        normed.append(len(slots))
+        return norms(self, slots, gaps)
+
+    monkeypatch.setattr(SubsequenceKernel, "_norms", counting)
+    np.testing.assert_array_equal(svm.margins(words, svm.slot_weights(), floor=0.0), expected)
+    assert len(INSULTS) <= sum(normed) < len(words) / 4
