@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cotaste import settings
 from cotaste.functions.numbers import fraction_sort_keys
+from cotaste.operators.matrix import with_row_totals
 from cotaste.operators.product import SparseProduct
 from cotaste.operators.ranking import top_k, with_position
 from cotaste.operators.ratings import rating_cells
@@ -151,3 +152,20 @@ def test_owners_with_the_same_columns_share_one_copy_of_them(spark):
         stages = stages_of(spark, lambda: found.extend(rows_of(sums)))
     assert found == rows_of(left.join(right, "via").groupBy("user_id", "item_id").agg(F.sum("via")))
     assert max(stages, key=lambda stage: stage.stageId()).shuffleReadRecords() == 200
+
+
+def test_columns_are_packed_in_the_task_that_joins_them(spark):
+    left = store(spark.range(300).selectExpr("id AS user_id", "greatest(id, 200) AS via"))
+    right = store(spark.range(1_000).selectExpr("id AS item_id", "200 + id % 100 AS via"))
+    with session_conf(spark, UNMERGED_TASKS):
+        terms = SparseProduct(left, right, "via").terms().select("via", "user_id", "item_id")
+        assert "salt" in plan_of(terms) and plan_of(terms).count("Exchange hashpartitioning") == 2
+        assert rows_of(terms) == rows_of(left.join(right, "via"))
+
+
+def test_row_totals_are_joined_only_where_they_are_read(spark):
+    counts = store(spark.range(6).selectExpr("id % 2 AS item_id", "id AS other_item_id", "id AS cooc"))
+    with session_conf(spark, UNMERGED_TASKS):
+        matrix = with_row_totals(counts)
+        assert "Join" not in plan_of(matrix.select("item_id", "other_item_id"))
+        assert rows_of(matrix.select("item_id", "row_total")) == [(0, 6.0)] * 3 + [(1, 9.0)] * 3
