@@ -2,52 +2,122 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotaste.functions.numbers import fraction_sort_keys, hundredths
-from cotaste.operators.matrix import CELL, mirrored
-from cotaste.operators.skew import skew_join
+from cotaste.functions.numbers import fraction_digits
+from cotaste.operators.matrix import CELL
+from cotaste.operators.product import SparseProduct
+from cotaste.operators.skew import HotKeys
 from cotaste.plans.recommender import Recommender
 from cotaste.serving.rankings import best_unseen
+from cotaste.settings import ROWS_PER_TASK, task_count
 from cotaste.similarity.measures import rater_overlaps
-from cotaste.sources.scratch import RollingStore, store
+from cotaste.sources.scratch import size_of, store
 
 
 def diversify(recommender: Recommender, picks: int = 5, candidates: int = 20) -> DataFrame:
     """(user_id, rank, item_id, score): a greedy choice among each user's best unrated items.
 
     Each pick has the largest score times novelty, which is 1 minus the item's highest Jaccard overlap with an
-    earlier pick. Novelty is kept as the exact fraction `apart / either`. Only overlaps with the newest pick are
-    looked up, never those of all pairs of candidates.
+    earlier pick. Novelty is kept as the exact fraction `apart / either`. Alike users share a task, which is sent
+    the overlaps of their candidates once and then makes all their picks.
     """
-    either = F.col("raters") + F.col("other_raters") - F.col("shared")
-    distances = rater_overlaps(recommender.cells).select(
-        *CELL, (either - F.col("shared")).alias("pick_apart"), either.alias("pick_either")
-    )
-    distances = store(mirrored(distances))
+    best = best_unseen(recommender.scores(with_block=True), candidates)
+    entries = F.sort_array(F.collect_list(F.struct("item_id", "score")))
+    lists = store(best.groupBy("user_id", "block").agg(entries.item_id.alias("items"), entries.score.alias("scores")))
+    placed, tasks = _deal_out(lists, math.comb(candidates + 1, 2))
 
-    state = best_unseen(recommender.scores(), candidates).withColumns(
-        {"rank": F.lit(None).cast("int"), "apart": F.lit(1), "either": F.lit(1)}
-    )
-    steps = RollingStore()
-    for rank in range(1, picks):
-        state, _ = steps.advance(_pick(state, rank))
-        state = _lower_novelty(skew_join(state, distances, CELL, "left"))
-    return _pick(state, picks).where(F.col("rank").isNotNull()).select("user_id", "rank", "item_id", "score")
-
-
-def _pick(state: DataFrame, rank: int) -> DataFrame:
-    """Give `rank` to each user's best open candidate, and name it on all their rows as `other_item_id`."""
-    worth = fraction_sort_keys(hundredths(F.col("score")) * F.col("apart"), F.col("either"))
-    best_first = Window.partitionBy("user_id").orderBy(
-        F.col("rank").isNotNull(), *[key.desc() for key in worth], "item_id"
+    overlaps = rater_overlaps(recommender.cells).selectExpr(*CELL, "shared", "raters + other_raters - shared AS either")
+    wanted = store(placed.select("task", F.explode("items").alias("item_id")).distinct())
+    shipped = SparseProduct(wanted, store(overlaps), "item_id").terms()
+    # Spark hands long runs of null arrays to Python far more slowly than empty ones.
+    padded = shipped.withColumns({"items": F.array(), "scores": F.array()})
+    return (
+        placed.unionByName(padded, allowMissingColumns=True)
+        .repartitionById(tasks, "task")
+        .sortWithinPartitions(F.isnotnull("shared"))
+        .mapInArrow(partial(_choose, picks), best.drop("block").schema)
     )
-    picked = state.withColumn("other_item_id", F.first("item_id").over(best_first))
-    return picked.withColumn("rank", F.coalesce("rank", F.when(F.col("item_id") == F.col("other_item_id"), rank)))
 
 
-def _lower_novelty(state: DataFrame) -> DataFrame:
-    closer = F.col("pick_apart") * F.col("either") < F.col("apart") * F.col("pick_either")
-    lowered = {name: F.when(closer, F.col(f"pick_{name}")).otherwise(F.col(name)) for name in ("apart", "either")}
-    return state.withColumns(lowered).drop("other_item_id", "pick_apart", "pick_either")
+def _deal_out(lists: DataFrame, pairs_per_list: int) -> tuple[DataFrame, int]:
+    """The lists with a `task`, and the number of tasks. A block stays together unless it is too large."""
+    spark = lists.sparkSession
+    tasks = task_count(spark, size_of(lists).rows * pairs_per_list)
+    blocks, load = lists.groupBy("block").count(), F.col("count") * pairs_per_list
+    salted, _, keys = HotKeys.by_load(blocks, ["block"], load, ROWS_PER_TASK.get(spark) // 2).salt(lists, blocks)
+    return salted.withColumn("task", F.pmod(F.hash(*keys), F.lit(tasks))).drop(*keys), tasks
+
+
+def _choose(picks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make the picks of one task, whose lists come before its overlaps. A list is in the order of its ids."""
+    head = []
+    for batch in batches:
+        head.append(batch)
+        if batch["shared"].null_count < len(batch):
+            break
+    if not head:
+        return
+    lists = pa.concat_batches([batch.filter(batch["shared"].is_null()) for batch in head])
+    items, lengths = lists["items"].flatten(), lists["items"].value_lengths().to_numpy()
+    catalogue, is_open = items.unique().sort(), np.arange(lengths.max()) < lengths[:, None]
+    codes, scores = np.zeros(is_open.shape, np.int64), np.zeros(is_open.shape)
+    codes[is_open], scores[is_open] = pc.index_in(items, catalogue), lists["scores"].flatten()
+    overlaps = _Overlaps(catalogue, codes, chain(head[-1:], batches))
+
+    hundredths, apart, either = np.rint(scores * 100), np.ones_like(codes), np.ones_like(codes)
+    rows = np.arange(len(lists))
+    for rank in range(1, min(picks, lengths.max()) + 1):
+        is_best = is_open.copy()
+        for digit in fraction_digits(hundredths * apart, either):
+            digit = np.where(np.isnan(digit), np.inf, digit)
+            is_best &= digit == digit.max(axis=1, where=is_best, initial=-np.inf, keepdims=True)
+        pick, served = is_best.argmax(axis=1), np.flatnonzero(lengths >= rank)
+        is_open[rows, pick] = False
+        yield pa.record_batch(
+            {
+                "user_id": lists["user_id"].take(served),
+                "rank": np.full(len(served), rank, np.int32),
+                "item_id": catalogue.take(codes[served, pick[served]]),
+                "score": scores[served, pick[served]],
+            }
+        )
+        pick_apart, pick_either = overlaps.distances(codes, codes[rows, pick, None])
+        closer = pick_apart * either < apart * pick_either
+        apart, either = np.where(closer, pick_apart, apart), np.where(closer, pick_either, either)
+
+
+class _Overlaps:
+    """The overlaps of items that share a list, by their `codes` in a catalogue. All others only stream past."""
+
+    def __init__(self, catalogue: pa.Array, codes: np.ndarray, batches: Iterable[pa.RecordBatch]):
+        self._base = len(catalogue) + 1
+        keys = np.concatenate([self._key(codes[:, [at]], codes[:, at:]).ravel() for at in range(codes.shape[1])])
+        keys.sort()
+        self._keys = keys[np.append(True, keys[1:] != keys[:-1])]
+        self._shared, self._either = np.zeros_like(self._keys), np.ones_like(self._keys)
+        for batch in batches:
+            pairs = batch.filter(batch["shared"].is_valid())
+            ends = [pc.index_in(pairs[name], catalogue).fill_null(len(catalogue)).cast(pa.int64()) for name in CELL]
+            keys = self._key(*[end.to_numpy() for end in ends])
+            places = np.searchsorted(self._keys[:-1], keys)
+            known = self._keys[places] == keys
+            self._shared[places[known]] = pairs["shared"].to_numpy()[known]
+            self._either[places[known]] = pairs["either"].to_numpy()[known]
+
+    def distances(self, codes: np.ndarray, other_codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The Jaccard distances between items of one list, as numerators and denominators."""
+        places = np.searchsorted(self._keys, self._key(codes, other_codes))
+        return self._either[places] - self._shared[places], self._either[places]
+
+    def _key(self, codes: np.ndarray, other_codes: np.ndarray) -> np.ndarray:
+        return np.minimum(codes, other_codes) * self._base + np.maximum(codes, other_codes)

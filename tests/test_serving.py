@@ -87,3 +87,17 @@ def test_users_whose_offers_stand_are_not_ranked_again(spark):
     stages = stages_of(spark, lambda: found.extend(rows_of(allocate_offers(candidates, limits, per_user=1))))
     assert found == [(user, user, 9.0 - user) for user in range(5)] + content
     assert sum(stage.outputRecords() for stage in stages if stage.shuffleReadRecords() >= 5_000) < 4 * 5_000
+
+
+def test_more_picks_shuffle_no_more_rows(spark):
+    model = Recommender.from_ratings(frame(spark, awkward_ratings(3)))
+    assert model.matrix.count()
+
+    def shuffled(picks):
+        return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, lambda: rows_of(diversify(model, picks))))
+
+    assert shuffled(5) <= 1.05 * shuffled(1)
+
+
+def test_no_list_is_diversified_when_everything_is_rated(spark):
+    assert rows_of(diversify(Recommender.from_ratings(frame(spark, [(1, 1, 3.0), (1, 2, 4.0)])))) == []
