@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from cotaste.evaluation.holdout import Holdout
 from cotaste.models.saved import SavedModel
+from cotaste.operators.product import owner_keys
 from cotaste.operators.ranking import top_k
-from cotaste.operators.ratings import PAIR, dated_ratings
+from cotaste.operators.ratings import dated_ratings
 from cotaste.operators.scoring import dot_products, positive_scores, share_of_row
 from cotaste.operators.skew import skew_join
 from cotaste.plans.recommender import Recommender
-from cotaste.sources.scratch import store
+from cotaste.sources.scratch import size_of, store, store_measured
 
 
 def _features() -> dict[str, Column]:
@@ -31,17 +32,18 @@ def _features() -> dict[str, Column]:
     }
 
 
-def describe_candidates(cells: DataFrame, matrix: DataFrame) -> DataFrame:
-    """(user_id, item_id, features) of the unrated items with a positive raw score."""
+def describe_candidates(cells: DataFrame, matrix: DataFrame, *, with_block: bool = False) -> DataFrame:
+    """(user_id, item_id, features) of the unrated items with a positive raw score, and `block` if asked for."""
     dots = dot_products(
         cells,
         matrix,
         F.count("*").alias("linked_items"),
         F.sum("cooc").alias("link_total"),
         F.max("cooc").alias("strongest_link"),
+        with_block=with_block,
     )
     logarithms = [F.log(value).alias(name) for name, value in _features().items()]
-    return positive_scores(dots).where(~F.col("rated")).select(*PAIR, *logarithms)
+    return positive_scores(dots).where(~F.col("rated")).select(*owner_keys(dots, "user_id"), "item_id", *logarithms)
 
 
 def _relative_to_user(examples: DataFrame) -> DataFrame:
@@ -78,8 +80,9 @@ class Reranker(SavedModel):
             return by_raw_score
         past = Holdout.split(ratings, datetime.fromtimestamp(moments[0], timezone.utc))
         candidates = describe_candidates(store(past.training_of_test_users()), Recommender(past.training).matrix)
-        examples = _relative_to_user(store(past.mark_hits(candidates)))
-        if examples.select("hit").distinct().count() < 2:
+        relative = _relative_to_user(store(past.mark_hits(candidates)))
+        examples, measured = store_measured(relative, hits=F.count_if("hit"))
+        if not 0 < measured["hits"] < size_of(examples).rows:
             return by_raw_score
 
         names = list(_features())
@@ -91,6 +94,7 @@ class Reranker(SavedModel):
     def top_items(self, recommender: Recommender, k: int = 10) -> DataFrame:
         """(user_id, rank, item_id): each user's `k` likeliest candidates."""
         log_odds = sum(weight * F.col(name) for name, weight in zip(self.features, self.weights))
-        candidates = describe_candidates(recommender.cells, recommender.matrix)
-        ranked = top_k(candidates.select(*PAIR, log_odds.alias("merit")), ["user_id"], [F.desc("merit"), "item_id"], k)
+        candidates = describe_candidates(recommender.cells, recommender.matrix, with_block=True)
+        user = owner_keys(candidates, "user_id")
+        ranked = top_k(candidates.withColumn("merit", log_odds), user, [F.desc("merit"), "item_id"], k)
         return ranked.select("user_id", "rank", "item_id")

@@ -1,6 +1,7 @@
 """A user's scores are ranked in the task that summed them."""
 
 from cotaste import Recommender, settings
+from cotaste.models.reranker import Reranker
 from cotaste.serving.rankings import best_unseen
 from tests.support import awkward_ratings, frame, plan_of, rows_of, session_conf
 
@@ -22,3 +23,13 @@ def test_scores_with_their_block_are_ranked_without_a_shuffle(spark):
         with_heavy_users = best_unseen(model.scores(with_block=True), 3).drop("block")
         assert "Union" in plan_of(with_heavy_users)
         assert rows_of(with_heavy_users) == expected
+
+
+def test_the_reranker_does_not_shuffle_its_candidates(spark):
+    model = Recommender.from_ratings(frame(spark, awkward_ratings(4)))
+    reranker = Reranker(["raw_score", "linked_items"], [1.0, 0.5])
+    expected = rows_of(reranker.top_items(model))
+    with session_conf(spark, NO_BROADCASTS):
+        lists = reranker.top_items(model)
+        assert "Exchange" not in steps_after_the_sums(lists)
+        assert rows_of(lists) == expected
