@@ -10,7 +10,7 @@ from cotaste.operators.changes import cells_after, matrix_delta, score_updates
 from cotaste.operators.matrix import cooccurrence, row_measures
 from cotaste.operators.ratings import PAIR, combine_cells, rating_cells
 from cotaste.operators.selection import recommend_items
-from cotaste.operators.skew import skew_join
+from cotaste.operators.skew import lookup_join
 from cotaste.plans.stored_ratings import ChangeLog
 from cotaste.sources.paths import child
 from cotaste.sources.scratch import scratch_scope, store
@@ -108,8 +108,8 @@ class StoredRecommender:
         if fixed_matrix is None:
             columns = self._columns(batch_id, items)
         else:
-            columns = rows_within(fixed_matrix, items.toDF("other_item_id"), "other_item_id")
-        current = recommend_items(cells, store(columns))
+            columns = store(rows_within(fixed_matrix, items.toDF("other_item_id"), "other_item_id"))
+        current = recommend_items(cells, columns)
         published = self.recommendations.read(batch_id - 1, within=users)
         self.recommendations.commit(batch_id, score_updates(published, current))
 
@@ -125,7 +125,7 @@ class StoredRecommender:
         counts = self.matrix.read(batch_id)
         self._raters.commit(batch_id, self.cells.read(batch_id))
         self._rows.commit(batch_id, row_measures(counts))
-        return skew_join(counts, self._rows.read(batch_id), ["item_id"], "left")
+        return lookup_join(counts, self._rows.read(batch_id), ["item_id"])
 
     def _index_changes(self, batch_id: int) -> DataFrame:
         """Carry a batch into the tables of raters and row sums, and give the users whom it can affect.
@@ -144,4 +144,4 @@ class StoredRecommender:
         """The matrix columns of some items, ready for scoring. The matrix is symmetric, so their rows are read."""
         columns = store(self.matrix.read(batch_id, within=items).toDF("other_item_id", "item_id", "cooc"))
         rows = store(self._rows.read(batch_id, within=store(columns.select("item_id").distinct())))
-        return skew_join(columns, rows, ["item_id"], "left")
+        return lookup_join(columns, rows, ["item_id"])
