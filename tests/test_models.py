@@ -6,8 +6,11 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cotaste import Recommender, settings
+from cotaste.functions.numbers import hashed_uniform
+from cotaste.models import implicit_factors
 from cotaste.models.biases import BiasModel
 from cotaste.models.implicit_factors import ImplicitFactorModel, embed_items
 from cotaste.models.item_weights import learn_item_weights
@@ -205,3 +208,19 @@ def test_equal_profiles_share_a_segment(spark):
     segment = dict(rows_of(segmentation.members))
     assert segment.keys() == {1, 2, 3} and segment[1] == segment[2] != segment[3]
     assert {(segment[1], "drama", 1.0), (segment[3], "Drama", 1.0)} <= set(rows_of(segmentation.centres))
+
+
+def test_item_directions_equal_a_dense_sweep_without_storing_user_vectors(spark, either_size):
+    draw = np.random.default_rng(0)
+    rated = np.zeros((3_000, 12))
+    rated[np.arange(3_000)[:, None], draw.integers(12, size=(3_000, 3))] = rated[:2] = 1
+    cells, found = store(frame(spark, np.argwhere(rated).tolist(), "user_id bigint, item_id bigint")), []
+    noise = spark.range(12).select("id", *[hashed_uniform(0, F.lit(axis), "id").alias(str(axis)) for axis in (1, 2, 3)])
+    with session_conf(spark, {settings.ROWS_PER_SALT.key: "500"}), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(implicit_factors, "store", lambda rows: found.append(store(rows)) or found[-1])
+        directions = rows_of(implicit_factors.item_directions(cells, 3, sweeps=1))
+    normalized = rated / np.sqrt(np.outer(rated.sum(axis=1), rated.sum(axis=0)))
+    swept = normalized.T @ normalized @ (np.array(rows_of(noise))[:, 1:] - 0.5)
+    assert [row[1] for row in directions] == rated.sum(axis=0).tolist()
+    np.testing.assert_allclose([row[2] for row in directions], swept / np.linalg.norm(swept, axis=1, keepdims=True))
+    assert max(table.count() for table in found if "factors" in table.columns) == 12
