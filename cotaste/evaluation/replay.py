@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from cotaste.functions.numbers import thousandths
 from cotaste.functions.times import utc_date
-from cotaste.operators.matrix import CELL, mirrored
+from cotaste.operators.matrix import CELL
 from cotaste.operators.ratings import PAIR, counted_ratings
 from cotaste.operators.scoring import rounded_scores, term_value
-from cotaste.operators.skew import skew_join
+from cotaste.operators.skew import HotKeys, skew_join
 from cotaste.operators.tiles import pairs_within
 from cotaste.sources.scratch import store
 
+_SIDES = ("", "other_")
+
 
 def replay_scores(ratings: DataFrame) -> DataFrame:
     """(user_id, item_id, first_day, rating, score) for each rated pair.
@@ -25,24 +27,32 @@ def replay_scores(ratings: DataFrame) -> DataFrame:
 
     No matrix is built per day. A cell grows only on days when one of its two items is rated, so running sums over
     those days hold all its past values. And a pair's own rating makes each cell that it needs grow on its first
-    day, which turns the search for the value before that day into a plain join.
+    day, so the row that adds to a cell is also the one that reads its earlier value.
     """
     days = store(_daily_entries(ratings))
-    upper = (
-        pairs_within(days.select(*PAIR, "day", "copies"), ["user_id"])
-        .where("item_id <= other_item_id")
-        .groupBy(*CELL, F.greatest("day", "other_day").alias("day"))
-        .agg(F.sum(F.col("copies") * F.col("other_copies")).alias("added"))
+    pairs = pairs_within(days, ["user_id"]).withColumn("added", F.col("copies") * F.col("other_copies"))
+    row_growth = pairs.groupBy("item_id", F.greatest("day", "other_day").alias("day")).agg(
+        F.sum(F.col("added").cast("decimal(38, 0)")).alias("added")
     )
-    growth = mirrored(store(upper.withColumn("cooc", _sum_before(CELL))))
-    row_growth = growth.groupBy("item_id", "day").agg(F.sum(F.col("added").cast("decimal(38, 0)")).alias("added"))
     totals = store(row_growth.select("item_id", "day", _sum_before(["item_id"]).cast("double").alias("row_total")))
 
-    known_then = "is_first AND other_day < day AND (other_next_day IS NULL OR day <= other_next_day)"
-    wanted = pairs_within(days, ["user_id"]).where(known_then)
-    rated_then = wanted.select("user_id", *CELL, "day", thousandths(F.col("other_highest")).alias("thousandths"))
-    terms = skew_join(rated_then, growth.where("cooc > 0").drop("added"), [*CELL, "day"], costly_rows=True)
-    dots = terms.groupBy(*PAIR, "day").agg(F.sum(term_value()).alias("dot"))
+    # Two entries meet once, from the side of the later. The diagonal adds nothing to the score of a first rating.
+    entry, other = (F.struct(F.col(f"{side}day").alias("day"), F.col(f"{side}item_id").alias("id")) for side in _SIDES)
+    meetings = pairs.where("item_id != other_item_id").where(other < entry)
+    known_then = F.expr("is_first AND other_day < day AND (other_next_day IS NULL OR day <= other_next_day)")
+    growth = meetings.select(
+        F.least(*CELL).alias("low"),
+        F.greatest(*CELL).alias("high"),
+        "day",
+        "added",
+        F.when(known_then, F.col("user_id")).alias("user_id"),
+        F.expr("item_id < other_item_id AS scores_low"),
+        thousandths(F.col("other_highest")).alias("thousandths"),
+    )
+    terms = _with_earlier_count(growth, ["low", "high"]).where("user_id IS NOT NULL AND cooc > 0")
+    dots = terms.groupBy("user_id", F.expr("if(scores_low, low, high)").alias("item_id"), "day").agg(
+        F.sum(term_value()).alias("dot")
+    )
     scores = rounded_scores(skew_join(dots, totals, ["item_id", "day"], costly_rows=True))
     firsts = days.where("is_first").selectExpr(*PAIR, "day AS first_day", "highest AS rating")
     return firsts.join(scores.select(*PAIR, "score"), PAIR, "left")
@@ -65,5 +75,17 @@ def _daily_entries(ratings: DataFrame) -> DataFrame:
     )
 
 
+def _with_earlier_count(growth: DataFrame, keys: list[str]) -> DataFrame:
+    """Add `cooc`, all that was `added` to a row's cell on earlier days. Hot cells are first summed by day."""
+    hot_cells = HotKeys.of(growth, keys).salts
+    if hot_cells is None:
+        return growth.withColumn("cooc", _sum_before(keys))
+    rare, hot = growth.join(hot_cells, keys, "left_anti"), store(growth.join(hot_cells, keys, "left_semi"))
+    daily = hot.groupBy(*keys, "day").agg(F.sum("added").alias("added"))
+    counts = store(daily.select(*keys, "day", _sum_before(keys).alias("cooc")))
+    return rare.withColumn("cooc", _sum_before(keys)).unionByName(skew_join(hot, counts, [*keys, "day"]))
+
+
 def _sum_before(keys: Sequence[str]) -> Column:
-    return F.sum("added").over(Window.partitionBy(*keys).orderBy("day")) - F.col("added")
+    earlier = Window.partitionBy(*keys).orderBy(F.unix_date("day")).rangeBetween(Window.unboundedPreceding, -1)
+    return F.zeroifnull(F.sum("added").over(earlier))

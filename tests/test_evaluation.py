@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from cotaste import Recommender
+from cotaste import Recommender, settings
 from cotaste.evaluation.attacks import find_attacks, without_attackers
 from cotaste.evaluation.coverage import sweep_thresholds
 from cotaste.evaluation.holdout import Holdout, calibrate_scores, compare_cell_limits, ranking_quality, rating_error
@@ -13,7 +13,17 @@ from cotaste.evaluation.replay import replay_scores
 from cotaste.queries import evaluation, inputs
 from cotaste.queries.recommender_sql import SCORE_ITEMS
 from tests import brute_force
-from tests.support import DATED_RATINGS, RECEIVED_RATINGS, UNUSABLE_RATINGS, at, awkward_ratings, frame, rows_of
+from tests.support import (
+    DATED_RATINGS,
+    RECEIVED_RATINGS,
+    UNUSABLE_RATINGS,
+    at,
+    awkward_ratings,
+    frame,
+    rows_of,
+    session_conf,
+    stages_of,
+)
 
 EARLY, CUTOFF = at(microseconds=-1), at()
 
@@ -116,3 +126,12 @@ def test_a_replay_equals_a_run_on_each_earlier_day(spark, as_if_huge):
     unusable = [(*row, None, at(days=-1)) for row in UNUSABLE_RATINGS]
     replayed = replay_scores(frame(spark, rows + unusable, RECEIVED_RATINGS))
     assert rows_of(replayed) == sorted((*pair, *values) for pair, values in expected.items())
+
+
+def test_a_replay_shuffles_each_pair_of_ratings_about_once(spark):
+    rows = [(user, 100 * user + item, 3.0, None, at(days=item % 2)) for user in range(3) for item in range(80)]
+    ratings, found = frame(spark, rows, RECEIVED_RATINGS), []
+    with session_conf(spark, {settings.BROADCAST_BYTES.key: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        stages = stages_of(spark, lambda: found.extend(rows_of(replay_scores(ratings))))
+    assert found == [(user, item, received.date(), rating, None) for user, item, rating, _, received in rows]
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1.5 * 3 * 80 * 79 / 2
