@@ -9,7 +9,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cotaste.llm import queries
+from cotaste.llm import queries, substring_dedup
 from cotaste.llm.substring_dedup import remove_repeats
 from cotaste.llm.suffix_array import common_prefixes, sort_suffixes
 from tests.llm import brute_force
@@ -56,3 +56,14 @@ def test_digests_of_long_texts_and_passages_at_the_limit(spark, tmp_path):
 
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(remove_repeats(frame(spark, [], TEXTS))) == []
+
+
+def test_a_long_copied_passage_is_looked_up_as_one_run(spark):
+    # Random bytes that are made up for the test.
+    draw = random.Random(0)
+    passage = draw.randbytes(20_000)
+    rows = [(doc_id, draw.randbytes(1_000) + passage + draw.randbytes(1_000)) for doc_id in range(2)]
+    docs = frame(spark, rows, "doc_id bigint, content binary")
+    assert [len(runs) for _, runs in rows_of(substring_dedup._suspect_runs(docs, 200))] == [1, 1]
+    spans = [{"start": 1_000, "end": 21_000}]
+    assert rows_of(substring_dedup.repeated_spans(docs, 200)) == [(0, spans), (1, spans)]
