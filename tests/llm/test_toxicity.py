@@ -104,3 +104,15 @@ def test_words_that_are_surely_below_the_floor_need_no_norm(monkeypatch):
     monkeypatch.setattr(SubsequenceKernel, "_norms", counting)
     np.testing.assert_array_equal(svm.margins(words, svm.slot_weights(), floor=0.0), expected)
     assert len(INSULTS) <= sum(normed) < len(words) / 4
+
+
+def test_scoring_keeps_no_joined_readings_from_earlier_texts():
+    # Random letters that are made up for the test.
+    draw = random.Random(0)
+    words = ["".join(draw.choices("abcdefghijklmnop", k=4)) for _ in range(3_000)]
+    texts = pa.array([" ".join(draw.choices(words, k=200)) for _ in range(3_000)] + ["a nit wit"])
+    svm = WordSvm(SubsequenceKernel(), ["nitwit"], [2.0], -1.0)
+    before, held = pa.total_allocated_bytes(), []
+    for margins in toxicity._ranked_margins(toxicity.ToxicityModel(svm, svm), iter([texts[:-1], texts[-1:]])):
+        held.append((pa.total_allocated_bytes() - before, margins[0].as_py()[0]))
+    assert held[-1][0] < texts.nbytes / 4 and held[-1][1] > 0.99
