@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from cotaste import settings
+from cotaste import Recommender, settings
 from cotaste.functions.numbers import fraction_sort_keys
 from cotaste.operators.matrix import with_row_totals
 from cotaste.operators.product import SparseProduct
@@ -169,3 +169,22 @@ def test_row_totals_are_joined_only_where_they_are_read(spark):
         matrix = with_row_totals(counts)
         assert "Join" not in plan_of(matrix.select("item_id", "other_item_id"))
         assert rows_of(matrix.select("item_id", "row_total")) == [(0, 6.0)] * 3 + [(1, 9.0)] * 3
+
+
+def test_long_columns_are_packed_in_the_task_that_joins_them(spark):
+    left = store(spark.range(300).selectExpr("id AS user_id", "greatest(id, 200) AS via"))
+    right = store(spark.range(1_000).selectExpr("id AS item_id", "if(id < 150, 200, 200 + id % 100) AS via"))
+    with session_conf(spark, UNMERGED_TASKS | {settings.BROADCAST_BYTES.key: "1000"}):
+        terms = SparseProduct(left, right, "via").terms().select("via", "user_id", "item_id")
+        assert plan_of(terms).count("Exchange hashpartitioning") == 2
+        assert rows_of(terms) == rows_of(left.join(right, "via"))
+
+
+def test_row_totals_shuffle_about_one_row_per_item_however_many_tasks_read_the_matrix(spark):
+    ratings = spark.range(120).selectExpr("id DIV 60 AS user_id", "id % 60 AS item_id", "1d AS rating")
+    with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        model = Recommender.from_ratings(ratings)
+        assert model.counts.count() == 60 * 60
+        stages = stages_of(spark, lambda: model.matrix)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 70
+    assert rows_of(model.matrix.select("row_total").distinct()) == [(120.0,)]
