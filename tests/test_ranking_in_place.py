@@ -1,9 +1,10 @@
 """A user's scores are ranked in the task that summed them."""
 
 from cotaste import Recommender, settings
+from cotaste.evaluation.holdout import Holdout, compare_cell_limits
 from cotaste.models.reranker import Reranker
 from cotaste.serving.rankings import best_unseen
-from tests.support import awkward_ratings, frame, plan_of, rows_of, session_conf
+from tests.support import awkward_ratings, frame, plan_of, rows_of, session_conf, stages_of
 
 NO_BROADCASTS = {settings.BROADCAST_BYTES.key: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -33,3 +34,16 @@ def test_the_reranker_does_not_shuffle_its_candidates(spark):
         lists = reranker.top_items(model)
         assert "Exchange" not in steps_after_the_sums(lists)
         assert rows_of(lists) == expected
+
+
+def test_the_lists_of_users_without_later_ratings_are_not_shuffled(spark):
+    # Each user has one rating of a hit, and so ten offers under each of the four limits.
+    cells = "user_id bigint, item_id bigint, rating double, copies bigint"
+    rows = [(user, 0, 4.0, 1) for user in range(300)] + [(0, item, 4.0, 1) for item in range(1, 11)]
+    holdout = Holdout(frame(spark, rows, cells), frame(spark, [(7, 3, 5.0), (7, 99, 5.0), (999, 3, 5.0)]))
+    found = []
+    with session_conf(spark, NO_BROADCASTS):
+        compared = compare_cell_limits(holdout)
+        stages = stages_of(spark, lambda: found.extend(rows_of(compared)))
+    assert found == [(limit, 2_990, 1) for limit in (5, 10, 20, 50)]
+    assert max(stage.shuffleWriteRecords() for stage in stages) < 1_000
