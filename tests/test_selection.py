@@ -1,9 +1,11 @@
 """The bound that spares recommending most of its sums."""
 
-from cotaste import Recommender
+from cotaste import Recommender, settings
 from cotaste.operators import selection
 from cotaste.operators.product import SparseProduct
-from tests.support import awkward_ratings, frame, rows_of
+from cotaste.operators.ratings import user_means
+from cotaste.operators.selection import reaches_mean
+from tests.support import awkward_ratings, frame, plan_of, rows_of, session_conf
 
 
 def test_the_bound_travels_in_two_bytes_and_loses_no_recommendation(spark, monkeypatch):
@@ -19,3 +21,12 @@ def test_the_bound_travels_in_two_bytes_and_loses_no_recommendation(spark, monke
     selected = model.judged_scores().where("recommended").select("user_id", "item_id", "score")
     assert rows_of(model.recommendations()) == rows_of(selected)
     assert types["weight_norm"] == types["needed_norm"] == "smallint"
+
+
+def test_scores_are_not_shuffled_to_meet_their_means(spark):
+    model = Recommender.from_ratings(frame(spark, awkward_ratings(4)))
+    plain = model.scores().join(user_means(model.cells), "user_id").withColumn("recommended", reaches_mean())
+    with session_conf(spark, {settings.BROADCAST_BYTES.key: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        judged = model.judged_scores()
+        assert "Exchange" not in plan_of(judged).partition("HashAggregate")[0]
+        assert judged.columns == plain.columns and rows_of(judged) == rows_of(plain)
