@@ -150,3 +150,15 @@ def test_a_null_field_is_never_written(spark, tmp_path):
     scores = spark.range(1).selectExpr("id AS user_id", "nullif(id, 0) AS item_id", "1d AS score")
     with pytest.raises(Exception, match="null field"):
         write_text(scores, str(tmp_path), SCORE_LINES)
+
+
+def test_scores_are_spelled_from_their_hundredths_exactly_as_the_formatter_would(spark):
+    unusual = [0.0, -0.0, -0.5, 0.004, 0.005, 0.995, 1.015, 2.675, 999_999_999.99, 1e9, 1e300, 1.7e308, None]
+    rounded = spark.range(20_000).selectExpr("explode(array(id / 100, id * 4999999 / 100)) AS score")
+    scores = rounded.unionByName(frame(spark, [(score,) for score in unusual], "score double"))
+    lines = scores.selectExpr("1 AS user_id", "2 AS item_id", "score").selectExpr(
+        f"{SCORE_LINES.line_sql} AS line", "concat('1:2\\t', format_number(score, '#.00')) AS expected"
+    )
+    assert rows_of(lines.where("line IS DISTINCT FROM expected")) == []
+    without_formatter = SCORE_LINES.line_sql.replace("format_number(score, '#.00')", "NULL")
+    assert frame(spark, [(1, 2, 3.07)], SCORES).selectExpr(without_formatter).first()[0] == "1:2\t3.07"
