@@ -113,6 +113,31 @@ def test_strangers_that_share_less_than_a_segment_are_never_compared(spark, monk
     assert sum(compared) == 0
 
 
+def test_the_pairs_of_lines_that_share_a_passage_are_not_listed(spark, monkeypatch):
+    # The lines are made up for the test: one passage before random letters, and two near copies of such lines.
+    draw, listed, verified = random.Random(7), [], long_lines._verified
+
+    def letters(count):
+        return "".join(chr(0x4E00 + draw.randrange(20_000)) for _ in range(count))
+
+    def counting(pairs, lines, percent):
+        listed.append(pairs.count())
+        return verified(pairs, lines, percent)
+
+    def edited(line, edits):
+        return "".join("#" if at in range(105, 200, 9)[:edits] else letter for at, letter in enumerate(line))
+
+    monkeypatch.setattr(long_lines, "_verified", counting)
+    passage = letters(100)
+    texts = [passage + letters(100) for _ in range(120)]
+    texts += [edited(texts[70], 10), edited(texts[90], 11)]
+    rows = [(doc_id, 0, 200, text) for doc_id, text in enumerate(texts)]
+    lines = store(frame(spark, rows, "doc_id bigint, line_no int, n_chars bigint, line string"))
+    assert rows_of(long_lines.similar_long_lines(lines, 5, 3)) == [(120, 0)]
+    # Of 7,381 pairs there remain one lead per line, and those of the small buckets at the passage's edge.
+    assert sum(listed) < 3 * len(texts)
+
+
 def test_the_lines_of_one_large_band_are_indexed_in_two_passes(spark):
     assert long_lines._passes(frame(spark, [(8, 10**9)], "band bigint, n_chars bigint")) == [[-8], [8]]
 

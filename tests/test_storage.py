@@ -95,3 +95,12 @@ def test_old_versions_are_not_listed_to_find_the_latest(spark, tmp_path, monkeyp
     monkeypatch.setattr(versioned, "list_names", lambda *place: listed.extend(list_names(*place)) or list_names(*place))
     assert versions.latest() == 250
     assert [name for name in listed if name.startswith("v")] == ["v0000000250"]
+
+
+def test_stored_text_takes_less_room_than_with_the_default_codec(spark, tmp_path):
+    texts = spark.range(20_000).selectExpr("sha2(string(id), 256) AS text")
+    texts.write.parquet(str(tmp_path / "plain"))
+    stored = store(texts)
+    stored_bytes = sum(Path(urlparse(name).path).stat().st_size for name in stored.inputFiles())
+    assert stored_bytes < 0.7 * sum(part.stat().st_size for part in (tmp_path / "plain").glob("*.parquet"))
+    assert rows_of(stored) == rows_of(texts)
