@@ -188,3 +188,14 @@ def test_row_totals_shuffle_about_one_row_per_item_however_many_tasks_read_the_m
         stages = stages_of(spark, lambda: model.matrix)
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 70
     assert rows_of(model.matrix.select("row_total").distinct()) == [(120.0,)]
+
+
+def test_alike_owners_that_fit_one_task_get_one_copy_of_each_column(spark):
+    left = store(spark.range(4_000).selectExpr("id DIV 20 AS user_id", "id % 20 AS via"))
+    right = store(spark.range(200).selectExpr("id % 10 AS item_id", "id DIV 10 AS via"))
+    found = []
+    with session_conf(spark, {settings.BROADCAST_BYTES.key: "1000", settings.ROWS_PER_SALT.key: "4000"}):
+        sums = SparseProduct(left, right, "via").aggregate("user_id", ["item_id"], F.sum("via"))
+        stages = stages_of(spark, lambda: found.extend(rows_of(sums)))
+    assert found == [(user, item, 190) for user in range(200) for item in range(10)]
+    assert max(stages, key=lambda stage: stage.stageId()).shuffleReadRecords() == 20
