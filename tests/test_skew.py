@@ -10,11 +10,22 @@ from cotaste.functions.numbers import fraction_sort_keys
 from cotaste.operators.matrix import with_row_totals
 from cotaste.operators.product import SparseProduct
 from cotaste.operators.ranking import top_k, with_position
-from cotaste.operators.ratings import rating_cells
+from cotaste.operators.ratings import rating_cells, stored_cells, user_means
 from cotaste.operators.skew import fits_broadcast, skew_join, star_join, with_key_totals
 from cotaste.operators.tiles import ascending_pairs_within, pack, pairs_within
+from cotaste.queries import inputs
 from cotaste.sources.scratch import store
-from tests.support import DATED_RATINGS, at, frame, plan_of, rows_of, session_conf, stages_of
+from tests.support import (
+    DATED_RATINGS,
+    UNUSABLE_RATINGS,
+    at,
+    awkward_ratings,
+    frame,
+    plan_of,
+    rows_of,
+    session_conf,
+    stages_of,
+)
 
 UNMERGED_TASKS = {
     settings.BROADCAST_BYTES.key: "0",
@@ -199,3 +210,19 @@ def test_alike_owners_that_fit_one_task_get_one_copy_of_each_column(spark):
         stages = stages_of(spark, lambda: found.extend(rows_of(sums)))
     assert found == [(user, item, 190) for user in range(200) for item in range(10)]
     assert max(stages, key=lambda stage: stage.stageId()).shuffleReadRecords() == 20
+
+
+def test_sums_per_user_shuffle_one_row_each_however_many_tasks_read_the_cells(spark, tmp_path):
+    ratings = spark.range(2_000).selectExpr("id % 50 AS user_id", "id DIV 50 AS item_id", "2d AS rating")
+    ratings.write.parquet(str(tmp_path / "ratings.parquet"))
+    found = []
+    with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        means = user_means(inputs.cells(spark, str(tmp_path))).select("user_id", "item_count", "mean_rating")
+        stages = stages_of(spark, lambda: found.extend(rows_of(means)))
+    assert found == [(user, 40, 2.0) for user in range(50)]
+    assert sum(stage.shuffleWriteRecords() for stage in stages) == 50
+
+
+def test_stored_cells_are_the_same_for_hot_and_rare_users(spark, either_size):
+    ratings = frame(spark, awkward_ratings(6) + UNUSABLE_RATINGS)
+    assert rows_of(stored_cells(ratings)) == rows_of(rating_cells(ratings))
