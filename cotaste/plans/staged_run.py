@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import cache, reduce
 from hashlib import sha256
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cotaste.errors import StageError
 from cotaste.functions.numbers import hundredths
-from cotaste.operators.ratings import user_histories
+from cotaste.operators.ratings import stored_cells, user_histories
 from cotaste.operators.selection import select_recommendations
 from cotaste.plans.file_jobs import DEFAULT_OPTIONS, JobOptions, open_inputs
 from cotaste.plans.recommender import Recommender
@@ -74,6 +74,7 @@ class StagedRun:
         check_paths(self._spark, [self._ratings_path], outputs)
         marker_name = self._marker_name()
         model = cache(self._load_ratings)
+        scores = cache(lambda: self._score(model()))
         reused = []
         for stage in STAGES:
             marker = child(self.folder(stage), marker_name)
@@ -83,7 +84,7 @@ class StagedRun:
                 reused.append(stage.name)
                 continue
             try:
-                self.write_stage(stage, self._compute(stage, model(), reused))
+                self.write_stage(stage, self._compute(stage, model(), scores, reused))
             except Exception as error:
                 raise StageError(stage.name, error) from error
             touch(self._spark, marker)
@@ -122,9 +123,15 @@ class StagedRun:
     def _load_ratings(self) -> Recommender:
         inputs = {RATING_LINES: self._ratings_path}
         [ratings] = open_inputs(self._spark, inputs, self._output_path, self._options)
-        return Recommender.from_ratings(ratings)
+        return Recommender(stored_cells(ratings))
 
-    def _compute(self, stage: LineFormat, model: Recommender, reused: Collection[str]) -> DataFrame:
+    def _score(self, model: Recommender) -> DataFrame:
+        """One product serves the last two stages."""
+        return store(model.judged_scores(self._options.bounds, totals=()).drop("mean_rating"))
+
+    def _compute(
+        self, stage: LineFormat, model: Recommender, scores: Callable[[], DataFrame], reused: Collection[str]
+    ) -> DataFrame:
         if stage is HISTORY_LINES:
             return user_histories(model.cells)
         if stage is COOCCURRENCE_LINES:
@@ -132,7 +139,7 @@ class StagedRun:
         if stage is SCORE_LINES:
             if COOCCURRENCE_LINES.name in reused:
                 model.counts = store(self._read(COOCCURRENCE_LINES))
-            return model.scores(self._options.bounds)
+            return scores()
         if SCORE_LINES.name in reused:
             return select_recommendations(self._read(SCORE_LINES), model.cells)
-        return model.recommendations(self._options.bounds)
+        return scores().where("recommended")

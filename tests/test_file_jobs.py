@@ -7,6 +7,7 @@ import pytest
 from cotaste import JobOptions, StagedRun
 from cotaste.cli import main
 from cotaste.errors import MalformedInputError, PathError, StageError
+from cotaste.operators.product import SparseProduct
 from cotaste.plans import file_jobs, staged_run
 from cotaste.plans.table_jobs import export_sorted_matrix, read_numbered_lines, recommend_table
 from cotaste.sources.line_formats import COOCCURRENCE_LINES, HISTORY_LINES, RATING_LINES, SCORE_LINES
@@ -180,3 +181,16 @@ def test_a_changed_nested_file_is_noticed_and_an_unbroken_run_parses_only_rating
         write_files(tmp_path / "ratings" / "monday" / "night", part=line)
         assert run.run(resume=True) == []
         assert lines_in(tmp_path / "out") == [expected]
+
+
+def test_a_run_multiplies_the_matrix_with_the_ratings_once(spark, paths, monkeypatch):
+    products, aggregate = [], SparseProduct.aggregate
+
+    def counting(product, *args, **kwargs):
+        products.append(product)
+        return aggregate(product, *args, **kwargs)
+
+    monkeypatch.setattr(SparseProduct, "aggregate", counting)
+    StagedRun(spark, *paths).run()
+    assert sorted(lines_in(paths[1])) == expected_lines(ROWS)
+    assert len(products) == 1
