@@ -37,7 +37,7 @@ def sweep_thresholds(recommender: Recommender, percents: Sequence[int] = (25, 50
 def exposure(recommender: Recommender, movies: DataFrame) -> DataFrame:
     """(item_id, raters, scored_users, recommended_users) for every movie, also those never offered."""
     offered = (
-        recommender.judged_scores()
+        recommender.judged_scores(totals=())
         .groupBy("item_id")
         .agg(F.count("*").alias("scored_users"), F.count_if("recommended").alias("recommended_users"))
     )

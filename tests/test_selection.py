@@ -1,7 +1,10 @@
 """The bound that spares recommending most of its sums."""
 
+import pytest
+
 from cotaste import Recommender, settings
-from cotaste.operators import selection
+from cotaste.evaluation import coverage
+from cotaste.operators import scoring, selection
 from cotaste.operators.product import SparseProduct
 from cotaste.operators.ratings import user_means
 from cotaste.operators.selection import reaches_mean
@@ -30,3 +33,26 @@ def test_scores_are_not_shuffled_to_meet_their_means(spark):
         judged = model.judged_scores()
         assert "Exchange" not in plan_of(judged).partition("HashAggregate")[0]
         assert judged.columns == plain.columns and rows_of(judged) == rows_of(plain)
+
+
+@pytest.fixture
+def carried(monkeypatch):
+    """The columns that travel with each rating through the product."""
+    names = []
+
+    def product(left, right, via):
+        names.extend(left.drop("user_id", via, "thousandths").columns)
+        return SparseProduct(left, right, via)
+
+    monkeypatch.setattr(scoring, "SparseProduct", product)
+    return names
+
+
+def test_exposure_sends_only_the_mean_through_the_product(spark, carried):
+    model = Recommender.from_ratings(frame(spark, [(1, 1, 4.0), (1, 2, 4.0), (2, 1, 3.0)]))
+    assert rows_of(coverage.exposure(model, spark.range(1, 4).toDF("item_id"))) == [
+        (1, 2, 2, 1),
+        (2, 1, 2, 1),
+        (3, 0, 0, 0),
+    ]
+    assert carried == ["mean_rating"]
