@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cotaste.functions.numbers import THOUSAND, hundredths
 from cotaste.operators.ratings import item_raters
+from cotaste.operators.selection import MEAN_PARTS
 from cotaste.plans.recommender import Recommender
 
 # The rank error of a quantile is at most one in this many scores.
@@ -20,7 +21,7 @@ def sweep_thresholds(recommender: Recommender, percents: Sequence[int] = (25, 50
     thresholds = F.explode(F.lit(list(percents))).alias("threshold_pct")
     # score >= threshold_pct / 100 * mean, multiplied out so that both sides are whole numbers.
     reached = hundredths(F.col("score")) * F.col("item_count") * THOUSAND
-    passing = recommender.judged_scores().select("*", thresholds)
+    passing = recommender.judged_scores(totals=MEAN_PARTS).select("*", thresholds)
     passing = passing.where(reached >= F.col("threshold_pct") * F.col("sum_thousandths"))
     return (
         passing.unionByName(passing.sparkSession.range(1).select(thresholds), allowMissingColumns=True)

@@ -56,3 +56,9 @@ def test_exposure_sends_only_the_mean_through_the_product(spark, carried):
         (3, 0, 0, 0),
     ]
     assert carried == ["mean_rating"]
+
+
+def test_the_sweep_sends_only_the_parts_of_the_mean_through_the_product(spark, carried):
+    model = Recommender.from_ratings(frame(spark, [(1, 1, 4.0), (1, 2, 4.0), (2, 1, 3.0)]))
+    assert rows_of(coverage.sweep_thresholds(model, [50, 100])) == [(50, 4, 1, 2, 2), (100, 2, 0, 1, 2)]
+    assert carried == ["item_count", "sum_thousandths"]
