@@ -1,6 +1,7 @@
 """The banded edit distance and the removal of repeated lines, against all pairs."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from cotaste.llm.line_dedup import remove_repeated_lines
 from cotaste.sources.scratch import store
 from tests.llm import brute_force
 from tests.llm.support import TEXTS, assert_runs_no_python, mutated, odd_table, prose
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of, session_conf
 
 ALPHABET = "ab é😀"
 
@@ -163,5 +164,41 @@ def test_unshared_words_bound_the_distance(spark):
     assert ("a b", "ab", WORDS_PER_EDIT) in found
 
 
+def test_the_texts_of_pairs_are_not_broadcast(spark):
+    rows = [(0, 0, "a" * 100), (1, 0, "a" * 95), (2, 0, "a" * 94)]
+    lines = store(frame(spark, rows, "doc_id bigint, line_no int, line string"))
+    pairs = lines.where("doc_id > 0").selectExpr(
+        "struct(doc_id, line_no) AS place", "struct(0L AS doc_id, line_no) AS other"
+    )
+    verified = long_lines._verified.__wrapped__(pairs, lines, 5)
+    assert "Broadcast" not in plan_of(verified)
+    assert rows_of(verified.select("place.*")) == [(1, 0)]
+
+
+def test_hot_minimizers_are_sampled_once_for_all_passes(spark, monkeypatch):
+    draw, sampled, postings = random.Random(8), [], long_lines._postings
+
+    def recording(halves, *settings):
+        sampled.append("Sample" in plan_of(halves))
+        return postings(halves, *settings)
+
+    monkeypatch.setattr(long_lines, "_postings", recording)
+    monkeypatch.setattr(long_lines, "_MIN_CHARS_PER_PASS", 1)
+    line, stranger = (prose(draw, 200)[:200] for _ in range(2))
+    rows = [(doc_id, 0, 200, text) for doc_id, text in enumerate([line, stranger, line[:190] + "#" * 10])]
+    lines = store(frame(spark, rows, "doc_id bigint, line_no int, n_chars bigint, line string"))
+    assert rows_of(long_lines.similar_long_lines(lines, 5, 3)) == [(2, 0)]
+    assert sum(sampled) == 1
+
+
+def test_no_method_of_the_index_is_too_long_to_be_compiled(spark, capsys):
+    schema = "doc_id bigint, line_no int, n_chars bigint, line string, band bigint, half bigint"
+    postings = long_lines._postings(store(frame(spark, [], schema)), 5, 7).drop("half")
+    sample = frame(spark, [], "key bigint, stands_for double")
+    with session_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
+        long_lines._shared_postings.__wrapped__(postings, sample, 7).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8_000
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(remove_repeated_lines(frame(spark, [], TEXTS))) == []
